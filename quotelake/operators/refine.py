@@ -194,17 +194,21 @@ def refine_range(
     end: str | None = None,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     bucket_days: int = BUCKET_DAYS,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """What one refinement run per ``dt`` in ``[start, end]`` gives, in one pass.
 
-    Without bounds every day is refined.  With bounds only the history the
-    range can reach is scanned: trade dates from the least day anchor minus
-    the lookback to the greatest anchor.
+    Without bounds every day is refined; ``days`` (a frame with a ``dt``
+    column) further limits the days refined.  With bounds only the history
+    the days can reach is scanned: trade dates from the least day anchor
+    minus the lookback to the greatest anchor.
     """
     check_lookback(lookback_days)
     anchors = day_anchors(conformed, start, end)
+    if days is not None:
+        anchors = anchors.join(broadcast_if_small(days.select("dt").distinct()), "dt", "left_semi")
     history = conformed
-    if start is not None or end is not None:
+    if start is not None or end is not None or days is not None:
         lo, hi = anchors.agg(F.min("_anchor"), F.max("_anchor")).first()
         if lo is None:
             return to_refined(conformed.limit(0), "quotes")
