@@ -243,3 +243,58 @@ def refine_day(
     if batch.where(F.col("ticker").isNotNull() & (F.col("trade_date") >= lower)).isEmpty():
         raise RefineError(f"dt={day} has no rows inside its lookback")
     return refine_range(conformed, day, day, lookback_days, bucket_days)
+
+
+def refine_as_arrived(
+    conformed: DataFrame,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    bucket_days: int = BUCKET_DAYS,
+) -> DataFrame:
+    """The refined table as one run per day leaves it when no day is ever refreshed.
+
+    The run for day ``D`` sees only rows that had arrived by then: those
+    with ``ingest_seq`` at most the greatest ``ingest_seq`` filed under
+    ``D``.  Later arrivals can sit between earlier rows, so a row's usable
+    predecessors are not a fixed number of positions back; each row
+    therefore gathers its symbol's rows of the lookback (a calendar range
+    frame inside the same bucketed partitions) and keeps the ones its run
+    could see.
+    """
+    check_lookback(lookback_days)
+    anchors = conformed.groupBy("dt").agg(
+        F.max("trade_date").alias("_anchor"), F.max("ingest_seq").alias("_seen"))
+    lower = anchors.select("dt", F.date_sub("_anchor", lookback_days).alias("_lower"), "_seen")
+    rows = conformed.where(F.col("ticker").isNotNull()).join(broadcast_if_small(lower), "dt", "left")
+    ud = F.unix_date("trade_date")
+    home = F.floor(ud / F.lit(bucket_days))
+    spread = rows.select(
+        "*", home.alias("_home"),
+        F.explode(F.sequence(home, F.floor((ud + F.lit(lookback_days)) / F.lit(bucket_days)))).alias("_bucket"),
+    )
+    ordered = Window.partitionBy("ticker", "_bucket").orderBy("trade_date", "ingest_seq")
+    spread = spread.withColumn("_pos", F.row_number().over(ordered))
+    frame = (Window.partitionBy("ticker", "_bucket").orderBy(F.unix_date("trade_date"))
+             .rangeBetween(-lookback_days, 0))
+    gathered = spread.withColumn(
+        "_near", F.collect_list(F.struct("_pos", "trade_date", "ingest_seq", "closing_price")).over(frame)
+    ).where(
+        (F.col("_bucket") == F.col("_home")) & F.col("_lower").isNotNull()
+        & (F.col("trade_date") >= F.col("_lower"))
+    )
+    seen = F.array_sort(F.filter(
+        "_near",
+        lambda x: (x["_pos"] < F.col("_pos")) & (x["trade_date"] >= F.col("_lower"))
+        & (x["ingest_seq"] <= F.col("_seen")),
+    ))
+    last = F.slice(seen, F.greatest(F.size(seen) - F.lit(MA_ROWS - 2), F.lit(1)), F.lit(MA_ROWS - 1))
+    closes = F.concat(F.transform(last, lambda x: x["closing_price"]), F.array(F.col("closing_price")))
+    present = F.filter(closes, lambda c: c.isNotNull())
+    prev = F.try_element_at(seen, F.lit(-1))["closing_price"]
+    total = F.aggregate(present, F.lit(0.0), lambda acc, c: acc + c)
+    quotes = gathered.select(
+        *CONFORMED_NAMES,
+        prev.alias("prev_close"),
+        ((F.try_divide(F.col("closing_price"), prev) - F.lit(1.0)) * F.lit(100.0)).alias("daily_return_pct"),
+        F.when(F.size(present) > 0, total / F.size(present)).alias("ma7_close"),
+    )
+    return union_refined(quotes, daily_aggregate(quotes))

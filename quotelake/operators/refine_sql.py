@@ -123,3 +123,63 @@ SELECT dt, year, month, day, ticker,
        count(*) AS row_count
 FROM c WHERE ticker IS NOT NULL
 GROUP BY dt, year, month, day, ticker"""
+
+# Each day refined on the rows that had arrived when its last row landed.
+REFINE_AS_ARRIVED_SQL = f"""WITH
+c AS ({CONFORM_RAW_QUOTES_SQL}),
+anchor AS (SELECT dt AS d, max(trade_date) AS m, max(ingest_seq) AS t FROM c GROUP BY dt),
+batch_tickers AS (SELECT DISTINCT dt AS d, ticker FROM c WHERE ticker IS NOT NULL),
+work AS (
+  SELECT b.d, c.*
+  FROM batch_tickers b
+  JOIN anchor a ON a.d = b.d
+  JOIN c ON c.ticker = b.ticker AND c.trade_date BETWEEN a.m - 7 AND a.m AND c.ingest_seq <= a.t
+),{_REFINED_FROM_WORK}
+SELECT * FROM refined"""
+
+COMPACT_RAW_QUOTES_SQL = """
+SELECT "Date", ticker, "Open", "High", "Low", "Close", adj_close, "Volume", dt, year, month, day,
+       "Dividends", stock_splits, ingest_seq, trade_date
+FROM (
+  SELECT *, CAST("Date" AS DATE) AS trade_date,
+         row_number() OVER (PARTITION BY ticker, CAST("Date" AS DATE) ORDER BY ingest_seq DESC) AS rn
+  FROM raw_quotes WHERE ticker IS NOT NULL)
+WHERE rn = 1"""
+
+REPEATED_RAW_BARS_SQL = """
+SELECT ticker, CAST("Date" AS DATE) AS trade_date, count(*) AS rows,
+       count(DISTINCT ingest_seq) AS versions, count(DISTINCT "Close") AS distinct_closes
+FROM raw_quotes WHERE ticker IS NOT NULL
+GROUP BY ticker, CAST("Date" AS DATE)
+HAVING count(*) > 1"""
+
+PARTITION_DATE_MISMATCHES_SQL = """
+SELECT ingest_seq, ticker, "Date", dt, strftime(CAST("Date" AS DATE), '%Y-%m-%d') AS expected_dt,
+       coalesce(dt IS NOT NULL AND dt <> strftime(CAST("Date" AS DATE), '%Y-%m-%d'), false) AS dt_mismatch,
+       NOT (year = year("Date") AND month = month("Date") AND day = day("Date")) AS parts_mismatch
+FROM raw_quotes
+WHERE (dt IS NOT NULL AND dt <> strftime(CAST("Date" AS DATE), '%Y-%m-%d'))
+   OR NOT (year = year("Date") AND month = month("Date") AND day = day("Date"))"""
+
+REFINE_COUNTS_PER_DAY_SQL = f"""{REFINED_HISTORY_CTES},
+batch AS (SELECT dt, count(*) AS batch_rows, count(DISTINCT ticker) AS batch_tickers FROM c GROUP BY dt),
+work_n AS (SELECT d AS dt, count(*) AS work_rows FROM work GROUP BY d),
+out_n AS (
+  SELECT dt, count(*) FILTER (WHERE dataset = 'quotes') AS quotes_rows,
+         count(*) FILTER (WHERE dataset = 'daily_agg') AS daily_agg_rows
+  FROM refined GROUP BY dt
+)
+SELECT b.dt, b.batch_rows, b.batch_tickers,
+       CASE WHEN coalesce(o.quotes_rows, 0) = 0 THEN 0 ELSE w.work_rows END AS work_rows,
+       coalesce(o.quotes_rows, 0) AS quotes_rows, coalesce(o.daily_agg_rows, 0) AS daily_agg_rows,
+       coalesce(o.quotes_rows, 0) = 0 AS failed
+FROM batch b LEFT JOIN work_n w ON w.dt = b.dt LEFT JOIN out_n o ON o.dt = b.dt"""
+
+# The smallest late-filed day and the lookback of days after it.
+REFRESH_AFTER_LATE_DAY_SQL = f"""{REFINED_HISTORY_CTES},
+late AS (
+  SELECT min(dt) AS d FROM raw_quotes WHERE dt > strftime(CAST("Date" AS DATE), '%Y-%m-%d')
+)
+SELECT * FROM refined
+WHERE dt >= (SELECT d FROM late)
+  AND dt <= strftime(CAST((SELECT d FROM late) AS DATE) + 7, '%Y-%m-%d')"""

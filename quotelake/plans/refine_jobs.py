@@ -20,9 +20,13 @@ from quotelake.operators.refine import (
     default_day,
     lookback_slice,
     processing_date,
+    refine_as_arrived,
     refine_day,
     refine_range,
 )
+from quotelake.operators.compact import compact_raw_quotes
+from quotelake.session import new_location
+from quotelake.sources.sinks import write_raw
 from quotelake.plans.common import conformed_quotes, land_refined, raw_quotes, read_refined
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING_BY_DAY
 
@@ -207,3 +211,17 @@ def profile_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_tickers_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_distinct_tickers_per_day(conformed_quotes(spark, tables_dir))
+
+
+def refine_as_arrived_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refined rows as per-arrival runs leave them, never refreshed afterwards."""
+    return refine_as_arrived(conformed_quotes(spark, tables_dir))
+
+
+def compact_raw_quotes_job(
+    spark: SparkSession, tables_dir: str, raw_root: str | None = None,
+) -> DataFrame:
+    """One row per symbol and session date, the last delivered; rewritten by day."""
+    compacted = compact_raw_quotes(raw_quotes(spark, tables_dir)).cache()
+    write_raw(compacted.drop("trade_date"), raw_root or new_location(spark, "raw-compacted"))
+    return compacted
