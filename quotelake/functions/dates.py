@@ -30,3 +30,18 @@ def calendar_parts(date_col: Column) -> list[Column]:
 def day_start(date_col: Column) -> Column:
     """Midnight of a date as a naive timestamp, for pushed-down range filters."""
     return F.to_timestamp_ntz(date_col)
+
+
+def nanos_to_micros(nanos: Column, zoned: bool) -> Column:
+    """A nanosecond count (read as a long) as a microsecond timestamp.
+
+    Truncates toward zero, as integer division does.  A zoned value becomes
+    the instant; a naive one keeps its wall time, counted from the naive
+    epoch so no session time zone is involved.
+    """
+    # Remainders take the dividend's sign, so this is the multiple of 1000
+    # nearest zero; the quotient is exact in a double for any date before 2255.
+    micros = ((nanos - nanos % 1000) / 1000).cast("long")
+    if zoned:
+        return F.timestamp_micros(micros)
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

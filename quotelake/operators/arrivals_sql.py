@@ -1,5 +1,7 @@
 """Plain SQL statements of what the notification operators compute."""
 
+from quotelake.operators.refine_sql import refined_ctes
+
 _CLASSIFIED = r"""
 ev AS (SELECT event_id, received_at, body, json_valid(body) AS ok FROM arrival_events),
 recs AS (
@@ -61,3 +63,13 @@ SELECT input_uri, min(regexp_extract(key, 'dt=([^/]*)/', 1)) AS dt,
        count(*) AS deliveries, min(event_id) AS first_event_id, min(received_at) AS first_received_at
 FROM classified WHERE status = 'accepted'
 GROUP BY input_uri"""
+
+ARRIVAL_TRIGGERED_REFINE_SQL = f"""WITH {_CLASSIFIED},
+days AS (
+  SELECT DISTINCT regexp_extract(key, 'dt=([^/]*)/', 1) AS dt
+  FROM classified
+  WHERE status = 'accepted'
+    AND try_strptime(regexp_extract(key, 'dt=([^/]*)/', 1), '%Y-%m-%d') IS NOT NULL
+),
+{refined_ctes("raw_quotes")}
+SELECT * FROM refined WHERE dt IN (SELECT dt FROM days)"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import day_key, week_monday
+from quotelake.operators.joins import broadcast_if_small
 
 
 def run_bounds(runs: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def backfill_bars(spine: DataFrame, bars: DataFrame) -> DataFrame:
     ``bars`` holds one deduplicated raw bar per ``(ticker, Date)``.  The join
     is on the calendar day; overlapping runs each get their own rows.
     """
-    days = spine.where(~F.col("failed")).select("run_id", F.col("day").alias("_day"))
-    return days.join(bars.withColumn("_day", F.to_date("Date")), "_day").drop("_day")
+    days = broadcast_if_small(spine.where(~F.col("failed")).select("run_id", F.col("day").alias("_day")))
+    return bars.withColumn("_day", F.to_date("Date")).join(days, "_day").drop("_day")
 
 
 def backfill_coverage(spine: DataFrame, landed: DataFrame) -> DataFrame:

@@ -40,6 +40,19 @@ def _number(df: DataFrame, name: str) -> Column:
     return F.col(name).try_cast(T.DoubleType())
 
 
+def cast_measures(df: DataFrame) -> DataFrame:
+    """The four prices and ``volume`` as doubles, where present; bad numbers become null."""
+    present = [c for c in ("opening_price", "high", "low", "closing_price", "volume") if c in df.columns]
+    return df.withColumns({c: _number(df, c) for c in present}) if present else df
+
+
+def order_columns(df: DataFrame, preferred: list[str]) -> DataFrame:
+    """The preferred columns that exist first, in that order, then the rest."""
+    first = [c for c in preferred if c in df.columns]
+    rest = [c for c in df.columns if c not in first]
+    return df.select(*[F.col(f"`{c}`") for c in first + rest])
+
+
 def trade_date_expr(df: DataFrame) -> Column:
     """The bar's calendar date: ``trade_date`` if present, else ``date``."""
     for name in ("trade_date", "date"):

@@ -109,3 +109,24 @@ def absent_requested_tickers(cells: DataFrame, batches: DataFrame) -> DataFrame:
     return requested.join(owned, ["ingest_seq", "ticker"], "left_anti").select(
         "ingest_seq", "ticker", "requested_at"
     )
+
+
+def read_vendor_bars(cells: DataFrame, batches: DataFrame, symbols: DataFrame, start, end) -> DataFrame:
+    """Long bars of a symbol set over ``start <= Date < end + 1 day``.
+
+    Batches without cells contribute nothing.  The symbol set is joined as a
+    semi-join, broadcast once its size is checked.
+    """
+    listed = broadcast_if_small(symbols.select("ticker").distinct())
+    begin = F.to_timestamp_ntz(F.lit(start))
+    stop = F.to_timestamp_ntz(F.date_add(F.lit(end), 1))
+    window = cells.where((F.col("Date") >= begin) & (F.col("Date") < stop))
+    return extract_bars(window, batches).join(listed, "ticker", "left_semi")
+
+
+def combine_batches(frames: list[DataFrame]) -> DataFrame:
+    """Append frames by column name, null-filling absent columns and keeping duplicates."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

@@ -4,6 +4,8 @@ Written independently of the Spark operators (window ranking instead of
 struct maxima, ``NOT EXISTS`` instead of anti-joins) to check them.
 """
 
+from quotelake.operators.refine_sql import refined_ctes
+
 _FIELDS = "('Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume', 'Dividends', 'Stock Splits')"
 
 _BARS = f"""
@@ -189,3 +191,34 @@ SELECT b.run_id, b.s > b.e AS failed,
   coalesce(list_sort(list(strftime(c.day, '%Y-%m-%d')) FILTER (WHERE c.bar_rows = 0)), []) AS no_data_days
 FROM bounds b LEFT JOIN coverage c ON c.run_id = b.run_id
 GROUP BY b.run_id, b.s, b.e"""
+
+_RAW_WITH_SEQ = ('"Date", ticker, "Open", "High", "Low", "Close", adj_close, CAST("Volume" AS DOUBLE) AS "Volume", '
+                 'dt, year, month, day, "Dividends", stock_splits, ingest_seq')
+
+DAILY_INGEST_AND_REFINE_SQL = f"""WITH {_RUN_BARS},
+landed AS (SELECT * FROM run_latest WHERE run_date = (SELECT d FROM last_run)),
+merged AS (
+  SELECT {_RAW_WITH_SEQ} FROM landed
+  UNION ALL
+  SELECT {_RAW_WITH_SEQ} FROM raw_quotes s
+  WHERE s.dt IN (SELECT dt FROM landed)
+    AND NOT EXISTS (SELECT 1 FROM landed l
+                    WHERE l.ticker = s.ticker AND CAST(l."Date" AS DATE) = CAST(s."Date" AS DATE))
+),
+layer AS (
+  SELECT {_RAW_WITH_SEQ} FROM raw_quotes WHERE dt IS NULL OR dt NOT IN (SELECT dt FROM landed)
+  UNION ALL SELECT * FROM merged
+),
+{refined_ctes("layer")}
+SELECT * FROM refined WHERE dt IN (SELECT dt FROM landed)"""
+
+BACKFILL_AND_REFINE_SQL = f"""WITH {_BACKFILL},
+replaced AS (SELECT DISTINCT dt FROM filled),
+landed AS (SELECT DISTINCT "Date", ticker, "Open", "High", "Low", "Close", adj_close, "Volume", dt, year, month,
+                  day, "Dividends", stock_splits, ingest_seq FROM filled),
+layer AS (
+  SELECT {_RAW_WITH_SEQ} FROM raw_quotes WHERE dt IS NULL OR dt NOT IN (SELECT dt FROM replaced)
+  UNION ALL SELECT * FROM landed
+),
+{refined_ctes("layer")}
+SELECT * FROM refined WHERE dt IN (SELECT dt FROM replaced)"""

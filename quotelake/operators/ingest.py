@@ -71,7 +71,7 @@ def merge_into_raw_day(stored: DataFrame, landed: DataFrame) -> DataFrame:
     are returned, with ``Volume`` as a double.
     """
     touched = broadcast_if_small(landed.select("dt").distinct())
-    keys = landed.select("ticker", F.to_date("Date").alias("_day")).distinct()
+    keys = broadcast_if_small(landed.select("ticker", F.to_date("Date").alias("_day")).distinct())
     kept = (
         stored.join(touched, "dt", "left_semi")
         .withColumn("_day", F.to_date("Date"))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quotelake.functions.dates import day_key
 from quotelake.functions.names import snake_case
 from quotelake.operators.conform import conform_raw_quotes
-from quotelake.operators.joins import restrict_to_tickers
+from quotelake.operators.joins import broadcast_if_small, restrict_to_tickers
 from quotelake.operators.refine import day_batch, lookback_slice
 from quotelake.schema import MIN_LOOKBACK_DAYS
 
@@ -127,3 +127,21 @@ def approx_distinct_tickers_per_day(conformed: DataFrame, rsd: float = 0.01) ->
         F.approx_count_distinct("ticker", rsd).alias("distinct_tickers"),
     )
 
+
+
+def missing_sessions(conformed: DataFrame) -> DataFrame:
+    """Per symbol, the sessions between its first and last bar on which it has no bar.
+
+    A session is a trade date on which any symbol has a bar.  The session
+    list grows with the calendar, not with the data, and is broadcast only
+    after its size is checked; each symbol's span is matched against it by
+    a range condition, then the bars it has are removed by an anti-join.
+    """
+    bars = conformed.where(F.col("ticker").isNotNull()).select("ticker", "trade_date").distinct()
+    sessions = broadcast_if_small(bars.select(F.col("trade_date").alias("session")).distinct())
+    spans = bars.groupBy("ticker").agg(F.min("trade_date").alias("_first"), F.max("trade_date").alias("_last"))
+    expected = spans.join(
+        sessions, (F.col("session") > F.col("_first")) & (F.col("session") < F.col("_last"))
+    ).select("ticker", F.col("session").alias("trade_date"))
+    return expected.join(bars, ["ticker", "trade_date"], "left_anti").select(
+        "ticker", F.col("trade_date").alias("missing_session"))

@@ -5,6 +5,11 @@ day's work set is built by a join, not by the one-pass window), used to check
 the Spark operators.  Lookback is 7 days.
 """
 
+def conform_sql(source: str) -> str:
+    """Conformed bars of the raw rows in relation ``source``."""
+    return CONFORM_RAW_QUOTES_SQL.replace("FROM raw_quotes", f"FROM {source}")
+
+
 CONFORM_RAW_QUOTES_SQL = """
 SELECT CAST("Date" AS DATE) AS trade_date,
        coalesce(dt, strftime(CAST("Date" AS DATE), '%Y-%m-%d')) AS dt,
@@ -22,7 +27,7 @@ FROM raw_quotes
 
 # Every (day, ticker) work set of the history, one copy of the rows per day.
 _WORK_SETS = f"""
-c AS ({CONFORM_RAW_QUOTES_SQL}),
+c AS (__CONFORMED__),
 anchor AS (SELECT dt AS d, max(trade_date) AS m FROM c GROUP BY dt),
 batch_tickers AS (SELECT DISTINCT dt AS d, ticker FROM c WHERE ticker IS NOT NULL),
 work AS (
@@ -66,7 +71,12 @@ refined AS (
   FROM agg
 )"""
 
-REFINED_HISTORY_CTES = f"WITH {_WORK_SETS},{_REFINED_FROM_WORK}"
+def refined_ctes(source: str) -> str:
+    """CTEs ending in ``refined``: every day's refinement over raw relation ``source``."""
+    return f"{_WORK_SETS},{_REFINED_FROM_WORK}".replace("__CONFORMED__", conform_sql(source))
+
+
+REFINED_HISTORY_CTES = "WITH " + refined_ctes("raw_quotes")
 
 REFINE_RANGE_SQL = f"{REFINED_HISTORY_CTES}\nSELECT * FROM refined"
 
@@ -106,7 +116,7 @@ _DEFAULT_DAY = "(SELECT strftime(max(CAST(\"Date\" AS DATE)), '%Y-%m-%d') FROM r
 
 REFINE_DAY_SQL = f"{REFINED_HISTORY_CTES}\nSELECT * FROM refined WHERE dt = {_DEFAULT_DAY}"
 
-LOOKBACK_WORK_SET_SQL = f"""WITH {_WORK_SETS}
+LOOKBACK_WORK_SET_SQL = f"""WITH {_WORK_SETS.replace("__CONFORMED__", CONFORM_RAW_QUOTES_SQL)}
 SELECT trade_date, dt, year, month, day, ticker, opening_price, high, low, closing_price,
        volume, adj_close, dividends, stock_splits, ingest_seq
 FROM work WHERE d = {_DEFAULT_DAY}"""
@@ -183,3 +193,18 @@ late AS (
 SELECT * FROM refined
 WHERE dt >= (SELECT d FROM late)
   AND dt <= strftime(CAST((SELECT d FROM late) AS DATE) + 7, '%Y-%m-%d')"""
+
+MISSING_SESSIONS_SQL = f"""WITH c AS ({CONFORM_RAW_QUOTES_SQL}),
+bars AS (SELECT DISTINCT ticker, trade_date FROM c WHERE ticker IS NOT NULL),
+sessions AS (SELECT DISTINCT trade_date AS session FROM bars),
+spans AS (SELECT ticker, min(trade_date) AS f, max(trade_date) AS l FROM bars GROUP BY ticker)
+SELECT s.ticker, x.session AS missing_session
+FROM spans s JOIN sessions x ON x.session > s.f AND x.session < s.l
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = s.ticker AND b.trade_date = x.session)"""
+
+# The refined history as read back from storage: partition columns last.
+STORED_REFINED_SQL = f"""{REFINED_HISTORY_CTES}
+SELECT trade_date, year, month, day, opening_price, high, low, closing_price, volume,
+       prev_close, daily_return_pct, ma7_close, avg_close, sum_volume, max_close, min_close,
+       row_count, dt, ticker, dataset
+FROM refined"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import arrivals
 from quotelake.operators.refine import refine_range
-from quotelake.plans.common import conformed_quotes, land_refined, read_refined, table
+from quotelake.plans.common import conformed_quotes, land_refined, log_rows, read_refined, table
 
 log = logging.getLogger("quotelake.arrivals")
 
@@ -42,10 +42,8 @@ def arrival_triggered_refine_job(
     days = requests.where(F.col("dt_valid")).select("dt").distinct().cache()
     conformed = conformed_quotes(spark, tables_dir)
     missing = days.join(conformed.select("dt").distinct(), "dt", "left_anti")
-    for row in missing.collect():
-        log.error("arrival for dt=%s has no raw rows; run failed", row["dt"])
-    for row in requests.where(~F.col("dt_valid")).select("input_uri").collect():
-        log.error("arrival %s names no real date; run failed", row["input_uri"])
+    log_rows(log, missing, "arrival for dt=%s has no raw rows; run failed", "dt")
+    log_rows(log, requests.where(~F.col("dt_valid")), "arrival %s names no real date; run failed", "input_uri")
     refined = refine_range(conformed, days=days)
     location = land_refined(refined, location)
     return read_refined(spark, location)

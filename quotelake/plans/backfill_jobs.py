@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import backfill, extracts, ingest
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.symbols import clean_symbols
-from quotelake.plans.common import raw_quotes, table
+from quotelake.plans.common import log_rows, raw_quotes, table
 from quotelake.plans.ingest_jobs import refine_replaced_days
 from quotelake.schema import RAW_COLUMNS
 from quotelake.session import new_location
@@ -38,8 +38,7 @@ def backfill_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     runs = table(spark, tables_dir, "backfill_runs")
     spine = backfill.date_spine(runs)
     failed = spine.where(F.col("failed")).select("run_id")
-    for row in failed.collect():
-        log.error("backfill run %s has its start after its end; skipped", row["run_id"])
+    log_rows(log, failed, "backfill run %s has its start after its end; skipped", "run_id")
     return spine, backfill.backfill_bars(spine, listed_bars(spark, tables_dir))
 
 

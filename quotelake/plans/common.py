@@ -70,3 +70,17 @@ def read_refined(
     if days is not None:
         df = df.where(F.col("dt").isin(list(days)))
     return df.select(*REFINED_NAMES)
+
+
+# Most rows of a failure report written to the log; the rest are counted.
+REPORT_LIMIT = 1000
+
+
+def log_rows(logger, rows: DataFrame, message: str, column: str) -> int:
+    """Log each reported row (up to ``REPORT_LIMIT``) and return how many there are."""
+    total = rows.count()
+    for row in rows.limit(REPORT_LIMIT).collect():
+        logger.error(message, row[column])
+    if total > REPORT_LIMIT:
+        logger.error("... and %d more", total - REPORT_LIMIT)
+    return total

@@ -225,3 +225,8 @@ def compact_raw_quotes_job(
     compacted = compact_raw_quotes(raw_quotes(spark, tables_dir)).cache()
     write_raw(compacted.drop("trade_date"), raw_root or new_location(spark, "raw-compacted"))
     return compacted
+
+
+def missing_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions each symbol skipped between its first and last bar."""
+    return quality.missing_sessions(conformed_quotes(spark, tables_dir))

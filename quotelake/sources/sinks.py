@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from quotelake.schema import RAW_COLUMNS, RAW_TYPES, REFINED_PARTITIONING
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -23,6 +29,8 @@ def replace_partitions(
 ) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it holds.
 
+    An existing location keeps every partition the frame does not hold.
+
     ``rebalance`` lets adaptive execution split a hot partition value over
     several tasks and merge small ones, so one skewed day or symbol never
     lands in a single task while most folders still get a single file.
@@ -30,12 +38,13 @@ def replace_partitions(
     out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = out.write.partitionBy(*partition_by)
+    if not path_exists(df.sparkSession, path):
+        # A first write has nothing to replace: commit without the per-folder
+        # staging that dynamic overwrite needs.
+        writer.mode("errorifexists").parquet(path)
+        return
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def write_refined(
