@@ -10,7 +10,8 @@ _FIELDS = "('Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume', 'Dividends',
 
 _BARS = f"""
 cells AS (
-  SELECT ingest_seq, "Date", field, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+  SELECT ingest_seq, "Date", field,
+         CASE WHEN isnan(value) OR lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS value,
          strpos(field, '__') AS p
   FROM extract_cells
 ),

@@ -39,7 +39,7 @@ def land_refined(
     location = location or new_location(spark, "refined")
     write_refined(refined, location, partition_by)
     if publish_as:
-        publish_table(spark, location, publish_as, partition_by)
+        publish_table(spark, location, publish_as, partition_by, stored_refined_schema(partition_by))
     return location
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.conform import conform_raw_quotes
 from quotelake.operators.refine import default_day, refine_day, refine_range
-from quotelake.plans.common import land_refined, raw_quotes, read_stored_refined
+from quotelake.plans.common import land_refined, raw_quotes, read_stored_refined, stored_refined_schema
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 from quotelake.session import new_location
 from quotelake.sources.catalog import DEFAULT_TABLE, publish_table
@@ -44,5 +44,5 @@ def publish_refined_table_job(
     """All rows of the catalog table published over the written location."""
     location = location or new_location(spark, "refined")
     write_refined_history(spark, tables_dir, location, partition_by)
-    publish_table(spark, location, table, partition_by)
+    publish_table(spark, location, table, partition_by, stored_refined_schema(partition_by))
     return spark.table(table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from quotelake.schema import REFINED_PARTITIONING
 
@@ -34,18 +35,20 @@ def publish_table(
     location: str,
     table: str = DEFAULT_TABLE,
     partition_by: Sequence[str] = REFINED_PARTITIONING,
+    schema: T.StructType | None = None,
 ) -> str:
     """Create or update the external table ``table`` over ``location``.
 
     Creates it if absent; re-points it if it names another location; adds
     columns that appeared in the files since; registers new partition folders.
-    Data is never dropped: the table is external.
+    Data is never dropped: the table is external.  Passing the stored
+    ``schema`` saves listing every file to infer it.
     """
-    files = spark.read.parquet(location)
+    fields = schema.fields if schema is not None else spark.read.parquet(location).schema.fields
     if spark.catalog.tableExists(table) and not _same_place(_location(spark, table), location):
         spark.sql(f"DROP TABLE {table}")
     if not spark.catalog.tableExists(table):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema.fields)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         parts = ", ".join(f"`{c}`" for c in partition_by)
         spark.sql(
             f"CREATE TABLE {table} ({columns}) USING parquet "
@@ -53,7 +56,7 @@ def publish_table(
         )
     else:
         known = set(spark.table(table).columns)
-        added = [f for f in files.schema.fields if f.name not in known]
+        added = [f for f in fields if f.name not in known]
         if added:
             spec = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")

@@ -36,6 +36,9 @@ CASES = [
     ("classify", arrival_jobs.classify_arrivals_job, arrivals_sql.CLASSIFY_ARRIVALS_SQL),
     ("outcomes", arrival_jobs.arrival_outcome_summary_job, arrivals_sql.ARRIVAL_OUTCOME_SUMMARY_SQL),
     ("requests", arrival_jobs.distinct_refine_requests_job, arrivals_sql.DISTINCT_REFINE_REQUESTS_SQL),
+    ("daily_ingest_and_refine", ingest_jobs.daily_ingest_and_refine_job, extracts_sql.DAILY_INGEST_AND_REFINE_SQL),
+    ("backfill_and_refine", backfill_jobs.backfill_and_refine_job, extracts_sql.BACKFILL_AND_REFINE_SQL),
+    ("arrival_triggered_refine", arrival_jobs.arrival_triggered_refine_job, arrivals_sql.ARRIVAL_TRIGGERED_REFINE_SQL),
     ("list_files", maintenance_jobs.list_partition_files_job, maintenance_sql.LIST_PARTITION_FILES_SQL),
     ("select_files", maintenance_jobs.select_partitions_job, maintenance_sql.SELECT_PARTITIONS_SQL),
 ]
