@@ -102,3 +102,22 @@ def conform_raw_quotes(raw: DataFrame) -> DataFrame:
         seq.alias("ingest_seq"),
     )
     return out.select(*[F.col(n).cast(t).alias(n) for n, t in CONFORMED_COLUMNS])
+
+
+def rows_filed_between(raw: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Raw rows whose partition key can fall in ``[start, end]``.
+
+    A row's key is its stored ``dt``, or its trade date when that is null,
+    so the filter keeps stored keys inside the bounds and null keys.  It is
+    phrased on the stored column, so a ``dt``-partitioned layer reads only
+    those folders (plus the null-key folder).  Conform and filter on the
+    conformed ``dt`` afterwards for the exact set.
+    """
+    if "dt" not in raw.columns or (start is None and end is None):
+        return raw
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (F.col("dt") >= F.lit(start))
+    if end is not None:
+        inside = inside & (F.col("dt") <= F.lit(end))
+    return raw.where(inside | F.col("dt").isNull())

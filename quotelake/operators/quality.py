@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from quotelake.functions.dates import day_key
 from quotelake.functions.names import snake_case
-from quotelake.operators.conform import conform_raw_quotes
+from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
 from quotelake.operators.joins import broadcast_if_small, restrict_to_tickers
 from quotelake.operators.refine import day_batch, lookback_slice
 from quotelake.schema import MIN_LOOKBACK_DAYS
@@ -42,7 +42,7 @@ def refine_checks(raw: DataFrame, day: str, lookback_days: int) -> list[tuple[st
     if not (outcome["required_columns"] and outcome["close_column"]):
         return [(c, outcome[c]) for c in CHECKS]
     conformed = conform_raw_quotes(raw)
-    batch = day_batch(conformed, day)
+    batch = day_batch(conform_raw_quotes(rows_filed_between(raw, day, day)), day)
     stats = batch.agg(
         F.max("trade_date").alias("m"),
         F.count("ticker").alias("tickers"),

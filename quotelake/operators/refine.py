@@ -200,16 +200,20 @@ def refine_range(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     bucket_days: int = BUCKET_DAYS,
     days: DataFrame | None = None,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
     """What one refinement run per ``dt`` in ``[start, end]`` gives, in one pass.
 
     Without bounds every day is refined; ``days`` (a frame with a ``dt``
     column) further limits the days refined.  With bounds only the history
     the days can reach is scanned: trade dates from the least day anchor
-    minus the lookback to the greatest anchor.
+    minus the lookback to the greatest anchor.  ``batches`` may hold the
+    conformed rows of the target days read with pruning (any superset of
+    them); the day anchors are then computed from it instead of from the
+    whole history.
     """
     check_lookback(lookback_days)
-    anchors = day_anchors(conformed, start, end)
+    anchors = day_anchors(batches if batches is not None else conformed, start, end)
     if days is not None:
         anchors = anchors.join(broadcast_if_small(days.select("dt").distinct()), "dt", "left_semi")
     history = conformed
@@ -237,17 +241,21 @@ def refine_day(
     day: str,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     bucket_days: int = BUCKET_DAYS,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
-    """Refined rows for one arrived day; fails if the day yields no quote rows."""
+    """Refined rows for one arrived day; fails if the day yields no quote rows.
+
+    ``batches`` is as in ``refine_range``.
+    """
     check_lookback(lookback_days)
-    batch = day_batch(conformed, day)
+    batch = day_batch(batches if batches is not None else conformed, day)
     max_trade_date = batch.agg(F.max("trade_date")).first()[0]
     if max_trade_date is None:
         raise RefineError(f"no raw rows filed under dt={day}")
     lower = F.date_sub(F.lit(max_trade_date), lookback_days)
     if batch.where(F.col("ticker").isNotNull() & (F.col("trade_date") >= lower)).isEmpty():
         raise RefineError(f"dt={day} has no rows inside its lookback")
-    return refine_range(conformed, day, day, lookback_days, bucket_days)
+    return refine_range(conformed, day, day, lookback_days, bucket_days, batches=batches)
 
 
 def refine_as_arrived(

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quotelake.functions.dates import day_key
 from quotelake.functions.names import snake_case_mapping
 from quotelake.operators import quality
-from quotelake.operators.conform import conform_raw_quotes
+from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
 from quotelake.operators.joins import broadcast_if_small, restrict_to_tickers
 from quotelake.operators.refine import (
     CONFORMED_NAMES,
@@ -48,8 +48,9 @@ def _day_or_default(conformed: DataFrame, day: str | None) -> str:
 
 def processing_date_job(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Latest trade date, partition key and symbol count of an arrived day."""
-    conformed = conformed_quotes(spark, tables_dir)
-    batch = day_batch(conformed, _day_or_default(conformed, day))
+    raw = raw_quotes(spark, tables_dir)
+    day = _day_or_default(conform_raw_quotes(raw), day)
+    batch = day_batch(conform_raw_quotes(rows_filed_between(raw, day, day)), day)
     if batch.isEmpty():
         raise RefineError("the arrived day has no rows")
     return processing_date(batch)
@@ -100,7 +101,8 @@ def refine_day_job(
     conformed = conform_raw_quotes(raw)
     day = _day_or_default(conformed, day)
     quality.enforce_checks(quality.refine_checks(raw, day, lookback_days))
-    refined = refine_day(conformed, day, lookback_days)
+    batches = conform_raw_quotes(rows_filed_between(raw, day, day))
+    refined = refine_day(conformed, day, lookback_days, batches=batches)
     location = land_refined(refined, location)
     return read_refined(spark, location, [day])
 
@@ -145,7 +147,8 @@ def refresh_after_late_day_job(
     end = spark.range(1).select(
         day_key(F.date_add(F.to_date(F.lit(day)), lookback_days))
     ).first()[0]
-    refined = refine_range(conform_raw_quotes(raw), day, end, lookback_days)
+    batches = conform_raw_quotes(rows_filed_between(raw, day, end))
+    refined = refine_range(conform_raw_quotes(raw), day, end, lookback_days, batches=batches)
     location = land_refined(refined, location, REFINED_PARTITIONING_BY_DAY, publish_as=None)
     return read_refined(spark, location, partition_by=REFINED_PARTITIONING_BY_DAY)
 

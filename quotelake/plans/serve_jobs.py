@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quotelake.operators import serve
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.refine import refine_range
-from quotelake.plans.common import conformed_quotes
+from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
+from quotelake.plans.common import conformed_quotes, raw_quotes
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS
 
 
@@ -35,12 +36,14 @@ def latest_refined_day(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBA
 
 
 def _day_refined(spark: SparkSession, tables_dir: str, dt: str | None):
-    conformed = conformed_quotes(spark, tables_dir)
+    raw = raw_quotes(spark, tables_dir)
+    conformed = conform_raw_quotes(raw)
     if dt is None:
         dt = latest_refined_day(conformed)
     if dt is None:
         return refine_range(conformed).limit(0), ""
-    return refine_range(conformed, dt, dt), dt
+    batches = conform_raw_quotes(rows_filed_between(raw, dt, dt))
+    return refine_range(conformed, dt, dt, batches=batches), dt
 
 
 def top_returns_job(spark: SparkSession, tables_dir: str, dt: str | None = None, k: int = 10) -> DataFrame:

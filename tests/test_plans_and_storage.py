@@ -62,3 +62,16 @@ def test_publish_adds_days_and_columns(spark, sf0001):
         assert table.count() == n1 + second.count()
     finally:
         spark.conf.unset("spark.sql.parquet.mergeSchema")
+
+
+def test_day_batch_filter_reaches_the_scan(spark, sf0001):
+    from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
+    from quotelake.operators.refine import day_anchors
+    from quotelake.plans.common import raw_quotes
+
+    raw = raw_quotes(spark, sf0001)
+    anchors = day_anchors(conform_raw_quotes(rows_filed_between(raw, "2025-12-31", "2025-12-31")),
+                          "2025-12-31", "2025-12-31")
+    plan = _plan(anchors)
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "IsNull(dt)" in pushed and "2025-12-31" in pushed
