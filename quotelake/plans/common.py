@@ -65,8 +65,17 @@ def read_refined(
     spark: SparkSession, location: str, days: Sequence[str] | None = None,
     partition_by: Sequence[str] = REFINED_PARTITIONING,
 ) -> DataFrame:
-    """Refined rows read back from storage, in the refined column order."""
-    df = read_stored_refined(spark, location, partition_by)
+    """Refined rows read back from storage, in the refined column order.
+
+    With ``days`` and a layout led by ``dt``, only those days' folders are
+    listed, so reading a day back costs the same however long the history.
+    """
+    if days is not None and partition_by and partition_by[0] == "dt":
+        folders = [f"{location.rstrip('/')}/dt={d}" for d in days]
+        df = (spark.read.schema(stored_refined_schema(partition_by))
+              .option("basePath", location).parquet(*folders))
+    else:
+        df = read_stored_refined(spark, location, partition_by)
     if days is not None:
         df = df.where(F.col("dt").isin(list(days)))
     return df.select(*REFINED_NAMES)
