@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quotelake.operators import arrivals
 from quotelake.operators.conform import conform_raw_quotes
+from quotelake.operators.joins import released_caches
 from quotelake.operators.refine import refine_range
 from quotelake.plans.common import land_refined, read_refined
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING_BY_DAY
@@ -118,9 +119,10 @@ def refine_stream(
             spark.read.schema(landed_schema).parquet(landed_root).drop("batch"))
         arrived = conform_raw_quotes(
             spark.read.schema(schema).parquet(_batch_folder(landed_root, batch_id)))
-        days = affected_days(history, arrived, lookback_days)
-        refined = refine_range(history, lookback_days=lookback_days, days=days)
-        land_refined(refined, refined_root, REFINED_PARTITIONING_BY_DAY, publish_as=None)
+        with released_caches():
+            days = affected_days(history, arrived, lookback_days)
+            refined = refine_range(history, lookback_days=lookback_days, days=days)
+            land_refined(refined, refined_root, REFINED_PARTITIONING_BY_DAY, publish_as=None)
 
     return (
         rows.writeStream.foreachBatch(write)
@@ -157,8 +159,9 @@ def refine_on_notifications(
         requests = arrivals.distinct_requests(arrivals.classify(batch))
         days = requests.where(F.col("dt_valid")).select("dt").distinct()
         history = conform_raw_quotes(spark.read.schema(raw_schema).parquet(raw_path))
-        refined = refine_range(history, lookback_days=lookback_days, days=days)
-        land_refined(refined, refined_root, REFINED_PARTITIONING_BY_DAY, publish_as=None)
+        with released_caches():
+            refined = refine_range(history, lookback_days=lookback_days, days=days)
+            land_refined(refined, refined_root, REFINED_PARTITIONING_BY_DAY, publish_as=None)
 
     return (
         events.writeStream.foreachBatch(write)
