@@ -87,3 +87,24 @@ def test_coverage_labels_days_without_bars(spark):
     assert summary.processed_days == ["2026-03-06", "2026-03-09"]
     assert summary.no_data_days == ["2026-03-07", "2026-03-08"]
     assert summary.failed is False
+
+
+def test_merge_keeps_other_symbols_of_the_day(spark):
+    from quotelake.operators.ingest import merge_into_raw_day
+
+    cols = ("Date timestamp_ntz, ticker string, Open double, High double, Low double, Close double, "
+            "adj_close double, Volume bigint, dt string, year int, month int, day int, Dividends double, "
+            "stock_splits double, ingest_seq bigint")
+    day = dt.datetime(2026, 3, 10)
+    stored = spark.createDataFrame([
+        (day, "AAAA3.SA", None, None, None, 16.0, None, 5, "2026-03-10", 2026, 3, 10, 0.0, 0.0, 1),
+        (day, "BBBB4.SA", None, None, None, 50.0, None, 5, "2026-03-10", 2026, 3, 10, 0.0, 0.0, 2),
+        (day, None, None, None, None, 1.0, None, 5, "2026-03-10", 2026, 3, 10, 0.0, 0.0, 3),
+        (dt.datetime(2026, 3, 9), "AAAA3.SA", None, None, None, 15.0, None, 5, "2026-03-09", 2026, 3, 9, 0.0, 0.0, 4),
+    ], cols)
+    landed = spark.createDataFrame([
+        (day, "FFFF3.SA", None, None, None, 7.0, None, 9, "2026-03-10", 2026, 3, 10, 0.0, 0.0, 10),
+        (day, "AAAA3.SA", None, None, None, 16.5, None, 9, "2026-03-10", 2026, 3, 10, 0.0, 0.0, 11),
+    ], cols)
+    merged = {(r.ticker, r.Close) for r in merge_into_raw_day(stored, landed).collect()}
+    assert merged == {("AAAA3.SA", 16.5), ("BBBB4.SA", 50.0), (None, 1.0), ("FFFF3.SA", 7.0)}
