@@ -208,3 +208,35 @@ SELECT trade_date, year, month, day, opening_price, high, low, closing_price, vo
        prev_close, daily_return_pct, ma7_close, avg_close, sum_volume, max_close, min_close,
        row_count, dt, ticker, dataset
 FROM refined"""
+
+SNAKE_CASE_COLUMNS_SQL = r"""
+SELECT column_name AS source_name,
+       lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+         trim(column_name), '[\s.\-]+', '_', 'g'),
+         '(.)([A-Z][a-z]+)', '\1_\2', 'g'),
+         '([a-z0-9])([A-Z])', '\1_\2', 'g'),
+         '_+', '_', 'g')) AS snake_name
+FROM (DESCRIBE raw_quotes)"""
+
+CHECK_REFINE_CONTRACT_SQL = f"""WITH c AS ({CONFORM_RAW_QUOTES_SQL}),
+d AS (SELECT strftime(max(CAST("Date" AS DATE)), '%Y-%m-%d') AS day FROM raw_quotes),
+b AS (SELECT * FROM c WHERE dt = (SELECT day FROM d)),
+s AS (
+  SELECT max(trade_date) AS m, count(ticker) AS t,
+         count(*) FILTER (WHERE strftime(trade_date, '%Y-%m-%d') <> dt) AS bad
+  FROM b
+),
+w AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE c.dt = (SELECT day FROM d)) AS nd
+  FROM c, s
+  WHERE c.ticker IN (SELECT ticker FROM b WHERE ticker IS NOT NULL)
+    AND c.trade_date BETWEEN s.m - 7 AND s.m
+)
+SELECT 'lookback_at_least_7' AS "check", true AS passed
+UNION ALL SELECT 'required_columns', true
+UNION ALL SELECT 'close_column', true
+UNION ALL SELECT 'max_trade_date_present', m IS NOT NULL FROM s
+UNION ALL SELECT 'tickers_present', t > 0 FROM s
+UNION ALL SELECT 'work_set_not_empty', n > 0 FROM w
+UNION ALL SELECT 'day_rows_present', nd > 0 FROM w
+UNION ALL SELECT 'dt_matches_trade_date', bad = 0 FROM s"""

@@ -68,4 +68,14 @@ def top_returns_every_day_job(spark: SparkSession, tables_dir: str, k: int = 10)
 
 
 def preview_refined_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Any ``n`` refined rows (fewer only if the table is smaller).
+
+    The latest day usually has enough rows, so only its lookback slice is
+    refined; the whole history is refined only when it does not.
+    """
+    refined, _ = _day_refined(spark, tables_dir, None)
+    first = serve.preview(refined, n).cache()
+    if first.count() == n:
+        return first
+    first.unpersist()
     return serve.preview(refine_range(conformed_quotes(spark, tables_dir)), n)

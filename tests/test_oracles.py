@@ -12,6 +12,8 @@ from tests.oracle import assert_same_rows, duck
 
 CASES = [
     ("conform", refine_jobs.conform_raw_quotes_job, refine_sql.CONFORM_RAW_QUOTES_SQL),
+    ("snake_case_columns", refine_jobs.snake_case_columns_job, refine_sql.SNAKE_CASE_COLUMNS_SQL),
+    ("check_refine_contract", refine_jobs.check_refine_contract_job, refine_sql.CHECK_REFINE_CONTRACT_SQL),
     ("refine_range", lambda s, d: refine_range(refine_jobs.conform_raw_quotes_job(s, d)),
      refine_sql.REFINE_RANGE_SQL),
     ("refine_as_arrived", refine_jobs.refine_as_arrived_job, refine_sql.REFINE_AS_ARRIVED_SQL),
