@@ -94,3 +94,12 @@ def test_bucket_width_does_not_change_results(spark, sf0001):
     a = refine_range(conformed, bucket_days=32)
     b = refine_range(conformed, bucket_days=3)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_preview_rows_come_from_the_refined_table(spark, sf0001):
+    from quotelake.plans.serve_jobs import preview_refined_job
+
+    preview = preview_refined_job(spark, sf0001)
+    whole = refine_range(conformed_quotes(spark, sf0001))
+    assert preview.count() == min(20, whole.count())
+    assert preview.exceptAll(whole).count() == 0
