@@ -75,3 +75,20 @@ def test_day_batch_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(anchors)
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "IsNull(dt)" in pushed and "2025-12-31" in pushed
+
+
+def test_repartitioned_input_gives_the_same_rows(spark, sf0001):
+    conformed = conformed_quotes(spark, sf0001)
+    a = refine_range(conformed)
+    b = refine_range(conformed.repartition(7, "ticker"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_serving_over_the_catalog_prunes_partitions(spark, sf0001):
+    conformed = conformed_quotes(spark, sf0001)
+    location = tempfile.mkdtemp(prefix="served-") + "/table"
+    land_refined(refine_range(conformed, "2025-12-30", "2025-12-31"), location,
+                 publish_as="default.quotelake_test_served")
+    plan = _plan(serve.top_returns(spark.table("default.quotelake_test_served"), "2025-12-31"))
+    part = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "dt" in part and "dataset" in part
