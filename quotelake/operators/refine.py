@@ -9,13 +9,12 @@ the preceding row, the moving average the mean of the non-null closes of the
 row and up to six rows before it.  Only rows filed under ``D`` are output.
 
 All days are refined in one pass.  For a row of day ``D`` the usable
-predecessors are exactly the preceding rows of its symbol whose trade date is
-at least ``M_D - L``; they lie within ``L`` days before the row.  So the
-window is partitioned by symbol *and* a fixed calendar bucket, and each row is
-also copied, as context only, into the following bucket when it lies within
-``L`` days of that bucket's start.  A symbol that holds a large share of all
-rows is thereby spread over many tasks, and one window shuffle serves every
-indicator.
+predecessors are the (at most six) preceding rows of its symbol whose trade
+date is at least ``M_D - L``.  The window is therefore partitioned by symbol
+*and* a calendar bucket whose width adapts to the symbol's rows per day, and
+each bucket also receives, as context only, the last six rows of its symbol
+before it.  A symbol that holds a large share of all rows is thereby spread
+over many tasks, and one window shuffle serves every indicator.
 """
 
 from __future__ import annotations
@@ -32,9 +31,11 @@ from quotelake.schema import (
     REFINED_COLUMNS,
 )
 
-# Calendar days per window bucket.  Larger buckets copy fewer context rows
-# (about lookback / bucket of them); smaller ones spread a hot symbol wider.
+# Widest window bucket, in calendar days, and the rows a bucket aims at: a
+# symbol with more rows per day than fit gets narrower buckets (down to a
+# day), so a heavily refreshed symbol is spread over many tasks.
 BUCKET_DAYS = 32
+ROWS_PER_BUCKET = 1_000_000
 
 MA_ROWS = 7
 
@@ -88,10 +89,27 @@ def day_anchors(conformed: DataFrame, start: str | None, end: str | None) -> Dat
     return days.groupBy("dt").agg(F.max("trade_date").alias("_anchor"))
 
 
+def bucket_widths(history: DataFrame, bucket_days: int, rows_per_bucket: int) -> DataFrame:
+    """Per ticker: calendar days per window bucket.
+
+    A symbol with few rows per day gets ``bucket_days``-wide buckets; a
+    symbol refreshed many times a day gets narrower ones, down to one day,
+    so that a bucket holds about ``rows_per_bucket`` rows.  One row per
+    ticker, broadcast after its size is checked.
+    """
+    ud = F.unix_date("trade_date")
+    stats = history.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("_n"), (F.max(ud) - F.min(ud) + 1).alias("_days"))
+    per_day = F.col("_n") / F.col("_days")
+    width = F.greatest(F.lit(1), F.least(F.lit(bucket_days), F.floor(F.lit(rows_per_bucket) / per_day)))
+    return stats.select("ticker", width.cast("int").alias("_width"))
+
+
 def with_indicators(
     history: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     bucket_days: int = BUCKET_DAYS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Indicators for the target rows of ``history``.
 
@@ -100,26 +118,43 @@ def with_indicators(
     (``M_D - L``); null for rows that serve only as predecessors.  Returns the
     target rows inside their lookback, with ``prev_close``,
     ``daily_return_pct`` and ``ma7_close``.
+
+    The window is partitioned by ticker and calendar bucket (see
+    ``bucket_widths``).  A row needs at most the six rows before it, so each
+    bucket is given, as context, the last six rows of its ticker before the
+    bucket: the tails (last six rows) of the six preceding buckets, found
+    with a per-bucket top-k and a window over the small per-bucket table.
     """
-    if bucket_days <= 0:
-        raise ValueError("bucket_days must be positive")
-    ud = F.unix_date("trade_date")
-    home = F.floor(ud / F.lit(bucket_days))
-    reach = F.floor((ud + F.lit(lookback_days)) / F.lit(bucket_days))
-    spread = history.select(
-        "*",
-        home.alias("_home"),
-        F.explode(F.sequence(home, reach)).alias("_bucket"),
+    if bucket_days <= 0 or rows_per_bucket <= 0:
+        raise ValueError("bucket_days and rows_per_bucket must be positive")
+    keep = MA_ROWS - 1
+    widths = broadcast_if_small(bucket_widths(history, bucket_days, rows_per_bucket))
+    rows = history.join(widths, "ticker").withColumn(
+        "_bucket", F.floor(F.unix_date("trade_date") / F.col("_width"))).drop("_width")
+
+    last_first = Window.partitionBy("ticker", "_bucket").orderBy(F.desc("trade_date"), F.desc("ingest_seq"))
+    tails = (
+        rows.select("ticker", "_bucket", "trade_date", "ingest_seq", "closing_price",
+                    F.row_number().over(last_first).alias("_r"))
+        .where(F.col("_r") <= keep)
+        .groupBy("ticker", "_bucket")
+        .agg(F.collect_list(F.struct("trade_date", "ingest_seq", "closing_price")).alias("_tail"))
     )
+    before = Window.partitionBy("ticker").orderBy("_bucket").rowsBetween(-keep, -1)
+    earlier = tails.select(
+        "ticker", "_bucket", F.array_sort(F.flatten(F.collect_list("_tail").over(before))).alias("_prev"))
+    last = F.slice("_prev", F.greatest(F.size("_prev") - F.lit(keep - 1), F.lit(1)), F.lit(keep))
+    context = earlier.select("ticker", "_bucket", F.explode(last).alias("_h")).select(
+        "ticker", "_bucket", "_h.trade_date", "_h.ingest_seq", "_h.closing_price")
+
+    both = rows.unionByName(context, allowMissingColumns=True)
     w = Window.partitionBy("ticker", "_bucket").orderBy("trade_date", "ingest_seq")
     lags = []
     for k in range(1, MA_ROWS):
         lags.append(F.lag("closing_price", k).over(w).alias(f"_c{k}"))
         lags.append(F.lag("trade_date", k).over(w).alias(f"_d{k}"))
-    framed = spread.select("*", *lags).where(
-        (F.col("_bucket") == F.col("_home"))
-        & F.col("_lower").isNotNull()
-        & (F.col("trade_date") >= F.col("_lower"))
+    framed = both.select("*", *lags).where(
+        F.col("_lower").isNotNull() & (F.col("trade_date") >= F.col("_lower"))
     )
 
     def usable(k: int) -> Column:
@@ -185,12 +220,13 @@ def refine_quotes(
     anchors: DataFrame,
     lookback_days: int,
     bucket_days: int = BUCKET_DAYS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Quote rows with indicators for the days in ``anchors`` (``dt, _anchor``)."""
     rows = conformed.where(F.col("ticker").isNotNull())
     lower = anchors.select("dt", F.date_sub("_anchor", lookback_days).alias("_lower"))
     history = rows.join(broadcast_if_small(lower), "dt", "left")
-    return with_indicators(history, lookback_days, bucket_days)
+    return with_indicators(history, lookback_days, bucket_days, rows_per_bucket)
 
 
 def refine_range(
@@ -201,6 +237,7 @@ def refine_range(
     bucket_days: int = BUCKET_DAYS,
     days: DataFrame | None = None,
     batches: DataFrame | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """What one refinement run per ``dt`` in ``[start, end]`` gives, in one pass.
 
@@ -224,7 +261,7 @@ def refine_range(
         history = conformed.where(
             F.col("trade_date").between(F.date_sub(F.lit(lo), lookback_days), F.lit(hi))
         )
-    quotes = refine_quotes(history, anchors, lookback_days, bucket_days)
+    quotes = refine_quotes(history, anchors, lookback_days, bucket_days, rows_per_bucket)
     return union_refined(quotes, daily_aggregate(quotes))
 
 

@@ -93,7 +93,18 @@ def test_bucket_width_does_not_change_results(spark, sf0001):
     conformed = conformed_quotes(spark, sf0001).cache()
     a = refine_range(conformed, bucket_days=32)
     b = refine_range(conformed, bucket_days=3)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = refine_range(conformed, rows_per_bucket=1)
+    for other in (b, c):
+        assert a.exceptAll(other).count() == 0 and other.exceptAll(a).count() == 0
+
+
+def test_one_day_buckets_match_sql(spark, odd):
+    from quotelake.operators.refine_sql import REFINE_RANGE_SQL
+
+    from tests.oracle import assert_same_rows, duck
+
+    refined = refine_range(conformed_quotes(spark, odd), rows_per_bucket=1)
+    assert_same_rows(refined, duck(odd, REFINE_RANGE_SQL))
 
 
 def test_preview_rows_come_from_the_refined_table(spark, sf0001):
