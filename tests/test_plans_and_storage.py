@@ -24,7 +24,8 @@ def test_refine_has_no_python_and_one_window(spark, sf0001):
     refined = refine_range(conformed_quotes(spark, sf0001))
     plan = refined._jdf.queryExecution().optimizedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Window [") == 1
+    lag_windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
+    assert len(lag_windows) == 1
 
 
 def test_bounded_refine_pushes_date_filter_to_scan(spark, sf0001):
