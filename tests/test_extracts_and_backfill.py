@@ -9,6 +9,7 @@ D2 = dt.datetime(2026, 3, 10)
 
 
 def _batches(spark):
+    # Made-up vendor requests and symbols for the test.
     rows = [
         (1, dt.datetime(2026, 3, 10, 19), "5d", ["AAA3.SA", "BBB4.SA"]),
         (2, dt.datetime(2026, 3, 11, 19), "5d", ["CCC3.SA"]),
@@ -20,6 +21,7 @@ def _batches(spark):
 
 
 def _cells(spark):
+    # Made-up wide-extract cells in all three column shapes, with NaN bars.
     nan = float("nan")
     rows = [
         (1, D1, "Close__AAA3.SA", 10.0), (1, D1, "AAA3.SA__Open", 9.0), (1, D2, "Close__AAA3.SA", 11.0),
