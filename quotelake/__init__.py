@@ -6,5 +6,3 @@ average and a daily aggregate per symbol; serving queries read the published
 catalog table.  Every operator is a DataFrame -> DataFrame function; reading and
 writing happen only in ``quotelake.sources`` and the jobs in ``quotelake.plans``.
 """
-
-__all__ = ["schema"]
