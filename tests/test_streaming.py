@@ -45,3 +45,24 @@ def test_classify_stream_restart_neither_loses_nor_repeats(spark, sf0001):
     expected = arrivals.classify(events.select("event_id", "body"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_late_row_refreshes_days_whose_lookback_reaches_it(spark):
+    import datetime as dt
+
+    from quotelake.operators.conform import conform_raw_quotes
+
+    def bars(rows):
+        return conform_raw_quotes(spark.createDataFrame(
+            rows, "Date timestamp_ntz, ticker string, Close double, dt string, ingest_seq bigint"))
+
+    # Made-up history: one symbol on three sessions, then a bar for 03-02 filed late under 03-12.
+    history = bars([
+        (dt.datetime(2026, 3, 2), "A.SA", 10.0, "2026-03-02", 1),
+        (dt.datetime(2026, 3, 6), "A.SA", 11.0, "2026-03-06", 2),
+        (dt.datetime(2026, 3, 20), "A.SA", 12.0, "2026-03-20", 3),
+        (dt.datetime(2026, 3, 3), "A.SA", 10.5, "2026-03-12", 4),
+    ])
+    arrived = history.where("ingest_seq = 4")
+    days = {r.dt for r in jobs.affected_days(history, arrived, 7).collect()}
+    assert days == {"2026-03-12", "2026-03-06"}
