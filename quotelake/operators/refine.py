@@ -215,6 +215,18 @@ def union_refined(quotes: DataFrame, aggregates: DataFrame) -> DataFrame:
     return to_refined(quotes, "quotes").unionByName(to_refined(aggregates, "daily_agg"))
 
 
+def with_day_bounds(conformed: DataFrame, anchors: DataFrame, lookback_days: int) -> DataFrame:
+    """Rows with a ticker, each with ``_lower`` = its day's ``M_D - L`` when its day is a target."""
+    rows = conformed.where(F.col("ticker").isNotNull())
+    lower = anchors.select("dt", F.date_sub("_anchor", lookback_days).alias("_lower"))
+    return rows.join(broadcast_if_small(lower), "dt", "left")
+
+
+def work_rows(history: DataFrame) -> DataFrame:
+    """The target rows inside their day's lookback: the rows a run outputs."""
+    return history.where(F.col("_lower").isNotNull() & (F.col("trade_date") >= F.col("_lower")))
+
+
 def refine_quotes(
     conformed: DataFrame,
     anchors: DataFrame,
@@ -223,9 +235,7 @@ def refine_quotes(
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Quote rows with indicators for the days in ``anchors`` (``dt, _anchor``)."""
-    rows = conformed.where(F.col("ticker").isNotNull())
-    lower = anchors.select("dt", F.date_sub("_anchor", lookback_days).alias("_lower"))
-    history = rows.join(broadcast_if_small(lower), "dt", "left")
+    history = with_day_bounds(conformed, anchors, lookback_days)
     return with_indicators(history, lookback_days, bucket_days, rows_per_bucket)
 
 
@@ -261,8 +271,10 @@ def refine_range(
         history = conformed.where(
             F.col("trade_date").between(F.date_sub(F.lit(lo), lookback_days), F.lit(hi))
         )
-    quotes = refine_quotes(history, anchors, lookback_days, bucket_days, rows_per_bucket)
-    return union_refined(quotes, daily_aggregate(quotes))
+    bounded = with_day_bounds(history, anchors, lookback_days)
+    quotes = with_indicators(bounded, lookback_days, bucket_days, rows_per_bucket)
+    # The aggregates need only which rows are output, not the window.
+    return union_refined(quotes, daily_aggregate(work_rows(bounded)))
 
 
 def default_day(conformed: DataFrame) -> str:
