@@ -11,6 +11,7 @@ the capture histories of all URLs.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 from operator import itemgetter
@@ -32,14 +33,16 @@ FIELDS = [part.split()[0] for part in ENTRY.split(", ")]
 
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 of a binary column in base32: each 5 hex digits make 4 characters."""
-    digits = F.sha1(payload)
+    def encoded(digits: Column) -> Column:
+        def char(k: Column) -> Column:
+            part = F.conv(F.substr(digits, F.floor(k / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
+            value = F.floor(part / F.pow(F.lit(32), 3 - k % 4)).cast("int") % 32
+            return F.substr(F.lit(ALPHABET), value + 1, F.lit(1))
 
-    def char(k: Column) -> Column:
-        part = F.conv(F.substr(digits, F.floor(k / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        value = F.floor(part / F.pow(F.lit(32), 3 - k % 4)).cast("int") % 32
-        return F.substr(F.lit(ALPHABET), value + 1, F.lit(1))
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), char), "")
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), char), "")
+    # As an element of an array, the digest is computed once and not for each character.
+    return F.transform(F.array(F.sha1(payload)), encoded)[0]
 
 
 def warc_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -81,8 +84,9 @@ def warc_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, location: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write ``pages`` as WARC files to the new folder ``location``."""
-    warc_records(pages).write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", records_per_file).text(location)
+    """Write ``pages`` as WARC files, each compressed as a whole, to the new folder ``location``."""
+    warc_records(pages).write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", records_per_file).text(
+        location, compression="gzip")
 
 
 def url_key(url: str) -> str:
@@ -91,15 +95,15 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().partition(":")[0].split("."))) + ")/" + path
 
 
-def read_records(content: memoryview) -> Iterator[tuple[int, int, dict[str, str], memoryview]]:
-    """(offset, length, headers, block) of each record of an archive."""
-    data, at = bytes(content), 0
+def read_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], memoryview]]:
+    """(offset, length, headers, block) of each record of an archive; offsets are those in the plain archive."""
+    data, at = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content, 0
     while at < len(data):
         head = data.index(b"\r\n\r\n", at)
         headers = dict(
             line.split(": ", 1) for line in data[at:head].decode().split(BREAK)[1:])
         end = head + 4 + int(headers["Content-Length"])
-        yield at, end - at, headers, content[head + 4: end]
+        yield at, end - at, headers, memoryview(data)[head + 4: end]
         at = end + 4
 
 
@@ -164,7 +168,7 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The index of each archive file, sorted by URL key and time."""
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-            run = [index_entry(path, *record) for record in read_records(memoryview(content.as_buffer()))]
+            run = [index_entry(path, *record) for record in read_records(content.as_buffer().to_pybytes())]
             yield from _batches(iter(sorted(run, key=itemgetter(0, 1, 4, 3))))
 
 
