@@ -94,15 +94,13 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _vectors(texts: list[str], idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Features and their TF-IDF values, of each text."""
-    counts = [np.zeros(0, np.int64)] * len(texts)
-    for own, grams, starts in ngram_features(texts):
-        for k, lo, hi in zip(own, starts, [*starts[1:], len(grams)], strict=True):
-            part = np.bincount(grams[lo:hi].ravel(), minlength=FEATURES)
-            counts[k] = counts[k] + part if len(counts[k]) else part
     out = []
-    for count in counts:
+    for text in texts:
+        count = np.zeros(FEATURES, np.int64)
+        for _, grams, _ in ngram_features([text]):
+            count += np.bincount(grams.ravel(), minlength=FEATURES)
         found = np.flatnonzero(count)
-        out.append((found, count[found] / max(1, count[found].sum()) * idf[found]))
+        out.append((found, count[found] / max(1, count.sum()) * idf[found]))
     return out
 
 
