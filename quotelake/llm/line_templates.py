@@ -52,12 +52,12 @@ def drop_template_lines(
     """
     docs = docs.select("doc_id", "text").withColumn("_row", F.xxhash64("text"))
     lines = docs.select("_row", F.posexplode(F.split("text", "\n")).alias("_line", "_content"))
-    parsed = lines.select("_row", "_line", tokens_of(F.col("_content")).alias("_tokens")).filter(
-        F.size("_tokens") > 0).withColumn(
-        "_leaf", F.xxhash64(F.size("_tokens"), masked(F.slice("_tokens", 1, leading))))
+    parsed = lines.withColumn("_tokens", tokens_of(F.col("_content"))).filter(F.size("_tokens") > 0).select(
+        "_row", "_line", "_content",
+        F.xxhash64(F.size("_tokens"), masked(F.slice("_tokens", 1, leading))).alias("_leaf"))
     candidates = staged(parsed.join(_recurring(parsed, ["_leaf"], least_docs), "_leaf"), "lines")
 
-    tokens = candidates.select("_row", "_line", "_leaf", F.posexplode(masked(F.col("_tokens"))).alias("_at", "_token"))
+    tokens = candidates.select("_row", "_line", "_leaf", F.posexplode(masked(tokens_of(F.col("_content")))).alias("_at", "_token"))
     constants = _recurring(
         tokens.filter(F.col("_token") != FIELD), ["_leaf", "_at", "_token"], least_docs
     ).withColumn("_constant", F.lit(1))
