@@ -89,3 +89,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
     return pseudo_likelihood.pseudo_likelihood(_documents(spark, tables_dir))
+
+
+#: What ``exact_duplicates`` returns, as SQL over the same table.
+EXACT_DUPLICATES_SQL = """
+WITH normalised AS (
+  SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+  FROM documents)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(body) AS text_sha256
+FROM normalised
+WINDOW same AS (PARTITION BY body)
+"""
