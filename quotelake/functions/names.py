@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-import re
+SEPARATORS = ".-"
 
-_SEPARATORS = re.compile(r"[\s.\-]+")
-_BEFORE_WORD = re.compile(r"(.)([A-Z][a-z]+)")
-_LOWER_THEN_UPPER = re.compile(r"([a-z0-9])([A-Z])")
-_REPEATED = re.compile(r"_+")
+
+def _starts_word(before: str, char: str, after: str) -> bool:
+    """Whether a capital begins a word: after a small letter or digit, or before a small letter."""
+    def small(c: str) -> bool:
+        return "a" <= c <= "z"
+
+    return "A" <= char <= "Z" and (small(before) or "0" <= before <= "9" or small(after))
 
 
 def snake_case(name: str) -> str:
     """Snake-case form of one column name.
 
-    In order: strip the ends; turn runs of white space, dots and hyphens into
-    ``_``; split before a capitalised word; split between a lower-case letter
-    or digit and a capital; collapse repeated ``_``; lower-case.
+    Blanks, dots and hyphens part words, and so does a capital that begins a
+    word; parts are joined by single underscores, in lower case.
     ``'Adj Close' -> 'adj_close'``, ``'HTTPServer' -> 'http_server'``.
     """
-    out = _SEPARATORS.sub("_", name.strip())
-    out = _BEFORE_WORD.sub(r"\1_\2", out)
-    out = _LOWER_THEN_UPPER.sub(r"\1_\2", out)
-    out = _REPEATED.sub("_", out)
-    return out.lower()
+    name = name.strip()
+    out: list[str] = []
+    for before, char, after in zip(" " + name, name, name[1:] + " "):
+        parts = char.isspace() or char in SEPARATORS or char == "_"
+        if (parts or (out and _starts_word(before, char, after))) and out[-1:] != ["_"]:
+            out.append("_")
+        if not parts:
+            out.append(char)
+    return "".join(out).lower()
 
 
 class ColumnNameCollision(ValueError):

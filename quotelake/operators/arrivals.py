@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TARGET_KEY = r"^raw/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/quotes\.parquet$"
+TARGET_KEY = r"^raw/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/quotes\.parquet\z"
 STORAGE_SOURCE = "aws:s3"
 SCHEME = "s3://"
 
@@ -27,15 +27,17 @@ def records(events: DataFrame, body: str = "body") -> DataFrame:
     """One row per record of each body (``record_index`` from 0), parsed.
 
     A body that is not valid JSON gives one row with ``record_index`` -1 and
-    a null record; a body without records gives none.
+    a null record; valid JSON without a list of records gives none.
     """
     parsed = events.withColumn("_b", F.from_json(F.col(body), _BODY_SCHEMA, _CORRUPT))
-    bad = parsed.where(F.col("_b._corrupt_record").isNotNull()).select(
+    invalid = F.try_parse_json(body).isNull()
+    bad = parsed.where(invalid).select(
         "*", F.lit(-1).alias("record_index"), F.lit(None).cast("string").alias("_r"))
-    good = parsed.where(F.col("_b._corrupt_record").isNull()).select(
+    good = parsed.where(~invalid).select(
         "*", F.posexplode(F.col("_b.Records")).alias("record_index", "_r"))
     both = bad.unionByName(good).drop("_b")
-    return both.withColumn("_rec", F.from_json(F.col("_r"), _RECORD_SCHEMA, _CORRUPT)).drop("_r")
+    return both.withColumn("_rec", F.from_json(F.col("_r"), _RECORD_SCHEMA, _CORRUPT)).withColumn(
+        "_source", F.get_json_object("_r", "$.eventSource")).drop("_r")
 
 
 def classify(events: DataFrame, body: str = "body", pattern: str = TARGET_KEY) -> DataFrame:
@@ -45,16 +47,15 @@ def classify(events: DataFrame, body: str = "body", pattern: str = TARGET_KEY) -
     its bucket.
     """
     rec = records(events, body)
-    unreadable = (F.col("record_index") < 0) | F.col("_rec._corrupt_record").isNotNull()
-    source = F.col("_rec.eventSource")
+    source = F.col("_source")
     bucket = F.col("_rec.s3.bucket.name")
     raw_key = F.col("_rec.s3.object.key")
     key = F.coalesce(F.try_url_decode(raw_key), raw_key)
     target = key.rlike(pattern) & ~key.endswith("/") & ~key.endswith("_$folder$")
     status = (
-        F.when(unreadable, "failed")
+        F.when(F.col("record_index") < 0, "failed")
         .when(source.isNull() | (source != STORAGE_SOURCE), "not_s3")
-        .when(bucket.isNull() | raw_key.isNull(), "failed")
+        .when(F.col("_rec._corrupt_record").isNotNull() | bucket.isNull() | raw_key.isNull(), "failed")
         .when(target, "accepted")
         .otherwise("key_not_target")
     )

@@ -182,16 +182,11 @@ def nanosecond_values(files: DataFrame) -> DataFrame:
 
 def _repaired_table(table: pa.Table) -> pa.Table:
     """The same table with nanosecond timestamp columns in microseconds, zone kept."""
-    arrays, fields = [], []
-    for field, column in zip(table.schema, table.columns):
+    schema = table.schema
+    for place, field in enumerate(schema):
         if _unit_of(field.type) == "ns":
-            target = pa.timestamp("us", tz=field.type.tz)
-            column = pa.chunked_array(
-                [micros_of(chunk, "ns").cast(target) for chunk in column.chunks], type=target)
-            field = field.with_type(target)
-        arrays.append(column)
-        fields.append(field)
-    return pa.Table.from_arrays(arrays, schema=pa.schema(fields, metadata=table.schema.metadata))
+            schema = schema.set(place, field.with_type(pa.timestamp("us", tz=field.type.tz)))
+    return table.cast(schema, safe=False)
 
 
 def _repair_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

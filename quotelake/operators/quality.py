@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
 from quotelake.functions.dates import day_key
@@ -132,16 +133,15 @@ def approx_distinct_tickers_per_day(conformed: DataFrame, rsd: float = 0.01) ->
 def missing_sessions(conformed: DataFrame) -> DataFrame:
     """Per symbol, the sessions between its first and last bar on which it has no bar.
 
-    A session is a trade date on which any symbol has a bar.  The session
-    list grows with the calendar, not with the data, and is broadcast only
-    after its size is checked; each symbol's span is matched against it by
-    a range condition, then the bars it has are removed by an anti-join.
+    A session is a trade date on which any symbol has a bar.  Sessions are
+    numbered, and only where a symbol's next bar isn't in the next session are
+    the numbers between the two expanded.
     """
     bars = conformed.where(F.col("ticker").isNotNull()).select("ticker", "trade_date").distinct()
-    sessions = broadcast_if_small(bars.select(F.col("trade_date").alias("session")).distinct())
-    spans = bars.groupBy("ticker").agg(F.min("trade_date").alias("_first"), F.max("trade_date").alias("_last"))
-    expected = spans.join(
-        sessions, (F.col("session") > F.col("_first")) & (F.col("session") < F.col("_last"))
-    ).select("ticker", F.col("session").alias("trade_date"))
-    return expected.join(bars, ["ticker", "trade_date"], "left_anti").select(
-        "ticker", F.col("trade_date").alias("missing_session"))
+    sessions = bars.select("trade_date").distinct().withColumn(
+        "_number", F.row_number().over(Window.orderBy("trade_date")))
+    following = F.lead("_number").over(Window.partitionBy("ticker").orderBy("_number"))
+    gaps = bars.join(sessions, "trade_date").select(
+        "ticker", "_number", following.alias("_next")).where(F.col("_next") > F.col("_number") + 1)
+    missing = gaps.select("ticker", F.explode(F.sequence(F.col("_number") + 1, F.col("_next") - 1)).alias("_number"))
+    return missing.join(sessions, "_number").select("ticker", F.col("trade_date").alias("missing_session"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import arrivals
 from quotelake.operators.refine import refine_range
-from quotelake.plans.common import conformed_quotes, land_refined, log_rows, read_refined, table
+from quotelake.plans.common import conformed_quotes, land_refined, read_refined, report_failures, table
+from quotelake.schema import REFINED_NAMES
 
 log = logging.getLogger("quotelake.arrivals")
 
@@ -42,8 +43,8 @@ def arrival_triggered_refine_job(
     days = requests.where(F.col("dt_valid")).select("dt").distinct().cache()
     conformed = conformed_quotes(spark, tables_dir)
     missing = days.join(conformed.select("dt").distinct(), "dt", "left_anti")
-    log_rows(log, missing, "arrival for dt=%s has no raw rows; run failed", "dt")
-    log_rows(log, requests.where(~F.col("dt_valid")), "arrival %s names no real date; run failed", "input_uri")
+    report_failures(log, missing, "announced days have no raw rows; their runs failed")
+    report_failures(log, requests.where(~F.col("dt_valid")), "arrivals name no real date; their runs failed")
     refined = refine_range(conformed, days=days)
     location = land_refined(refined, location)
-    return read_refined(spark, location)
+    return read_refined(spark, location).join(days, "dt", "left_semi").select(*REFINED_NAMES)

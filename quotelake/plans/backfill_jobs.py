@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import backfill, extracts, ingest
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.symbols import clean_symbols
-from quotelake.plans.common import log_rows, raw_quotes, table
+from quotelake.plans.common import report_failures, raw_quotes, table
 from quotelake.plans.ingest_jobs import refine_replaced_days
 from quotelake.schema import RAW_COLUMNS
 from quotelake.session import new_location
@@ -38,7 +38,7 @@ def backfill_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     runs = table(spark, tables_dir, "backfill_runs")
     spine = backfill.date_spine(runs)
     failed = spine.where(F.col("failed")).select("run_id")
-    log_rows(log, failed, "backfill run %s has its start after its end; skipped", "run_id")
+    report_failures(log, failed, "backfill runs have their start after their end; skipped")
     return spine, backfill.backfill_bars(spine, listed_bars(spark, tables_dir))
 
 
@@ -50,7 +50,8 @@ def land_backfill(rows: DataFrame, raw_root: str) -> DataFrame:
     """
     bars = rows.drop("run_id").dropDuplicates(["ticker", "Date"])
     write_raw(bars, raw_root)
-    return read_raw_quotes(rows.sparkSession, raw_root)
+    days = bars.select("dt").distinct()
+    return read_raw_quotes(rows.sparkSession, raw_root).join(days, "dt", "left_semi")
 
 
 def backfill_range_job(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
@@ -59,8 +60,7 @@ def backfill_range_job(spark: SparkSession, tables_dir: str, raw_root: str | Non
     rows = rows.cache()
     land_backfill(rows, raw_root or new_location(spark, "raw"))
     coverage = backfill.backfill_coverage(spine, rows)
-    empty = coverage.where(F.col("status") == "no_data").count()
-    log.info("backfill: %d requested days had no data", empty)
+    report_failures(log, coverage.where(F.col("status") == "no_data"), "requested days had no data")
     return rows.select("run_id", *RAW_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from quotelake.operators.conform import conform_raw_quotes
 from quotelake.schema import REFINED_COLUMNS, REFINED_NAMES, REFINED_PARTITIONING
 from quotelake.session import new_location
-from quotelake.sources.catalog import DEFAULT_TABLE, publish_table
+from quotelake.sources.catalog import DEFAULT_TABLE, publish_table, published_layout
 from quotelake.sources.sinks import write_refined
 from quotelake.sources.tables import read_raw_quotes, read_table, table_path
 
@@ -34,8 +34,14 @@ def land_refined(
     partition_by: Sequence[str] = REFINED_PARTITIONING,
     publish_as: str | None = DEFAULT_TABLE,
 ) -> str:
-    """Write refined rows (replacing only their partitions) and publish them."""
+    """Write refined rows (replacing only their partitions) and publish them.
+
+    Without a ``location``, rows go to where the published table is, in its
+    layout, so that it keeps all other days; the first run starts a new folder.
+    """
     spark = refined.sparkSession
+    if location is None and publish_as and (stored := published_layout(spark, publish_as)):
+        location, partition_by = stored
     location = location or new_location(spark, "refined")
     write_refined(refined, location, partition_by)
     if publish_as:
@@ -81,15 +87,16 @@ def read_refined(
     return df.select(*REFINED_NAMES)
 
 
-# Most rows of a failure report written to the log; the rest are counted.
-REPORT_LIMIT = 1000
-
+def report_failures(logger, rows: DataFrame, what: str) -> str | None:
+    """Write all failure rows to a table in the shared folder; log how many and where.
 
-def log_rows(logger, rows: DataFrame, message: str, column: str) -> int:
-    """Log each reported row (up to ``REPORT_LIMIT``) and return how many there are."""
-    total = rows.count()
-    for row in rows.limit(REPORT_LIMIT).collect():
-        logger.error(message, row[column])
-    if total > REPORT_LIMIT:
-        logger.error("... and %d more", total - REPORT_LIMIT)
-    return total
+    Returns the table's location, or None if nothing failed.
+    """
+    spark = rows.sparkSession
+    location = new_location(spark, "failures")
+    rows.write.parquet(location)
+    total = spark.read.schema(rows.schema).parquet(location).count()
+    if not total:
+        return None
+    logger.error("%d %s; see %s", total, what, location)
+    return location

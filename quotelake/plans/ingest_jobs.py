@@ -13,10 +13,10 @@ from quotelake.operators.conform import conform_raw_quotes
 from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.refine import refine_range
 from quotelake.operators.symbols import clean_symbols
-from quotelake.plans.common import land_refined, raw_quotes, read_refined, table
-from quotelake.schema import DEFAULT_LOOKBACK_DAYS, RAW_COLUMNS
+from quotelake.plans.common import land_refined, raw_quotes, read_refined, report_failures, table
+from quotelake.schema import DEFAULT_LOOKBACK_DAYS, RAW_COLUMNS, REFINED_NAMES
 from quotelake.session import new_location
-from quotelake.sources.sinks import write_raw
+from quotelake.sources.sinks import path_exists, write_raw
 from quotelake.sources.tables import read_raw_quotes
 
 log = logging.getLogger("quotelake.ingest")
@@ -49,6 +49,11 @@ def absent_requested_tickers_job(spark: SparkSession, tables_dir: str) -> DataFr
     return extracts.absent_requested_tickers(cells, batches)
 
 
+def report_absent(spark: SparkSession, tables_dir: str) -> str | None:
+    """Report requested symbols that their batch has no data for; the others land all the same."""
+    return report_failures(log, absent_requested_tickers_job(spark, tables_dir), "requested symbols have no data")
+
+
 def default_run_date(batches: DataFrame):
     return batches.agg(F.max(F.to_date("requested_at"))).first()[0]
 
@@ -77,6 +82,17 @@ def land_merged(stored: DataFrame, landed: DataFrame, raw_root: str) -> DataFram
     return staged
 
 
+def stored_layer(spark: SparkSession, tables_dir: str, raw_root: str) -> DataFrame:
+    """The raw layer as ``raw_root`` has it, with the days it lacks from the landed table."""
+    seed = raw_quotes(spark, tables_dir)
+    if not path_exists(spark, raw_root):
+        return seed
+    own = read_raw_quotes(spark, raw_root)
+    columns = [*RAW_COLUMNS, "ingest_seq"]
+    older = seed.join(own.select("dt").distinct(), "dt", "left_anti")
+    return own.select(*columns).unionByName(older.select(*columns))
+
+
 def latest_landing(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """The run's raw rows, one per listed symbol, with their batch's ``ingest_seq``."""
     cells, batches = _extract_inputs(spark, tables_dir)
@@ -96,7 +112,8 @@ def ingest_latest_bars_job(
     """Daily ingest: land each listed symbol's latest bar, merged into its raw day."""
     landed = latest_landing(spark, tables_dir, run_date).cache()
     raw_root = raw_root or new_location(spark, "raw")
-    land_merged(raw_quotes(spark, tables_dir), landed, raw_root)
+    land_merged(stored_layer(spark, tables_dir, raw_root), landed, raw_root)
+    report_absent(spark, tables_dir)
     summary = ingest.batch_summary(landed).first()
     log.info("landed %d rows, %d symbols, days %s", summary["row_count"],
              summary["distinct_tickers"], summary["days"])
@@ -159,7 +176,7 @@ def refine_replaced_days(
         conform_raw_quotes(landed_layer))
     refined = refine_range(layer, lookback_days=lookback_days, days=days)
     location = land_refined(refined, location)
-    return read_refined(spark=stored.sparkSession, location=location)
+    return read_refined(stored.sparkSession, location).join(touched, "dt", "left_semi").select(*REFINED_NAMES)
 
 
 def daily_ingest_and_refine_job(
@@ -167,6 +184,8 @@ def daily_ingest_and_refine_job(
 ) -> DataFrame:
     """Land the latest bars into their raw days, then refine every touched day."""
     landed = latest_landing(spark, tables_dir, run_date)
-    stored = raw_quotes(spark, tables_dir)
-    merged = land_merged(stored, landed, raw_root or new_location(spark, "raw"))
+    raw_root = raw_root or new_location(spark, "raw")
+    stored = stored_layer(spark, tables_dir, raw_root)
+    merged = land_merged(stored, landed, raw_root)
+    stored = stored_layer(spark, tables_dir, raw_root)
     return refine_replaced_days(stored, merged, merged.select("dt"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import maintenance as m
-from quotelake.plans.common import log_rows, table
+from quotelake.plans.common import report_failures, table
 from quotelake.session import new_location
 
 log = logging.getLogger("quotelake.maintenance")
@@ -101,5 +101,5 @@ def read_mixed_raw_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable raw-day file in one table; unreadable files are reported."""
     files = _listed_files(spark, tables_dir)
     failed = m.audit_files(files).where(F.col("status") == "failed").select("path")
-    log_rows(log, failed, "unreadable raw file skipped: %s", "path")
+    report_failures(log, failed, "unreadable raw files skipped")
     return m.read_mixed(files)

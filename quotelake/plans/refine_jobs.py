@@ -28,7 +28,7 @@ from quotelake.operators.compact import compact_raw_quotes
 from quotelake.session import new_location
 from quotelake.sources.sinks import write_raw
 from quotelake.plans.common import conformed_quotes, land_refined, raw_quotes, read_refined
-from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING_BY_DAY
+from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 
 
 def conform_raw_quotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def refine_day_job(
 def refine_range_job(
     spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS, location: str | None = None,
-    partition_by=REFINED_PARTITIONING_BY_DAY,
+    partition_by=REFINED_PARTITIONING,
 ) -> DataFrame:
     """Refine every day of ``[start, end]`` in one pass and one write job.
 
@@ -149,8 +149,8 @@ def refresh_after_late_day_job(
     ).first()[0]
     batches = conform_raw_quotes(rows_filed_between(raw, day, end))
     refined = refine_range(conform_raw_quotes(raw), day, end, lookback_days, batches=batches)
-    location = land_refined(refined, location, REFINED_PARTITIONING_BY_DAY, publish_as=None)
-    return read_refined(spark, location, partition_by=REFINED_PARTITIONING_BY_DAY)
+    location = land_refined(refined, location, REFINED_PARTITIONING, publish_as=None)
+    return read_refined(spark, location, partition_by=REFINED_PARTITIONING)
 
 
 def refine_counts_per_day(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:

@@ -50,8 +50,8 @@ REFINED_NAMES = [name for name, _ in REFINED_COLUMNS]
 
 # Default partition layout of the refined table, and the coarser layout that
 # rewrites whole days but keeps the file count independent of the symbol count.
-REFINED_PARTITIONING = ("dt", "ticker", "dataset")
-REFINED_PARTITIONING_BY_DAY = ("dt", "dataset")
+REFINED_PARTITIONING = ("dt", "dataset")
+REFINED_PARTITIONING_BY_SYMBOL = ("dt", "ticker", "dataset")
 
 # Columns of one long bar reshaped from a wide vendor extract.
 BAR_MEASURES = [

@@ -30,6 +30,15 @@ def _plain(path: str) -> str:
     return path.replace("file://", "").replace("file:", "").rstrip("/")
 
 
+def published_layout(spark: SparkSession, table: str) -> tuple[str, tuple[str, ...]] | None:
+    """Location and partition columns of ``table``, or None if it doesn't exist."""
+    if not spark.catalog.tableExists(table):
+        return None
+    location = _location(spark, table)
+    parts = tuple(c.name for c in spark.catalog.listColumns(table) if c.isPartition)
+    return (location, parts) if location else None
+
+
 def publish_table(
     spark: SparkSession,
     location: str,
@@ -39,7 +48,7 @@ def publish_table(
 ) -> str:
     """Create or update the external table ``table`` over ``location``.
 
-    Creates it if absent; re-points it if it names another location; adds
+    Creates it if absent, or if it is asked for over another location; adds
     columns that appeared in the files since; registers new partition folders.
     Data is never dropped: the table is external.  Passing the stored
     ``schema`` saves listing every file to infer it.

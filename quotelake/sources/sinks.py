@@ -50,10 +50,10 @@ def replace_partitions(
 def write_refined(
     df: DataFrame, path: str, partition_by: Sequence[str] = REFINED_PARTITIONING
 ) -> None:
-    """Write refined rows, partitioned by ``dt, ticker, dataset`` by default.
+    """Write refined rows, partitioned by ``dt, dataset`` by default.
 
-    ``(dt, dataset)`` is the layout for large symbol universes: one folder per
-    day and dataset instead of one per symbol.
+    The number of folders then doesn't grow with the symbols, and a day is
+    always replaced as a whole.  ``(dt, ticker, dataset)`` suits a few symbols.
     """
     replace_partitions(df, path, partition_by)
 

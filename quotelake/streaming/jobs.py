@@ -18,7 +18,7 @@ from quotelake.operators.conform import conform_raw_quotes
 from quotelake.operators.joins import released_caches
 from quotelake.operators.refine import refine_range
 from quotelake.plans.common import land_refined, read_refined
-from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING_BY_DAY
+from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 from quotelake.session import new_location
 from quotelake.sources.tables import raw_read_schema
 
@@ -122,7 +122,7 @@ def refine_stream(
         with released_caches():
             days = affected_days(history, arrived, lookback_days)
             refined = refine_range(history, lookback_days=lookback_days, days=days)
-            land_refined(refined, refined_root, REFINED_PARTITIONING_BY_DAY, publish_as=None)
+            land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
 
     return (
         rows.writeStream.foreachBatch(write)
@@ -138,7 +138,7 @@ def refine_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         refine_stream(spark, tables_dir, "raw_quotes.parquet", f"{root}/refined",
                       f"{root}/state").awaitTermination()
-    return read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING_BY_DAY)
+    return read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING)
 
 
 def refine_on_notifications(
@@ -161,7 +161,7 @@ def refine_on_notifications(
         history = conform_raw_quotes(spark.read.schema(raw_schema).parquet(raw_path))
         with released_caches():
             refined = refine_range(history, lookback_days=lookback_days, days=days)
-            land_refined(refined, refined_root, REFINED_PARTITIONING_BY_DAY, publish_as=None)
+            land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
 
     return (
         events.writeStream.foreachBatch(write)
@@ -177,4 +177,4 @@ def refine_on_file_rewrites_job(spark: SparkSession, tables_dir: str) -> DataFra
     raw = f"{tables_dir.rstrip('/')}/raw_quotes.parquet"
     refine_on_notifications(spark, tables_dir, "arrival_events.parquet", raw,
                             f"{root}/refined", f"{root}/checkpoint").awaitTermination()
-    return read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING_BY_DAY)
+    return read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING)

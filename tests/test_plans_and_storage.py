@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import serve
 from quotelake.operators.refine import refine_range
 from quotelake.plans.common import conformed_quotes, land_refined, read_stored_refined
+from quotelake.plans.storage_jobs import keys_last
 from quotelake.sources.catalog import publish_table
 
 
@@ -40,7 +41,7 @@ def test_rerun_replaces_only_its_partitions(spark, sf0001):
     whole = refine_range(conformed)
     land_refined(whole, location, publish_as=None)
     land_refined(refine_range(conformed, "2025-12-31", "2025-12-31"), location, publish_as=None)
-    stored = read_stored_refined(spark, location)
+    stored = keys_last(read_stored_refined(spark, location))
     assert stored.columns[-3:] == ["dt", "ticker", "dataset"]
     assert stored.count() == whole.count()
     assert stored.select(whole.columns).exceptAll(whole).count() == 0

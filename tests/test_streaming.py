@@ -7,7 +7,7 @@ from pyspark.sql.window import Window
 from quotelake.operators import arrivals
 from quotelake.operators.refine import refine_range
 from quotelake.plans.common import conformed_quotes, read_refined
-from quotelake.schema import REFINED_PARTITIONING_BY_DAY
+from quotelake.schema import REFINED_PARTITIONING
 from quotelake.streaming import jobs
 
 
@@ -28,7 +28,7 @@ def test_refine_stream_restarts_to_the_batch_result(spark, sf0001):
     _split(raw, source, 6, "ingest_seq", 4, 6)
     jobs.refine_stream(spark, source, "*.parquet", f"{root}/refined", f"{root}/state",
                        max_files_per_trigger=1).awaitTermination()
-    got = read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING_BY_DAY)
+    got = read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING)
     expected = refine_range(conformed_quotes(spark, sf0001))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
