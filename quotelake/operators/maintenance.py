@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAILY_LAYOUT = r"^.*/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/quotes\.parquet$"
 KEY_OF_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]+/(.*)$"
+BUCKET_OF_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]+/"
 
 
 def key_of(path):
@@ -35,6 +36,11 @@ def key_of(path):
     return F.regexp_extract(path, KEY_OF_PATH, 1)
 
 
+def backup_path(path, prefix: str):
+    """Where a file's copy goes: under ``prefix`` in the file's own bucket."""
+    return F.concat(F.regexp_extract(path, BUCKET_OF_PATH, 0), F.lit(prefix.strip("/") + "/"), key_of(path))
+
+
 def partition_date(key):
     """The date in ``.../dt=YYYY-MM-DD/quotes.parquet``, null if not a real date."""
     return F.try_to_date(F.regexp_extract(key, DAILY_LAYOUT, 1), "yyyy-MM-dd")
@@ -151,7 +157,12 @@ def micros_of(values: pa.Array, unit: str) -> pa.Array:
     return longs
 
 
-REPAIR_SCHEMA = "path string, column string, row_index bigint, value_us bigint, zoned boolean"
+REPAIR_SCHEMA = "path string, column string, row_index bigint, value_us bigint, zoned boolean, status string"
+
+_REPAIR = pa.schema([
+    ("path", pa.string()), ("column", pa.string()), ("row_index", pa.int64()),
+    ("value_us", pa.int64()), ("zoned", pa.bool_()), ("status", pa.string()),
+])
 
 
 def _repair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,24 +171,32 @@ def _repair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 table = _read(content)
             except Exception:
+                yield pa.RecordBatch.from_pylist([{"path": path, "status": "failed"}], _REPAIR)
                 continue
-            for field in table.schema:
-                if _unit_of(field.type) != "ns":
-                    continue
+            fields = [f for f in table.schema if _unit_of(f.type) == "ns"]
+            status = "converted" if fields else "skipped"
+            yield pa.RecordBatch.from_pylist([{"path": path, "status": status}], _REPAIR)
+            for field in fields:
                 column = table.column(field.name).combine_chunks()
                 n = len(column)
-                yield pa.RecordBatch.from_pydict({
-                    "path": pa.array([path] * n, pa.string()),
-                    "column": pa.array([field.name] * n, pa.string()),
-                    "row_index": pa.array(range(n), pa.int64()),
-                    "value_us": micros_of(column, "ns"),
-                    "zoned": pa.array([field.type.tz is not None] * n, pa.bool_()),
-                })
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([path] * n, pa.string()),
+                    pa.array([field.name] * n, pa.string()),
+                    pa.array(range(n), pa.int64()),
+                    micros_of(column, "ns"),
+                    pa.array([field.type.tz is not None] * n, pa.bool_()),
+                    pa.nulls(n, pa.string()),
+                ], schema=_REPAIR)
+
+
+def repair_rows(files: DataFrame) -> DataFrame:
+    """One row per file with its ``status``, and one per nanosecond value, from one read of each file."""
+    return files.select("path", "content").mapInArrow(_repair_rows, REPAIR_SCHEMA)
 
 
-def nanosecond_values(files: DataFrame) -> DataFrame:
-    """Every value of every nanosecond column, as truncated microseconds."""
-    return files.select("path", "content").mapInArrow(_repair_rows, REPAIR_SCHEMA)
+def nanosecond_values(found: DataFrame) -> DataFrame:
+    """From ``repair_rows``: every value of every nanosecond column, as truncated microseconds."""
+    return found.where(F.col("status").isNull()).drop("status")
 
 
 def _repaired_table(table: pa.Table) -> pa.Table:

@@ -29,43 +29,53 @@ def select_partitions_job(
     return m.select_partitions(manifest, dt_from, dt_to, max_files)
 
 
-def _audited(spark: SparkSession, tables_dir: str, dt_from=None, dt_to=None, max_files: int = 0):
+def _audited(
+    spark: SparkSession, tables_dir: str, dt_from=None, dt_to=None, max_files: int = 0,
+) -> DataFrame:
     objects = _objects(spark, tables_dir)
     selected = m.select_partitions(m.list_partition_files(objects), dt_from, dt_to, max_files)
     files = objects.select("path", "content").join(selected.select("path", "dt"), "path")
-    return files, m.audit_files(files).join(selected.select("path", "dt"), "path")
+    return m.audit_files(files).join(selected.select("path", "dt"), "path")
 
 
 def audit_timestamps_job(
     spark: SparkSession, tables_dir: str, dt_from=None, dt_to=None, max_files: int = 0,
 ) -> DataFrame:
     """Dry-run audit of the selected files; writes nothing."""
-    _, audit = _audited(spark, tables_dir, dt_from, dt_to, max_files)
+    audit = _audited(spark, tables_dir, dt_from, dt_to, max_files)
     return audit.select("path", "dt", "status", "ns_columns")
 
 
 def repair_timestamps_job(
     spark: SparkSession, tables_dir: str, dt_from=None, dt_to=None, max_files: int = 0,
     apply: bool = False, backup_prefix: str | None = None, output: str | None = None,
+    backup_output: str | None = None,
 ) -> DataFrame:
     """Nanosecond values of the files to convert, as microseconds; optionally rewrite them.
 
     With ``apply`` the repaired objects (same paths, new contents) are
-    written as an object table, after the originals are copied under
-    ``backup_prefix`` when one is given.  A failed file never stops the run.
+    written as an object table to ``output``, after the originals are copied
+    to ``backup_output`` under ``backup_prefix`` when one is given.  A failed
+    file never stops the run.  The counts of the run are logged.
     """
-    files, audit = _audited(spark, tables_dir, dt_from, dt_to, max_files)
-    targets = files.join(audit.where(F.col("status") == "converted").select("path"), "path", "left_semi")
-    values = m.nanosecond_values(targets)
+    objects = _objects(spark, tables_dir)
+    manifest = m.list_partition_files(objects)
+    selected = m.select_partitions(manifest, dt_from, dt_to, max_files).select("path")
+    location = new_location(spark, "timestamp-repair")
+    m.repair_rows(objects.join(selected, "path", "left_semi")).write.parquet(location)
+    found = spark.read.schema(m.REPAIR_SCHEMA).parquet(location)
+    counts = dict(found.where(F.col("status").isNotNull()).groupBy("status").count().collect())
+    log.info(
+        "timestamp repair: scanned %d, matched %d, converted %d, skipped %d, failed %d",
+        m.scanned_count(manifest, dt_from, dt_to, max_files), sum(counts.values()),
+        *(counts.get(status, 0) for status in ("converted", "skipped", "failed")))
     if apply:
-        objects = _objects(spark, tables_dir)
-        chosen = objects.join(targets.select("path"), "path", "left_semi")
+        chosen = objects.join(found.where(F.col("status") == "converted").select("path"), "path", "left_semi")
         if backup_prefix:
-            backup = chosen.withColumn(
-                "path", F.concat(F.lit(backup_prefix.rstrip("/") + "/"), m.key_of(F.col("path"))))
-            backup.write.mode("overwrite").parquet(new_location(spark, "objects-backup"))
-        m.repaired_objects(chosen).write.mode("overwrite").parquet(output or new_location(spark, "objects"))
-    return values
+            copies = chosen.withColumn("path", m.backup_path(F.col("path"), backup_prefix))
+            copies.write.parquet(backup_output or new_location(spark, "objects-backup"))
+        m.repaired_objects(chosen).write.parquet(output or new_location(spark, "objects"))
+    return m.nanosecond_values(found)
 
 
 def repair_outcome_summary_job(
@@ -74,7 +84,7 @@ def repair_outcome_summary_job(
     """Files scanned, matched, converted, skipped and failed by an audit or repair."""
     manifest = m.list_partition_files(_objects(spark, tables_dir))
     scanned = m.scanned_count(manifest, dt_from, dt_to, max_files)
-    _, audit = _audited(spark, tables_dir, dt_from, dt_to, max_files)
+    audit = _audited(spark, tables_dir, dt_from, dt_to, max_files)
     return audit.agg(
         F.lit(scanned).cast("bigint").alias("scanned"),
         F.count(F.lit(1)).alias("matched"),

@@ -1,11 +1,13 @@
 import datetime as dt
 import io
+import logging
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quotelake.operators import maintenance as m
+from quotelake.plans.maintenance_jobs import repair_timestamps_job
 
 NS = 1773187200123456789
 
@@ -57,7 +59,7 @@ def test_audit_and_repair_values(objects):
     statuses = sorted(r.status for r in m.audit_files(files).collect())
     assert statuses == ["converted", "converted", "failed", "skipped"]
     values = {(r.path.split("dt=")[1][7:10], r.row_index): (r.value_us, r.zoned)
-              for r in m.nanosecond_values(files).collect()}
+              for r in m.nanosecond_values(m.repair_rows(files)).collect()}
     assert values == {
         ("-09", 0): (1773187200123456, False), ("-09", 1): (-1, False), ("-09", 2): (None, False),
         ("-11", 0): (1773187200123456, True),
@@ -78,3 +80,24 @@ def test_mixed_read(objects):
     rows = m.read_mixed(files).collect()
     assert len(rows) == 5
     assert {r.Volume for r in rows} == {10.0}
+
+
+def test_applied_repair_backs_up_and_counts(spark, objects, tmp_path, caplog):
+    """Two buckets hold the same key; both originals must be in the backup."""
+    first = objects.where(objects.path.endswith("raw/dt=2026-03-09/quotes.parquet") & objects.path.contains("bkt/raw"))
+    twin = first.replace("s3a://bkt/raw/dt=2026-03-09/quotes.parquet",
+                         "s3a://other/raw/dt=2026-03-09/quotes.parquet", "path")
+    objects.unionByName(twin).write.parquet(str(tmp_path / "raw_objects.parquet"))
+    with caplog.at_level(logging.INFO, logger="quotelake.maintenance"):
+        values = repair_timestamps_job(
+            spark, str(tmp_path), apply=True, backup_prefix="old",
+            output=str(tmp_path / "fixed"), backup_output=str(tmp_path / "backup"))
+    assert "scanned 5, matched 5, converted 3, skipped 1, failed 1" in caplog.text
+    assert values.count() == 7
+    originals = {r.path: bytes(r.content) for r in objects.unionByName(twin).collect()}
+    backup = {r.path: bytes(r.content) for r in spark.read.parquet(str(tmp_path / "backup")).collect()}
+    repaired = {r.path: bytes(r.content) for r in spark.read.parquet(str(tmp_path / "fixed")).collect()}
+    assert set(backup) == {p.replace("/raw/", "/old/raw/") for p in repaired} and len(backup) == 3
+    for path, content in repaired.items():
+        assert backup[path.replace("/raw/", "/old/raw/")] == originals[path]
+        assert pq.read_table(io.BytesIO(content)).schema.field("Date").type.unit == "us"
