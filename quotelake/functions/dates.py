@@ -27,11 +27,6 @@ def calendar_parts(date_col: Column) -> list[Column]:
     ]
 
 
-def day_start(date_col: Column) -> Column:
-    """Midnight of a date as a naive timestamp, for pushed-down range filters."""
-    return F.to_timestamp_ntz(date_col)
-
-
 def nanos_to_micros(nanos: Column, zoned: bool) -> Column:
     """A nanosecond count (read as a long) as a microsecond timestamp.
 

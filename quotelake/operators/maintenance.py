@@ -41,11 +41,6 @@ def backup_path(path, prefix: str):
     return F.concat(F.regexp_extract(path, BUCKET_OF_PATH, 0), F.lit(prefix.strip("/") + "/"), key_of(path))
 
 
-def partition_date(key):
-    """The date in ``.../dt=YYYY-MM-DD/quotes.parquet``, null if not a real date."""
-    return F.try_to_date(F.regexp_extract(key, DAILY_LAYOUT, 1), "yyyy-MM-dd")
-
-
 def list_partition_files(objects: DataFrame, prefix: str = "raw", pattern: str = DAILY_LAYOUT) -> DataFrame:
     """Manifest of stored files matching the daily layout under ``prefix``.
 

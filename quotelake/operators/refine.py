@@ -69,11 +69,6 @@ def processing_date(batch: DataFrame) -> DataFrame:
     )
 
 
-def distinct_tickers(batch: DataFrame) -> DataFrame:
-    """The batch's non-null ticker set."""
-    return batch.where(F.col("ticker").isNotNull()).select("ticker").distinct()
-
-
 def lookback_slice(df: DataFrame, as_of: Column, days: int) -> DataFrame:
     """Rows with ``as_of - days <= trade_date <= as_of``, both ends included."""
     return df.where(F.col("trade_date").between(F.date_sub(as_of, days), as_of))

@@ -12,12 +12,6 @@ AGGREGATE_VIEW = ["dt", "ticker", "avg_close", "sum_volume", "max_close", "min_c
 RETURN_VIEW = ["dt", "ticker", "closing_price", "prev_close", "daily_return_pct"]
 
 
-def latest_day(refined: DataFrame) -> str | None:
-    """The greatest trade date of the refined rows, as ``yyyy-MM-dd``."""
-    found = refined.agg(F.max("trade_date")).first()[0]
-    return None if found is None else found.isoformat()
-
-
 def _day_rows(refined: DataFrame, dt: str, dataset: str) -> DataFrame:
     # Both predicates are partition columns of the published table, so the
     # scan reads one day's folders only.

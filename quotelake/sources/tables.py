@@ -38,11 +38,6 @@ def read_raw_quotes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(raw_read_schema(spark, path)).parquet(path)
 
 
-def read_raw_day(spark: SparkSession, uri: str) -> DataFrame:
-    """The one newly arrived raw-day file."""
-    return read_raw_quotes(spark, uri)
-
-
 def read_raw_history(
     spark: SparkSession, root: str, dt_from: str | None = None, dt_to: str | None = None
 ) -> DataFrame:
