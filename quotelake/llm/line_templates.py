@@ -51,22 +51,33 @@ def drop_template_lines(
     null text stays null, with no lines.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").withColumn("_row", F.xxhash64("text"))
-    lines = docs.select("_row", F.posexplode(F.split("text", "\n")).alias("_line", "_content"))
+    # Copies of a text share its _row; _copy tells them apart, so that none of their tokens counts twice.
+    lines = docs.withColumn("_copy", F.monotonically_increasing_id()).select(
+        "_row", "_copy", F.posexplode(F.split("text", "\n")).alias("_line", "_content"))
     parsed = lines.withColumn("_tokens", tokens_of(F.col("_content"))).filter(F.size("_tokens") > 0).select(
-        "_row", "_line", "_content",
+        "_row", "_copy", "_line", "_content",
         F.xxhash64(F.size("_tokens"), masked(F.slice("_tokens", 1, leading))).alias("_leaf"))
     candidates = staged(parsed.join(_recurring(parsed, ["_leaf"], least_docs), "_leaf"), "lines")
 
-    tokens = candidates.select("_row", "_line", "_leaf", F.posexplode(masked(tokens_of(F.col("_content")))).alias("_at", "_token"))
-    constants = _recurring(
-        tokens.filter(F.col("_token") != FIELD), ["_leaf", "_at", "_token"], least_docs
-    ).withColumn("_constant", F.lit(1))
+    # A leaf's texts share its leading tokens, so these are constants already; only later ones are counted.
+    def constant(token: Column) -> Column:
+        return token != FIELD
+
+    ranked = candidates.withColumn("_tokens", masked(tokens_of(F.col("_content")))).select(
+        "_row", "_copy", "_line", "_leaf", "_tokens", F.size("_tokens").alias("_size"),
+        F.size(F.filter(F.slice("_tokens", 1, leading), constant)).alias("_fixed"))
+    line = ["_row", "_copy", "_line", "_leaf", "_size", "_fixed"]
+    later = F.slice("_tokens", leading + 1, F.greatest(F.col("_size") - leading, F.lit(0)))
+    tokens = ranked.select(*line, F.posexplode(later).alias("_at", "_token")).filter(
+        constant(F.col("_token"))).select(*line, F.xxhash64("_leaf", "_at", "_token").alias("_key"))
+    constants = tokens.join(_recurring(tokens, ["_key"], least_docs), "_key").withColumn("_more", F.lit(1))
+    # Lines that their leading tokens suffice for may have no further constant.
+    enough = ranked.filter(F.col("_fixed") / F.col("_size") >= least_constant).select(
+        *line, F.lit(0).cast("long").alias("_key"), F.lit(0).alias("_more"))
     templates = (
-        tokens.join(constants, ["_leaf", "_at", "_token"], "left")
-        .groupBy("_row", "_line", "_leaf").agg(
-            F.bit_xor(F.xxhash64("_at", F.when(F.col("_constant") == 1, F.col("_token")))).alias("_template"),
-            (F.count("_constant") / F.count(F.lit(1))).alias("_share"))
-        .filter(F.col("_share") >= least_constant)
+        constants.unionByName(enough)
+        .groupBy(*line).agg(F.bit_xor("_key").alias("_template"), F.sum("_more").alias("_more"))
+        .filter((F.col("_fixed") + F.col("_more")) / F.col("_size") >= least_constant)
     )
     templates = staged(templates.select("_row", "_line", "_leaf", "_template"), "templates")
     dropped = templates.join(_recurring(templates, ["_leaf", "_template"], least_docs), ["_leaf", "_template"])

@@ -223,6 +223,7 @@ def test_license_scan(spark, nothing):
 def test_template_lines(spark, nothing):
     rng = random.Random(4)
     texts = [f"{' '.join(prose(rng, 12))}\nPage {k} of {k + 9} was printed today\n\nend {rng.random()} x{k}" for k in range(12)]
+    texts += [texts[0], texts[1], texts[1]]
     docs = spark.createDataFrame([*enumerate(texts), (90, None), (91, "")], "doc_id long, text string")
     for row in line_templates.drop_template_lines(docs).collect():
         if row.doc_id < 90:
