@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import broadcast_if_small
 from quotelake.schema import BAR_MEASURES
 
 FIELDS = [vendor for _, vendor in BAR_MEASURES]
@@ -51,9 +50,7 @@ def parse_cells(cells: DataFrame, batches: DataFrame) -> DataFrame:
         owner.alias("owner"),
         F.when(~F.isnan("value"), F.col("value")).alias("value"),
     ).where(F.col("measure").isNotNull())
-    heads = broadcast_if_small(
-        batches.select("ingest_seq", F.get(F.col("tickers"), 0).alias("_first"))
-    )
+    heads = batches.select("ingest_seq", F.get(F.col("tickers"), 0).alias("_first"))
     return (
         parsed.join(heads, "ingest_seq", "left")
         .select("ingest_seq", "Date", "measure", "value",
@@ -114,14 +111,12 @@ def absent_requested_tickers(cells: DataFrame, batches: DataFrame) -> DataFrame:
 def read_vendor_bars(cells: DataFrame, batches: DataFrame, symbols: DataFrame, start, end) -> DataFrame:
     """Long bars of a symbol set over ``start <= Date < end + 1 day``.
 
-    Batches without cells contribute nothing.  The symbol set is joined as a
-    semi-join, broadcast once its size is checked.
+    Batches without cells contribute nothing.
     """
-    listed = broadcast_if_small(symbols.select("ticker").distinct())
     begin = F.to_timestamp_ntz(F.lit(start))
     stop = F.to_timestamp_ntz(F.date_add(F.lit(end), 1))
     window = cells.where((F.col("Date") >= begin) & (F.col("Date") < stop))
-    return extract_bars(window, batches).join(listed, "ticker", "left_semi")
+    return extract_bars(window, batches).join(symbols.select("ticker"), "ticker", "left_semi")
 
 
 def combine_batches(frames: list[DataFrame]) -> DataFrame:

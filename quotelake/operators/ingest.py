@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import calendar_parts, day_key
 from quotelake.operators.extracts import dedupe_keep_last, extract_bars, latest_per_ticker
-from quotelake.operators.joins import broadcast_if_small
 from quotelake.schema import RAW_COLUMNS
 
 EXPECTED_UNIVERSE = 30
@@ -45,8 +44,8 @@ def latest_bars_by_run(cells: DataFrame, batches: DataFrame, universe: DataFrame
     ``(run_date, ticker)`` the latest ``Date``.  Both steps aggregate with
     map-side combining.
     """
-    runs = broadcast_if_small(run_batches(batches).select("ingest_seq", "run_date"))
-    listed = broadcast_if_small(universe.select("ticker"))
+    runs = run_batches(batches).select("ingest_seq", "run_date")
+    listed = universe.select("ticker")
     bars = (
         extract_bars(cells, batches)
         .join(listed, "ticker", "left_semi")
@@ -59,7 +58,7 @@ def latest_bars_by_run(cells: DataFrame, batches: DataFrame, universe: DataFrame
 def latest_bars_for_run(cells: DataFrame, batches: DataFrame, universe: DataFrame, run_date) -> DataFrame:
     """The latest bar of each listed symbol from batches requested on ``run_date``."""
     day = run_batches(batches).where(F.col("run_date") == F.lit(run_date)).drop("run_date")
-    day_cells = cells.join(broadcast_if_small(day.select("ingest_seq")), "ingest_seq", "left_semi")
+    day_cells = cells.join(day.select("ingest_seq"), "ingest_seq", "left_semi")
     return latest_bars_by_run(day_cells, day, universe).drop("run_date")
 
 
@@ -70,8 +69,9 @@ def merge_into_raw_day(stored: DataFrame, landed: DataFrame) -> DataFrame:
     no landed row has; null tickers never match and stay.  Only touched days
     are returned, with ``Volume`` as a double.
     """
-    touched = broadcast_if_small(landed.select("dt").distinct())
-    keys = broadcast_if_small(landed.select("ticker", F.to_date("Date").alias("_day")).distinct())
+    # One row per calendar day.
+    touched = F.broadcast(landed.select("dt").distinct())
+    keys = landed.select("ticker", F.to_date("Date").alias("_day")).distinct()
     kept = (
         stored.join(touched, "dt", "left_semi")
         .withColumn("_day", F.to_date("Date"))

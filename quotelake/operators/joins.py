@@ -1,49 +1,10 @@
-"""Joins against small sides whose size is checked before broadcasting."""
+"""Joins that limit a table to the symbols of another."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped to every executor.  Beyond it the
-# join falls back to a shuffle join, which adaptive execution may still turn
-# into a broadcast when the measured shuffle output is small.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-# Small sides cached by broadcast_if_small, released by released_caches().
-_cached: list[DataFrame] = []
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast only after counting that it fits.
-
-    The side is cached so the count and the join share one computation.
-    """
-    small = small.cache()
-    _cached.append(small)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
-@contextmanager
-def released_caches() -> Iterator[None]:
-    """Unpersist the small sides cached inside the block when it ends.
-
-    Long-running callers (a stream's micro-batches) use it so checked sides
-    do not pile up in executor memory.
-    """
-    start = len(_cached)
-    try:
-        yield
-    finally:
-        for df in _cached[start:]:
-            df.unpersist()
-        del _cached[start:]
-
 
 def restrict_to_tickers(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History rows whose ticker occurs in the batch; null tickers never match."""

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quotelake.operators.joins import broadcast_if_small
 from quotelake.schema import (
     CONFORMED_COLUMNS,
     DEFAULT_LOOKBACK_DAYS,
@@ -90,7 +89,7 @@ def bucket_widths(history: DataFrame, bucket_days: int, rows_per_bucket: int) ->
     A symbol with few rows per day gets ``bucket_days``-wide buckets; a
     symbol refreshed many times a day gets narrower ones, down to one day,
     so that a bucket holds about ``rows_per_bucket`` rows.  One row per
-    ticker, broadcast after its size is checked.
+    ticker.
     """
     ud = F.unix_date("trade_date")
     stats = history.groupBy("ticker").agg(
@@ -100,6 +99,21 @@ def bucket_widths(history: DataFrame, bucket_days: int, rows_per_bucket: int) ->
     return stats.select("ticker", width.cast("int").alias("_width"))
 
 
+def indicator_columns(preceding: list[Column]) -> list[Column]:
+    """Previous close, daily return and moving average from the preceding closes, nearest first."""
+    total = F.lit(0.0)
+    count = F.lit(0)
+    for close in [*reversed(preceding), F.col("closing_price")]:
+        total = total + F.coalesce(close, F.lit(0.0))
+        count = count + F.when(close.isNotNull(), 1).otherwise(0)
+    prev = preceding[0]
+    return [
+        prev.alias("prev_close"),
+        ((F.try_divide(F.col("closing_price"), prev) - F.lit(1.0)) * F.lit(100.0)).alias("daily_return_pct"),
+        F.when(count > 0, total / count).alias("ma7_close"),
+    ]
+
+
 def with_indicators(
     history: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
@@ -123,7 +137,7 @@ def with_indicators(
     if bucket_days <= 0 or rows_per_bucket <= 0:
         raise ValueError("bucket_days and rows_per_bucket must be positive")
     keep = MA_ROWS - 1
-    widths = broadcast_if_small(bucket_widths(history, bucket_days, rows_per_bucket))
+    widths = bucket_widths(history, bucket_days, rows_per_bucket)
     rows = history.join(widths, "ticker").withColumn(
         "_bucket", F.floor(F.unix_date("trade_date") / F.col("_width"))).drop("_width")
 
@@ -155,19 +169,7 @@ def with_indicators(
     def usable(k: int) -> Column:
         return F.when(F.col(f"_d{k}") >= F.col("_lower"), F.col(f"_c{k}"))
 
-    window_closes = [usable(k) for k in range(MA_ROWS - 1, 0, -1)] + [F.col("closing_price")]
-    total = F.lit(0.0)
-    count = F.lit(0)
-    for c in window_closes:
-        total = total + F.coalesce(c, F.lit(0.0))
-        count = count + F.when(c.isNotNull(), 1).otherwise(0)
-    prev = usable(1)
-    return framed.select(
-        *CONFORMED_NAMES,
-        prev.alias("prev_close"),
-        ((F.try_divide(F.col("closing_price"), prev) - F.lit(1.0)) * F.lit(100.0)).alias("daily_return_pct"),
-        F.when(count > 0, total / count).alias("ma7_close"),
-    )
+    return framed.select(*CONFORMED_NAMES, *indicator_columns([usable(k) for k in range(1, MA_ROWS)]))
 
 
 def daily_aggregate(quotes: DataFrame) -> DataFrame:
@@ -220,7 +222,8 @@ def refine_quotes(
     """Quote rows with indicators for the days in ``anchors`` (``dt, _anchor``)."""
     rows = conformed.where(F.col("ticker").isNotNull())
     lower = anchors.select("dt", F.date_sub("_anchor", lookback_days).alias("_lower"))
-    history = rows.join(broadcast_if_small(lower), "dt", "left")
+    # One row per calendar day.
+    history = rows.join(F.broadcast(lower), "dt", "left")
     return with_indicators(history, lookback_days, bucket_days, rows_per_bucket)
 
 
@@ -247,7 +250,7 @@ def refine_range(
     check_lookback(lookback_days)
     anchors = day_anchors(batches if batches is not None else conformed, start, end)
     if days is not None:
-        anchors = anchors.join(broadcast_if_small(days.select("dt").distinct()), "dt", "left_semi")
+        anchors = anchors.join(F.broadcast(days.select("dt").distinct()), "dt", "left_semi")
     history = conformed
     if start is not None or end is not None or days is not None:
         lo, hi = anchors.agg(F.min("_anchor"), F.max("_anchor")).first()
@@ -290,56 +293,49 @@ def refine_day(
     return refine_range(conformed, day, day, lookback_days, bucket_days, batches=batches)
 
 
-def refine_as_arrived(
-    conformed: DataFrame,
-    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
-    bucket_days: int = BUCKET_DAYS,
-) -> DataFrame:
+def rows_in_lookbacks(conformed: DataFrame, lookback_days: int) -> DataFrame:
+    """Each row once per day whose lookback holds its trade date.
+
+    Adds ``_run``, that day's ``dt``, and ``_seen``, the greatest
+    ``ingest_seq`` filed under it: what had arrived when the day was complete.
+    Null tickers drop out.
+    """
+    runs = conformed.groupBy("dt").agg(F.max("trade_date").alias("_anchor"), F.max("ingest_seq").alias("_seen"))
+    # A lookback's length of rows per calendar day.
+    dates = runs.select(F.col("dt").alias("_run"), "_seen", F.explode(F.sequence(
+        F.date_sub("_anchor", lookback_days), F.col("_anchor"))).alias("trade_date"))
+    return conformed.where(F.col("ticker").isNotNull()).join(F.broadcast(dates), "trade_date")
+
+
+def refine_as_arrived(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """The refined table as one run per day leaves it when no day is ever refreshed.
 
     The run for day ``D`` sees only rows that had arrived by then: those
     with ``ingest_seq`` at most the greatest ``ingest_seq`` filed under
-    ``D``.  Later arrivals can sit between earlier rows, so a row's usable
-    predecessors are not a fixed number of positions back; each row
-    therefore gathers its symbol's rows of the lookback (a calendar range
-    frame inside the same bucketed partitions) and keeps the ones its run
-    could see.
+    ``D``.  Each row goes to the few runs that can see it, so a symbol's rows
+    are spread over as many windows as there are days.
     """
     check_lookback(lookback_days)
-    anchors = conformed.groupBy("dt").agg(
-        F.max("trade_date").alias("_anchor"), F.max("ingest_seq").alias("_seen"))
-    lower = anchors.select("dt", F.date_sub("_anchor", lookback_days).alias("_lower"), "_seen")
-    rows = conformed.where(F.col("ticker").isNotNull()).join(broadcast_if_small(lower), "dt", "left")
-    ud = F.unix_date("trade_date")
-    home = F.floor(ud / F.lit(bucket_days))
-    spread = rows.select(
-        "*", home.alias("_home"),
-        F.explode(F.sequence(home, F.floor((ud + F.lit(lookback_days)) / F.lit(bucket_days)))).alias("_bucket"),
-    )
-    ordered = Window.partitionBy("ticker", "_bucket").orderBy("trade_date", "ingest_seq")
-    spread = spread.withColumn("_pos", F.row_number().over(ordered))
-    frame = (Window.partitionBy("ticker", "_bucket").orderBy(F.unix_date("trade_date"))
-             .rangeBetween(-lookback_days, 0))
-    gathered = spread.withColumn(
-        "_near", F.collect_list(F.struct("_pos", "trade_date", "ingest_seq", "closing_price")).over(frame)
-    ).where(
-        (F.col("_bucket") == F.col("_home")) & F.col("_lower").isNotNull()
-        & (F.col("trade_date") >= F.col("_lower"))
-    )
-    seen = F.array_sort(F.filter(
-        "_near",
-        lambda x: (x["_pos"] < F.col("_pos")) & (x["trade_date"] >= F.col("_lower"))
-        & (x["ingest_seq"] <= F.col("_seen")),
-    ))
-    last = F.slice(seen, F.greatest(F.size(seen) - F.lit(MA_ROWS - 2), F.lit(1)), F.lit(MA_ROWS - 1))
-    closes = F.concat(F.transform(last, lambda x: x["closing_price"]), F.array(F.col("closing_price")))
-    present = F.filter(closes, lambda c: c.isNotNull())
-    prev = F.try_element_at(seen, F.lit(-1))["closing_price"]
-    total = F.aggregate(present, F.lit(0.0), lambda acc, c: acc + c)
-    quotes = gathered.select(
-        *CONFORMED_NAMES,
-        prev.alias("prev_close"),
-        ((F.try_divide(F.col("closing_price"), prev) - F.lit(1.0)) * F.lit(100.0)).alias("daily_return_pct"),
-        F.when(F.size(present) > 0, total / F.size(present)).alias("ma7_close"),
-    )
+    seen = rows_in_lookbacks(conformed, lookback_days).where(F.col("ingest_seq") <= F.col("_seen"))
+    run = Window.partitionBy("ticker", "_run").orderBy("trade_date", "ingest_seq")
+    closes = [F.lag("closing_price", k).over(run).alias(f"_c{k}") for k in range(1, MA_ROWS)]
+    own = seen.select("*", *closes).where(F.col("dt") == F.col("_run"))
+    quotes = own.select(*CONFORMED_NAMES, *indicator_columns([F.col(f"_c{k}") for k in range(1, MA_ROWS)]))
     return union_refined(quotes, daily_aggregate(quotes))
+
+
+def stale_days(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Days whose refinement is out of date: rows of their work set landed after them.
+
+    Per such ``dt``: how many late rows, for how many symbols, their earliest
+    trade date and the last one's ``ingest_seq``.
+    """
+    check_lookback(lookback_days)
+    late = rows_in_lookbacks(conformed, lookback_days).where(F.col("ingest_seq") > F.col("_seen"))
+    batches = conformed.select(F.col("dt").alias("_run"), "ticker").distinct()
+    return late.join(batches, ["_run", "ticker"], "left_semi").groupBy(F.col("_run").alias("dt")).agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.count_distinct("ticker").alias("late_tickers"),
+        F.min("trade_date").alias("first_late_date"),
+        F.max("ingest_seq").alias("last_late_seq"),
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import backfill, extracts, ingest
-from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.symbols import clean_symbols
 from quotelake.plans.common import report_failures, raw_quotes, table
 from quotelake.plans.ingest_jobs import refine_replaced_days
@@ -28,7 +27,7 @@ def listed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw bar per listed ``(ticker, Date)``: the last to arrive, with its batch."""
     cells = table(spark, tables_dir, "extract_cells")
     batches = table(spark, tables_dir, "extract_batches")
-    universe = broadcast_if_small(clean_symbols(table(spark, tables_dir, "symbols")).select("ticker"))
+    universe = clean_symbols(table(spark, tables_dir, "symbols")).select("ticker")
     bars = extracts.extract_bars(cells, batches).join(universe, "ticker", "left_semi")
     return ingest.bars_to_raw(extracts.dedupe_keep_last(bars))
 

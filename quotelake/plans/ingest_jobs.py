@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from quotelake.operators import extracts, ingest
 from quotelake.operators.conform import conform_raw_quotes
-from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.refine import refine_range
 from quotelake.operators.symbols import clean_symbols
 from quotelake.plans.common import land_refined, raw_quotes, read_refined, report_failures, table
@@ -171,7 +170,8 @@ def refine_replaced_days(
     The layer is the stored rows of all other days plus the landed rows;
     the refined partitions of each refined day are replaced and published.
     """
-    touched = broadcast_if_small(days.select("dt").distinct())
+    # One row per calendar day.
+    touched = F.broadcast(days.select("dt").distinct())
     layer = conform_raw_quotes(stored.join(touched, "dt", "left_anti")).unionByName(
         conform_raw_quotes(landed_layer))
     refined = refine_range(layer, lookback_days=lookback_days, days=days)

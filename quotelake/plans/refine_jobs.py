@@ -10,7 +10,7 @@ from quotelake.functions.dates import day_key
 from quotelake.functions.names import snake_case_mapping
 from quotelake.operators import quality
 from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
-from quotelake.operators.joins import broadcast_if_small, restrict_to_tickers
+from quotelake.operators.joins import restrict_to_tickers
 from quotelake.operators.refine import (
     CONFORMED_NAMES,
     RefineError,
@@ -166,7 +166,8 @@ def refine_counts_per_day(conformed: DataFrame, lookback_days: int = DEFAULT_LOO
         F.count_distinct("ticker").alias("batch_tickers"),
         F.max("trade_date").alias("_anchor"),
     )
-    small = broadcast_if_small(anchors.select("dt", "_anchor"))
+    # One row per calendar day.
+    small = F.broadcast(anchors.select("dt", "_anchor"))
     pairs = (
         conformed.where(F.col("ticker").isNotNull()).select("dt", "ticker").distinct()
         .join(small, "dt")

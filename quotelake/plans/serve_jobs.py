@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import serve
-from quotelake.operators.joins import broadcast_if_small
 from quotelake.operators.refine import refine_range
 from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
 from quotelake.plans.common import conformed_quotes, raw_quotes
@@ -25,10 +24,11 @@ def latest_refined_day(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBA
     Quote rows carry their bar's date and aggregate rows the date of their
     ``dt``; only rows inside their day's lookback are refined.
     """
+    # One row per calendar day.
     anchors = conformed.groupBy("dt").agg(F.max("trade_date").alias("_anchor"))
     rows = (
         conformed.where(F.col("ticker").isNotNull())
-        .join(broadcast_if_small(anchors), "dt")
+        .join(F.broadcast(anchors), "dt")
         .where(F.col("trade_date") >= F.date_sub("_anchor", lookback_days))
     )
     found = rows.agg(F.max(F.greatest("trade_date", F.try_to_date("dt")))).first()[0]

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from quotelake.operators import arrivals
 from quotelake.operators.conform import conform_raw_quotes
-from quotelake.operators.joins import released_caches
 from quotelake.operators.refine import refine_range
 from quotelake.plans.common import land_refined, read_refined
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
@@ -90,11 +89,9 @@ def affected_days(history: DataFrame, arrived: DataFrame, lookback_days: int) ->
     anchors = history.groupBy("dt").agg(F.max("trade_date").alias("_anchor")).where(
         (F.col("_anchor") >= F.lit(lo)) & (F.date_sub("_anchor", lookback_days) <= F.lit(hi)))
     dates = arrived.select("trade_date").distinct()
-    reached = anchors.join(
-        dates,
-        (F.col("trade_date") >= F.date_sub("_anchor", lookback_days)) & (F.col("trade_date") <= F.col("_anchor")),
-        "left_semi",
-    ).select("dt")
+    lookbacks = anchors.select("dt", F.explode(F.sequence(
+        F.date_sub("_anchor", lookback_days), F.col("_anchor"))).alias("trade_date"))
+    reached = lookbacks.join(dates, "trade_date", "left_semi").select("dt")
     return own.unionByName(reached).distinct()
 
 
@@ -119,10 +116,9 @@ def refine_stream(
             spark.read.schema(landed_schema).parquet(landed_root).drop("batch"))
         arrived = conform_raw_quotes(
             spark.read.schema(schema).parquet(_batch_folder(landed_root, batch_id)))
-        with released_caches():
-            days = affected_days(history, arrived, lookback_days)
-            refined = refine_range(history, lookback_days=lookback_days, days=days)
-            land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
+        days = affected_days(history, arrived, lookback_days)
+        refined = refine_range(history, lookback_days=lookback_days, days=days)
+        land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
 
     return (
         rows.writeStream.foreachBatch(write)
@@ -159,9 +155,8 @@ def refine_on_notifications(
         requests = arrivals.distinct_requests(arrivals.classify(batch))
         days = requests.where(F.col("dt_valid")).select("dt").distinct()
         history = conform_raw_quotes(spark.read.schema(raw_schema).parquet(raw_path))
-        with released_caches():
-            refined = refine_range(history, lookback_days=lookback_days, days=days)
-            land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
+        refined = refine_range(history, lookback_days=lookback_days, days=days)
+        land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
 
     return (
         events.writeStream.foreachBatch(write)

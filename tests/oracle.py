@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["symbols", "extract_batches", "extract_cells", "raw_quotes",
-          "arrival_events", "raw_objects", "backfill_runs"]
+          "arrival_events", "raw_objects", "raw_landings", "backfill_runs"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

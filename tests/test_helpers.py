@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import nanos_to_micros
 from quotelake.operators.conform import cast_measures, order_columns, rows_filed_between
 from quotelake.operators.extracts import combine_batches, read_vendor_bars
-from quotelake.operators.joins import _cached, broadcast_if_small, released_caches
 from quotelake.sources.sinks import write_raw
 from quotelake.sources.tables import read_raw_history
 
@@ -57,12 +56,3 @@ def test_raw_round_trip_and_pruned_history(spark, tmp_path):
     assert dict(stored.dtypes)["dt"] == "string"
     assert read_raw_history(spark, root, "2026-03-10", "2026-03-11").count() == 2
     assert rows_filed_between(stored, "2026-03-10", "2026-03-10").count() == 1
-
-
-def test_released_caches_unpersists(spark):
-    before = len(_cached)
-    with released_caches():
-        small = broadcast_if_small(spark.range(5))
-        assert len(_cached) == before + 1
-    assert len(_cached) == before
-    assert small.count() == 5

@@ -4,9 +4,17 @@ import os
 
 import pytest
 
-from quotelake.operators import arrivals_sql, extracts_sql, maintenance_sql, refine_sql
+from quotelake.operators import arrivals_sql, extracts_sql, maintenance_sql, refine_sql, reports_sql
 from quotelake.operators.refine import refine_range
-from quotelake.plans import arrival_jobs, backfill_jobs, ingest_jobs, maintenance_jobs, refine_jobs, serve_jobs
+from quotelake.plans import (
+    arrival_jobs,
+    backfill_jobs,
+    ingest_jobs,
+    maintenance_jobs,
+    refine_jobs,
+    report_jobs,
+    serve_jobs,
+)
 
 from tests.oracle import assert_same_rows, duck
 
@@ -42,6 +50,10 @@ CASES = [
     ("backfill_and_refine", backfill_jobs.backfill_and_refine_job, extracts_sql.BACKFILL_AND_REFINE_SQL),
     ("arrival_triggered_refine", arrival_jobs.arrival_triggered_refine_job, arrivals_sql.ARRIVAL_TRIGGERED_REFINE_SQL),
     ("list_files", maintenance_jobs.list_partition_files_job, maintenance_sql.LIST_PARTITION_FILES_SQL),
+    ("late_arrivals", report_jobs.late_arrival_report_job, reports_sql.LATE_ARRIVALS_SQL),
+    ("longer_bars", report_jobs.weekly_monthly_bars_job, reports_sql.WEEKLY_MONTHLY_BARS_SQL),
+    ("stale_days", report_jobs.stale_refined_days_job, reports_sql.STALE_DAYS_SQL),
+    ("reconcile", report_jobs.reconcile_raw_with_vendor_job, reports_sql.RECONCILE_WITH_VENDOR_SQL),
     ("select_files", maintenance_jobs.select_partitions_job, maintenance_sql.SELECT_PARTITIONS_SQL),
 ]
 
