@@ -116,9 +116,10 @@ def refine_stream(
             spark.read.schema(landed_schema).parquet(landed_root).drop("batch"))
         arrived = conform_raw_quotes(
             spark.read.schema(schema).parquet(_batch_folder(landed_root, batch_id)))
-        days = affected_days(history, arrived, lookback_days)
+        days = affected_days(history, arrived, lookback_days).cache()
         refined = refine_range(history, lookback_days=lookback_days, days=days)
         land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
+        days.unpersist()
 
     return (
         rows.writeStream.foreachBatch(write)
@@ -153,10 +154,11 @@ def refine_on_notifications(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         requests = arrivals.distinct_requests(arrivals.classify(batch))
-        days = requests.where(F.col("dt_valid")).select("dt").distinct()
+        days = requests.where(F.col("dt_valid")).select("dt").distinct().cache()
         history = conform_raw_quotes(spark.read.schema(raw_schema).parquet(raw_path))
         refined = refine_range(history, lookback_days=lookback_days, days=days)
         land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
+        days.unpersist()
 
     return (
         events.writeStream.foreachBatch(write)
