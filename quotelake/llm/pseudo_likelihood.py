@@ -4,10 +4,13 @@ The network sees the words around a place and predicts the word at it.  The sum
 of the log-probabilities of all words, each given both of its sides, scores a
 document.
 
-The vocabulary holds the commonest words of the whole corpus; all others share
-tokens by their hash.  Words are ranked by frequency and dealt to ``GROUPS``
-groups of ``GROUPS`` words each, and a word's probability is that of its group
-times that of the word in the group, so a prediction costs two small softmaxes.
+The vocabulary holds the commonest words of the whole corpus, more of them the
+more words the corpus has; all others share tokens by their hash.  Tokens are
+ranked by frequency and dealt to groups, as many as each group has tokens, and a
+token's probability is that of its group times that of the token in the group,
+so a prediction costs two small softmaxes.  A word that shares its token has the
+token's probability times the word's share of the token's places in the corpus,
+so the probabilities of all words add up to 1.
 
 Training goes over every document.  Each task trains a copy of the network on
 masked places of its own texts, and the copies are averaged by their number of
@@ -16,6 +19,7 @@ places; this is repeated for some rounds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.staging import staged
 from quotelake.llm.words import word_hashes
 
-GROUPS = 32
-VOCABULARY = GROUPS * GROUPS
+LEAST_GROUPS = 32
 #: Tokens at the end of the vocabulary that all other words share.
 RARE = 64
 AROUND = (-2, -1, 1, 2)
@@ -49,6 +53,10 @@ class Network:
     group_bias: np.ndarray
     member_bias: np.ndarray
 
+    @property
+    def groups(self) -> int:
+        return len(self.group_bias)
+
     def parts(self) -> list[np.ndarray]:
         return [self.context, self.group, self.member, self.group_bias, self.member_bias]
 
@@ -60,18 +68,19 @@ def new_network(counts: np.ndarray) -> Network:
     """Small random vectors; the biases give each word its frequency in the corpus."""
     rng = np.random.default_rng(11)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    by_group = (counts + 1.0).reshape(GROUPS, GROUPS)
-    context = small(len(AROUND), VOCABULARY + 1, WIDTH)
+    groups = math.isqrt(len(counts))
+    by_group = (counts + 1.0).reshape(groups, groups)
+    context = small(len(AROUND), len(counts) + 1, WIDTH)
     return Network(
-        context, small(WIDTH, GROUPS), small(GROUPS, WIDTH, GROUPS),
+        context, small(WIDTH, groups), small(groups, WIDTH, groups),
         np.log(by_group.sum(axis=1) / by_group.sum()).astype(np.float32),
         np.log(by_group / by_group.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def from_flat(flat: np.ndarray) -> Network:
+def from_flat(flat: np.ndarray, groups: int) -> Network:
     shapes = [
-        (len(AROUND), VOCABULARY + 1, WIDTH), (WIDTH, GROUPS), (GROUPS, WIDTH, GROUPS), (GROUPS,),
-        (GROUPS, GROUPS)]
+        (len(AROUND), groups * groups + 1, WIDTH), (WIDTH, groups), (groups, WIDTH, groups), (groups,),
+        (groups, groups)]
     parts, at = [], 0
     for shape in shapes:
         size = int(np.prod(shape))
@@ -80,15 +89,15 @@ def from_flat(flat: np.ndarray) -> Network:
     return Network(*parts)
 
 
-def neighbours(tokens: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The tokens around each place; beyond its text's ends there is none."""
+def neighbours(tokens: np.ndarray, starts: np.ndarray, places: np.ndarray, nothing: int) -> np.ndarray:
+    """The tokens around each place; beyond its text's ends stands ``nothing``."""
     text = np.searchsorted(starts, places, side="right") - 1
     low, high = starts[text], starts[text + 1]
     out = np.empty((len(AROUND), len(places)), dtype=np.int64)
     for k, step in enumerate(AROUND):
         at = places + step
         inside = (at >= low) & (at < high)
-        out[k] = np.where(inside, tokens[np.where(inside, at, 0)], VOCABULARY)
+        out[k] = np.where(inside, tokens[np.where(inside, at, 0)], nothing)
     return out
 
 
@@ -104,12 +113,12 @@ def hidden(net: Network, around: np.ndarray) -> np.ndarray:
     return np.tanh(total, out=total)
 
 
-def by_group(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def by_group(targets: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each word group with the places whose word is in it."""
-    groups = targets // GROUPS
+    groups = targets // count
     order = np.argsort(groups.astype(np.int16), kind="stable")
-    bounds = np.searchsorted(groups[order], np.arange(GROUPS + 1))
-    for g in range(GROUPS):
+    bounds = np.searchsorted(groups[order], np.arange(count + 1))
+    for g in range(count):
         if bounds[g] < bounds[g + 1]:
             yield g, order[bounds[g]: bounds[g + 1]]
 
@@ -117,10 +126,10 @@ def by_group(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def log_probabilities(net: Network, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The log-probability of each target word, given the words around it."""
     h = hidden(net, around)
-    out = _log_softmax(h @ net.group + net.group_bias)[np.arange(len(targets)), targets // GROUPS]
-    for g, rows in by_group(targets):
+    out = _log_softmax(h @ net.group + net.group_bias)[np.arange(len(targets)), targets // net.groups]
+    for g, rows in by_group(targets, net.groups):
         inner = _log_softmax(h[rows] @ net.member[g] + net.member_bias[g])
-        out[rows] += inner[np.arange(len(rows)), targets[rows] % GROUPS]
+        out[rows] += inner[np.arange(len(rows)), targets[rows] % net.groups]
     return out
 
 
@@ -129,12 +138,12 @@ def train_step(net: Network, squares: list[np.ndarray], around: np.ndarray, targ
     n = len(targets)
     h = hidden(net, around)
     error = np.exp(_log_softmax(h @ net.group + net.group_bias))
-    error[np.arange(n), targets // GROUPS] -= 1
+    error[np.arange(n), targets // net.groups] -= 1
     back = error @ net.group.T
     gradients = [None, h.T @ error, np.zeros_like(net.member), error.sum(axis=0), np.zeros_like(net.member_bias)]
-    for g, rows in by_group(targets):
+    for g, rows in by_group(targets, net.groups):
         inner = np.exp(_log_softmax(h[rows] @ net.member[g] + net.member_bias[g]))
-        inner[np.arange(len(rows)), targets[rows] % GROUPS] -= 1
+        inner[np.arange(len(rows)), targets[rows] % net.groups] -= 1
         back[rows] += inner @ net.member[g].T
         gradients[2][g], gradients[4][g] = h[rows].T @ inner, inner.sum(axis=0)
     back *= 1 - h * h
@@ -144,7 +153,7 @@ def train_step(net: Network, squares: list[np.ndarray], around: np.ndarray, targ
         part -= RATE * gradient / (np.sqrt(square) + 1e-4)
     back /= n
     for k in range(len(AROUND)):
-        order = np.argsort(around[k].astype(np.int16), kind="stable")
+        order = np.argsort(around[k].astype(np.min_scalar_type(net.groups ** 2)), kind="stable")
         words, first = np.unique(around[k][order], return_index=True)
         gradient = np.add.reduceat(back[order], first, axis=0)
         squares[0][k][words] += gradient * gradient
@@ -153,13 +162,19 @@ def train_step(net: Network, squares: list[np.ndarray], around: np.ndarray, targ
 
 @dataclass
 class Vocabulary:
-    """Hashes of the commonest words, sorted, with their tokens."""
+    """Hashes of the commonest words, sorted, with their tokens; and how often each token stands in the corpus."""
 
     hashes: np.ndarray
     tokens: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def shared(self) -> int:
+        """The first of the tokens that words share."""
+        return len(self.counts) - RARE
 
     def encode(self, words: np.ndarray) -> np.ndarray:
-        rare = (VOCABULARY - RARE + (words % np.uint64(RARE)).astype(np.int64))
+        rare = self.shared + (words % np.uint64(RARE)).astype(np.int64)
         if not len(self.hashes):
             return rare
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
@@ -172,17 +187,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "n": counts.astype(np.int64)})
 
 
-def corpus_vocabulary(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """The commonest words of all texts, and how often each token stands in the corpus."""
-    counts = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).collect()
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n): how often each word, by its hash, stands in all texts."""
+    return staged(docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
+        F.sum("n").alias("n")), "words")
+
+
+def corpus_vocabulary(counts: DataFrame) -> Vocabulary:
+    """The commonest words; their number grows with the square root of that of all words."""
+    groups = max(LEAST_GROUPS, math.ceil(2 * counts.count() ** 0.25))
+    top = counts.orderBy(F.desc("n"), "word").limit(groups * groups - RARE).collect()
     words = np.array([row["word"] for row in top], dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    known = np.zeros(VOCABULARY)
+    known = np.zeros(groups * groups)
     known[: len(top)] = [row["n"] for row in top]
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known[VOCABULARY - RARE:] = (total - known.sum()) / RARE
-    return Vocabulary(words[order], order), known
+    shared = known[-RARE:]
+    for row in counts.groupBy(F.col("word").bitwiseAND(RARE - 1).alias("token")).agg(F.sum("n").alias("n")).collect():
+        shared[row["token"]] = row["n"]
+    np.subtract.at(shared, (words % np.uint64(RARE)).astype(np.int64), known[: len(top)])
+    order = np.argsort(words)
+    return Vocabulary(words[order], order, known)
+
+
+def encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(row, doc_id, tokens, rare): the tokens of each text, and its words that share theirs."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, starts = word_hashes(batch.column("text"))
+            tokens = vocabulary.encode(words)
+            rare = np.flatnonzero(tokens >= vocabulary.shared)
+            yield pa.record_batch({
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"),
+                "tokens": pa.ListArray.from_arrays(starts.astype(np.int32), tokens.astype(np.int32)),
+                "rare": pa.ListArray.from_arrays(
+                    np.searchsorted(rare, starts).astype(np.int32), words[rare].view(np.int64))})
+
+    return staged(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        encode, "row long, doc_id long, tokens array<int>, rare array<long>"), "tokens")
+
+
+def _tokens(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens, and the n + 1 places where texts start."""
+    starts = column.offsets.to_numpy().astype(np.int64)
+    return column.flatten().to_numpy().astype(np.int64), starts - starts[0]
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,24 +244,24 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"part": part, "mean": pa.array([mean], pa.binary())})
 
 
-def train_network(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, rounds: int = ROUNDS) -> Network:
+def train_network(texts: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) -> Network:
     """Average the networks that all tasks train on their own texts, ``rounds`` times."""
     net = new_network(counts)
+    groups = net.groups
     for round_ in range(rounds):
         start = net.flat()
 
         def train(batches: Iterator[pa.RecordBatch], start=start, round_=round_) -> Iterator[pa.RecordBatch]:
-            own, places = from_flat(start.copy()), 0
+            own, places = from_flat(start.copy(), groups), 0
             squares = [np.full_like(part, 1e-6) for part in own.parts()]
             for number, batch in enumerate(batches):
-                words, starts = word_hashes(batch.column("text"))
-                tokens = vocabulary.encode(words)
+                tokens, starts = _tokens(batch.column("tokens"))
                 rng = np.random.default_rng([round_, number, len(tokens)])
                 chosen = np.flatnonzero(rng.random(len(tokens)) < MASKED / rounds)
                 rng.shuffle(chosen)
                 for at in range(0, len(chosen), BATCH):
                     masked = chosen[at: at + BATCH]
-                    train_step(own, squares, neighbours(tokens, starts, masked), tokens[masked])
+                    train_step(own, squares, neighbours(tokens, starts, masked, len(counts)), tokens[masked])
                 places += len(chosen)
             if places:
                 flat = own.flat() * np.float32(places)
@@ -223,11 +270,11 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray, r
                     "part": np.arange(64), "places": np.full(64, places),
                     "sums": pa.array([p.tobytes() for p in parts], pa.binary())})
 
-        means = docs.select("text").mapInArrow(train, "part long, places long, sums binary").groupBy(
+        means = texts.select("tokens").mapInArrow(train, "part long, places long, sums binary").groupBy(
             "part").applyInArrow(_average, "part long, mean binary").collect()
         if means:
             means.sort(key=lambda row: row["part"])
-            net = from_flat(np.concatenate([np.frombuffer(row["mean"], np.float32) for row in means]))
+            net = from_flat(np.concatenate([np.frombuffer(row["mean"], np.float32) for row in means]), groups)
     return net
 
 
@@ -236,7 +283,7 @@ def score_tokens(net: Network, tokens: np.ndarray, starts: np.ndarray) -> np.nda
     total = np.zeros(len(tokens) + 1)
     for at in range(0, len(tokens), CHUNK):
         places = np.arange(at, min(at + CHUNK, len(tokens)))
-        total[places + 1] = log_probabilities(net, neighbours(tokens, starts, places), tokens[places])
+        total[places + 1] = log_probabilities(net, neighbours(tokens, starts, places, net.groups ** 2), tokens[places])
     total = np.cumsum(total)
     return total[starts[1:]] - total[starts[:-1]]
 
@@ -253,15 +300,26 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    vocabulary, counts = corpus_vocabulary(docs)
-    net = train_network(docs, vocabulary, counts)
+    counts = word_counts(docs)
+    vocabulary = corpus_vocabulary(counts)
+    texts = encoded(docs, vocabulary)
+    net = train_network(texts, vocabulary.counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_token = np.log(np.maximum(vocabulary.counts, 1))
+        of_token[: vocabulary.shared] = 0
         for batch in batches:
-            words, starts = word_hashes(batch.column("text"))
-            sums, n = score_tokens(net, vocabulary.encode(words), starts), np.diff(starts)
+            tokens, starts = _tokens(batch.column("tokens"))
+            shared = np.concatenate([[0], np.cumsum(of_token[tokens])])
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_words": n.astype(np.int64), "log_likelihood": sums,
-                "mean_log_likelihood": pa.array(sums / np.maximum(n, 1), mask=n == 0)})
-
-    return docs.mapInArrow(score, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+                "row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_words": np.diff(starts),
+                "of_tokens": score_tokens(net, tokens, starts) - (shared[starts[1:]] - shared[starts[:-1]])})
+
+    # A word's share of its token is its own count by the token's; the latter is in of_tokens already.
+    of_words = texts.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
+        F.sum(F.log("n")).alias("of_words"))
+    total = F.col("of_tokens") + F.coalesce("of_words", F.lit(0.0))
+    return texts.select("row", "doc_id", "tokens").mapInArrow(
+        score, "row long, doc_id long, n_words long, of_tokens double").join(of_words, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))

@@ -283,3 +283,22 @@ def test_pseudo_likelihood_prefers_the_usual_order(spark, nothing):
     assert (found[204].n_words, found[204].log_likelihood, found[204].mean_log_likelihood) == (0, 0.0, None)
     assert found[206].n_words == 1
     assert pseudo_likelihood.pseudo_likelihood(nothing).count() == 0
+
+
+def test_unseen_words_are_less_likely_than_usual_ones(spark):
+    """Made-up texts of 900 usual words, and a few of words that stand nowhere else."""
+    rng = random.Random(9)
+    texts = [" ".join(f"usual{rng.randrange(900)}" for _ in range(200)) for _ in range(300)]
+    texts += [" ".join(f"odd{k}x{n}" for n in range(1500)) for k in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.pseudo_likelihood(docs).collect()}
+    assert max(found[k] for k in range(300, 310)) < min(found[k] for k in range(300)) - 1
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    from pyspark.sql import functions as F
+
+    few, many = (pseudo_likelihood.corpus_vocabulary(
+        spark.range(n).select(F.xxhash64("id").alias("word"), F.lit(2).alias("n"))) for n in (2000, 500_000))
+    assert len(few.hashes) < len(many.hashes)
+    assert (few.counts.sum(), many.counts.sum()) == (4000, 1_000_000)
