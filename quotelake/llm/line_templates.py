@@ -2,8 +2,8 @@
 
 Lines are parsed by a tree of fixed depth: first by their number of tokens,
 then by their leading tokens.  Tokens with digits are variable fields from the
-start.  In a leaf that many documents reach, a token is constant if many
-documents have it at that place, and else a variable field too.  A line becomes
+start.  In a leaf that recurs, a token is constant if a given share of the leaf's
+documents has it at that place, and else a variable field too.  A line becomes
 the template of its constants; lines of templates that recur across documents
 are dropped.
 """
@@ -17,7 +17,12 @@ from quotelake.llm.staging import staged
 
 LEADING = 3
 LEAST_DOCS = 10
+#: Lines of more tokens than this are passages, which recur from the second text on.
+LONG = 50
+LEAST_LONG_DOCS = 2
 LEAST_CONSTANT = 0.6
+#: Shares of a leaf's texts from which a token is constant; with 0, the least number of texts is enough.
+SHARES = (0.0,)
 FIELD = "<*>"
 
 
@@ -32,9 +37,13 @@ def masked(tokens: Column) -> Column:
 
 
 def _recurring(rows: DataFrame, key: list[str], least_docs: int) -> DataFrame:
-    """Keys that at least ``least_docs`` texts have; a text counts once, however often it has the key."""
-    return rows.select("_row", *key).distinct().groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_docs")).filter(F.col("_docs") >= least_docs).drop("_docs")
+    """Keys that enough texts have, and how many do; a text counts once, however often it has the key.
+
+    Keys of long lines need ``LEAST_LONG_DOCS`` texts, others ``least_docs``.
+    """
+    least = F.when(F.col("_long"), min(LEAST_LONG_DOCS, least_docs)).otherwise(least_docs)
+    return rows.select("_row", "_long", *key).distinct().groupBy("_long", *key).agg(
+        F.count(F.lit(1)).alias("_docs")).filter(F.col("_docs") >= least).drop("_long")
 
 
 def drop_template_lines(
@@ -45,9 +54,10 @@ def drop_template_lines(
     Returns a row per input row: ``doc_id``; ``n_lines`` and ``n_dropped``; and
     ``text``, the lines that stay.
 
-    A template recurs if at least ``least_docs`` different texts have it, and
-    only templates with a share of ``least_constant`` constant tokens count; so
-    copies of a whole document don't cost it its lines.  Blank lines stay.  A
+    A template recurs if at least ``least_docs`` different texts have it, or
+    ``LEAST_LONG_DOCS`` where it has over ``LONG`` tokens; so copies of a whole
+    document don't cost it its lines.  Only templates with a share of
+    ``least_constant`` constant tokens count.  Blank lines stay.  A
     null text stays null, with no lines.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").withColumn("_row", F.xxhash64("text"))
@@ -55,31 +65,39 @@ def drop_template_lines(
     lines = docs.withColumn("_copy", F.monotonically_increasing_id()).select(
         "_row", "_copy", F.posexplode(F.split("text", "\n")).alias("_line", "_content"))
     parsed = lines.withColumn("_tokens", tokens_of(F.col("_content"))).filter(F.size("_tokens") > 0).select(
-        "_row", "_copy", "_line", "_content",
+        "_row", "_copy", "_line", "_content", (F.size("_tokens") > LONG).alias("_long"),
         F.xxhash64(F.size("_tokens"), masked(F.slice("_tokens", 1, leading))).alias("_leaf"))
-    candidates = staged(parsed.join(_recurring(parsed, ["_leaf"], least_docs), "_leaf"), "lines")
+    candidates = staged(parsed.join(_recurring(parsed, ["_leaf"], least_docs).withColumnRenamed("_docs", "_leaf_docs"), "_leaf"), "lines")
 
     # A leaf's texts share its leading tokens, so these are constants already; only later ones are counted.
     def constant(token: Column) -> Column:
         return token != FIELD
 
     ranked = candidates.withColumn("_tokens", masked(tokens_of(F.col("_content")))).select(
-        "_row", "_copy", "_line", "_leaf", "_tokens", F.size("_tokens").alias("_size"),
+        "_row", "_copy", "_line", "_leaf", "_leaf_docs", "_long", "_tokens", F.size("_tokens").alias("_size"),
         F.size(F.filter(F.slice("_tokens", 1, leading), constant)).alias("_fixed"))
-    line = ["_row", "_copy", "_line", "_leaf", "_size", "_fixed"]
-    later = F.slice("_tokens", leading + 1, F.greatest(F.col("_size") - leading, F.lit(0)))
-    tokens = ranked.select(*line, F.posexplode(later).alias("_at", "_token")).filter(
-        constant(F.col("_token"))).select(*line, F.xxhash64("_leaf", "_at", "_token").alias("_key"))
-    constants = tokens.join(_recurring(tokens, ["_key"], least_docs), "_key").withColumn("_more", F.lit(1))
-    # Lines that their leading tokens suffice for may have no further constant.
-    enough = ranked.filter(F.col("_fixed") / F.col("_size") >= least_constant).select(
-        *line, F.lit(0).cast("long").alias("_key"), F.lit(0).alias("_more"))
-    templates = (
-        constants.unionByName(enough)
-        .groupBy(*line).agg(F.bit_xor("_key").alias("_template"), F.sum("_more").alias("_more"))
-        .filter((F.col("_fixed") + F.col("_more")) / F.col("_size") >= least_constant)
-    )
-    templates = staged(templates.select("_row", "_line", "_leaf", "_template"), "templates")
+    line = ["_row", "_copy", "_line", "_leaf", "_long", "_size", "_fixed"]
+    later = F.filter(F.transform(
+        F.slice("_tokens", leading + 1, F.greatest(F.col("_size") - leading, F.lit(0))),
+        lambda token, at: F.struct(at.alias("at"), token.alias("token"))), lambda x: constant(x["token"]))
+    tokens = ranked.select(*line, "_leaf_docs", F.explode(later).alias("_token")).select(
+        *line, "_leaf_docs", F.xxhash64("_leaf", "_token.at", "_token.token").alias("_key"))
+    # How many of the shares each token reaches; it is constant under these.
+    reached = sum((F.col("_docs") >= share * F.col("_leaf_docs")).cast("int") for share in SHARES)
+    constants = tokens.join(_recurring(tokens, ["_key"], least_docs), "_key").select(
+        *line, "_key", reached.alias("_reached")).repartition("_row", "_copy", "_line")
+    under = [F.col("_reached") > k for k in range(len(SHARES))]
+    found = constants.groupBy(*line).agg(
+        *(F.bit_xor(F.when(on, F.col("_key"))).alias(f"_template{k}") for k, on in enumerate(under)),
+        *(F.count(F.when(on, 1)).alias(f"_more{k}") for k, on in enumerate(under)))
+    enough = [(F.col("_fixed") + F.col(f"_more{k}")) / F.col("_size") >= least_constant
+              for k in range(len(SHARES))]
+    found = found.select("_row", "_line", "_leaf", "_long", F.explode(F.array_distinct(F.array_compact(F.array(
+        *(F.when(on, F.col(f"_template{k}")) for k, on in enumerate(enough)))))).alias("_template"))
+    by_leading = ranked.filter(F.col("_fixed") / F.col("_size") >= least_constant).select(
+        "_row", "_line", "_leaf", "_long", F.lit(0).cast("long").alias("_template"))
+    templates = found.unionByName(by_leading)
+    templates = staged(templates, "templates")
     dropped = templates.join(_recurring(templates, ["_leaf", "_template"], least_docs), ["_leaf", "_template"])
     by_row = dropped.groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))
 

@@ -302,3 +302,17 @@ def test_vocabulary_grows_with_the_corpus(spark):
         spark.range(n).select(F.xxhash64("id").alias("word"), F.lit(2).alias("n"))) for n in (2000, 500_000))
     assert len(few.hashes) < len(many.hashes)
     assert (few.counts.sum(), many.counts.sum()) == (4000, 1_000_000)
+
+
+def dropped_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.n_dropped for r in sorted(line_templates.drop_template_lines(docs).collect())]
+
+
+def letters(k):
+    return "".join("abcdefghij"[int(digit)] for digit in str(k))
+
+
+def test_long_lines_recur_from_the_second_text_on(spark):
+    passage, short = " ".join(letters(k) for k in range(60)), "a short line that two texts have"
+    assert dropped_lines(spark, [f"{passage}\n{short}\n{own}" for own in ("one", "two")]) == [1, 1]
