@@ -6,6 +6,10 @@ start.  In a leaf that recurs, a token is constant if a given share of the leaf'
 documents has it at that place, and else a variable field too.  A line becomes
 the template of its constants; lines of templates that recur across documents
 are dropped.
+
+A leaf can hold common and rare templates, and fields with few and with many
+values, so several shares are tried, and a line goes if it recurs under any.  As
+they are shares, a field is generalised alike in small and large corpora.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ LONG = 50
 LEAST_LONG_DOCS = 2
 LEAST_CONSTANT = 0.6
 #: Shares of a leaf's texts from which a token is constant; with 0, the least number of texts is enough.
-SHARES = (0.0,)
+SHARES = (0.0, 1 / 128, 1 / 32, 1 / 8, 1 / 2)
 FIELD = "<*>"
 
 

@@ -316,3 +316,10 @@ def letters(k):
 def test_long_lines_recur_from_the_second_text_on(spark):
     passage, short = " ".join(letters(k) for k in range(60)), "a short line that two texts have"
     assert dropped_lines(spark, [f"{passage}\n{short}\n{own}" for own in ("one", "two")]) == [1, 1]
+
+
+@pytest.mark.parametrize("texts", [1000, 4000])
+def test_fields_are_generalised_at_every_size(spark, texts):
+    """Made-up notices with two fields of 200 values each."""
+    lines = [f"sent to you by {letters(k % 200)} on behalf of {letters((k // 200 + k * 7) % 200)} today\n{letters(k)}" for k in range(texts)]
+    assert set(dropped_lines(spark, lines)) == {1}
