@@ -61,7 +61,9 @@ def drop_template_lines(
     A template recurs if at least ``least_docs`` different texts have it, or
     ``LEAST_LONG_DOCS`` where it has over ``LONG`` tokens; so copies of a whole
     document don't cost it its lines.  Only templates with a share of
-    ``least_constant`` constant tokens count.  Blank lines stay.  A
+    ``least_constant`` constant tokens count.  One of these must come after the
+    ``leading`` tokens, unless only fields with digits do: sentences that just
+    begin alike are no template.  Blank lines stay.  A
     null text stays null, with no lines.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text").withColumn("_row", F.xxhash64("text"))
@@ -94,13 +96,13 @@ def drop_template_lines(
     found = constants.groupBy(*line).agg(
         *(F.bit_xor(F.when(on, F.col("_key"))).alias(f"_template{k}") for k, on in enumerate(under)),
         *(F.count(F.when(on, 1)).alias(f"_more{k}") for k, on in enumerate(under)))
-    enough = [(F.col("_fixed") + F.col(f"_more{k}")) / F.col("_size") >= least_constant
+    enough = [(F.col(f"_more{k}") > 0) & ((F.col("_fixed") + F.col(f"_more{k}")) / F.col("_size") >= least_constant)
               for k in range(len(SHARES))]
     found = found.select("_row", "_line", "_leaf", "_long", F.explode(F.array_distinct(F.array_compact(F.array(
         *(F.when(on, F.col(f"_template{k}")) for k, on in enumerate(enough)))))).alias("_template"))
-    by_leading = ranked.filter(F.col("_fixed") / F.col("_size") >= least_constant).select(
+    fields_only = ranked.filter((F.size(later) == 0) & (F.col("_fixed") / F.col("_size") >= least_constant)).select(
         "_row", "_line", "_leaf", "_long", F.lit(0).cast("long").alias("_template"))
-    templates = found.unionByName(by_leading)
+    templates = found.unionByName(fields_only)
     templates = staged(templates, "templates")
     dropped = templates.join(_recurring(templates, ["_leaf", "_template"], least_docs), ["_leaf", "_template"])
     by_row = dropped.groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))

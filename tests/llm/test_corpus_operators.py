@@ -323,3 +323,8 @@ def test_fields_are_generalised_at_every_size(spark, texts):
     """Made-up notices with two fields of 200 values each."""
     lines = [f"sent to you by {letters(k % 200)} on behalf of {letters((k // 200 + k * 7) % 200)} today\n{letters(k)}" for k in range(texts)]
     assert set(dropped_lines(spark, lines)) == {1}
+
+
+def test_sentences_that_only_begin_alike_stay(spark):
+    assert set(dropped_lines(spark, [f"this is the {letters(k)} {letters(k + 500)}" for k in range(40)])) == {0}
+    assert set(dropped_lines(spark, [f"this is page {k}\n{letters(k)}" for k in range(40)])) == {1}
