@@ -4,7 +4,7 @@ An item with a budget of k edits is split into k + 1 pieces; by the pigeonhole
 principle one of them stands unchanged wherever the item occurs within the
 budget.  One automaton finds all pieces of all items in a single pass over a
 text, and the surroundings of each hit are verified with Myers' bit-parallel
-edit distance.
+edit distance.  Short items have no budget and count only as whole words.
 """
 
 from __future__ import annotations
@@ -62,11 +62,21 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(item: str, text: str, start: int) -> bool:
+    """Whether ``item``, which stands in ``text`` at ``start``, begins and ends no word halfway."""
+    end = start + len(item)
+    return not (
+        start and item[0].isalnum() and text[start - 1].isalnum()
+        or end < len(text) and item[-1].isalnum() and text[end].isalnum())
+
+
 class ItemFinder:
-    """Finds benchmark items (id, text) in texts."""
+    """Finds benchmark items (id, text) in texts; those under ``least_chars`` only as they are."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
-        self.items = [(key, text, int(error_rate * len(text))) for key, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_chars: int) -> None:
+        self.least_chars = least_chars
+        self.items = [
+            (key, text, int(error_rate * len(text)) if len(text) >= least_chars else 0) for key, text in items]
         owners: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, budget) in enumerate(self.items):
             for offset, piece in pieces(text, budget):
@@ -88,6 +98,10 @@ class ItemFinder:
                 start = end + 1 - size - offset
                 if (k, start) in tried or best.get(k, (1, 0))[0] == 0:
                     continue
+                if len(item) < self.least_chars:
+                    if stands_alone(item, text, start):
+                        best[k] = (0, start)
+                    continue
                 tried.add((k, start))
                 if start >= 0 and text.startswith(item, start):
                     best[k] = (0, start)
@@ -112,16 +126,17 @@ def benchmark_matches(
     is, in characters of the lower-cased text with single spaces.  Documents
     without any item have no row.
 
-    An item may differ in ``error_rate`` of its characters.  Items that are
-    null or shorter than ``least_chars`` are not looked for.  A repeated
-    document gives repeated rows; a repeated item is found once.
+    An item may differ in ``error_rate`` of its characters.  Items shorter
+    than ``least_chars`` must stand there unchanged and as whole words.  Null
+    and blank items are not looked for.  A repeated document gives repeated
+    rows; a repeated item is found once.
 
     The benchmark is searched for in blocks of ``block_chars``, each with a
     pass over all documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(
-        F.length("text") >= least_chars).distinct()
+        "text is not null").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + 2 * chars // block_chars if chars > block_chars else 1
     dealt = items.withColumn("_block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
@@ -129,10 +144,10 @@ def benchmark_matches(
     for block in range(blocks):
         rows = dealt.filter(F.col("_block") == block).collect()
         wanted = sorted(
-            (row["item_id"], text) for row in rows if len(text := normalised(row["text"])) >= least_chars)
+            (row["item_id"], text) for row in rows if (text := normalised(row["text"])))
 
         def search(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(wanted, error_rate)
+            finder = ItemFinder(wanted, error_rate, least_chars)
             for batch in batches:
                 out = [
                     (doc_id, *match)

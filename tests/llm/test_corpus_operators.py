@@ -328,3 +328,11 @@ def test_fields_are_generalised_at_every_size(spark, texts):
 def test_sentences_that_only_begin_alike_stay(spark):
     assert set(dropped_lines(spark, [f"this is the {letters(k)} {letters(k + 500)}" for k in range(40)])) == {0}
     assert set(dropped_lines(spark, [f"this is page {k}\n{letters(k)}" for k in range(40)])) == {1}
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    texts = ["He said: Forty  two!", "forty twos", "xforty two, forty two", "forty tw"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "forty two"), (2, " "), (3, "")], "item_id long, text string")
+    found = {tuple(r) for r in decontaminate.benchmark_matches(docs, items).collect()}
+    assert found == {(0, 1, 0, 9, 9), (2, 1, 0, 12, 9)}
