@@ -11,7 +11,9 @@ the capture histories of all URLs.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import re
 from collections.abc import Iterator
 from operator import itemgetter
@@ -108,14 +110,21 @@ def read_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], mem
 
 
 def index_entry(archive: str, offset: int, length: int, headers: dict[str, str], block: memoryview) -> tuple:
-    """What the index holds of a record, in the order of ``ENTRY``."""
+    """What the index holds of a record, in the order of ``ENTRY``.
+
+    The payload of a response is measured and hashed; an error is raised if its headers say otherwise.
+    """
     page = re.compile(r"<urn:page:(\d+)>")
-    http = bytes(block[:1024]).partition(b"\r\n\r\n")[0].decode()
+    head = bytes(block[:1024]).partition(b"\r\n\r\n")[0]
+    size, digest = int(head.decode().rpartition("Content-Length: ")[2]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+    if headers["WARC-Type"] == "response":
+        payload = block[len(head) + 4:]
+        if (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()) != (size, digest):
+            raise ValueError(f"the payload of the record at {offset} in {archive} differs from its headers")
     own, other = (page.match(headers.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
     return (
         url_key(headers.get("WARC-Target-URI", "")), headers.get("WARC-Date", ""), own and int(own[1]),
-        archive, offset, length, int(http.rpartition("Content-Length: ")[2]),
-        headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"], other and int(other[1]))
+        archive, offset, length, size, digest, headers["WARC-Type"], other and int(other[1]))
 
 
 def merge_runs(runs: list[list[tuple]], key=itemgetter(0, 1, 4, 3)) -> Iterator[tuple]:

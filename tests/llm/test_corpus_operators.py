@@ -336,3 +336,12 @@ def test_short_benchmark_items_match_as_whole_words(spark):
     items = spark.createDataFrame([(1, "forty two"), (2, " "), (3, "")], "item_id long, text string")
     found = {tuple(r) for r in decontaminate.benchmark_matches(docs, items).collect()}
     assert found == {(0, 1, 0, 9, 9), (2, 1, 0, 12, 9)}
+
+
+def test_damaged_payloads_are_noticed(spark):
+    """The damage is made up: one letter of a written payload is changed."""
+    page = spark.sql("SELECT 1L page_id, 'http://a.example/' url, timestamp_seconds(1) captured_at, 'some page' html")
+    record = warc.warc_records(page).first()["record"].encode() + b"\r\n\r\n"
+    assert [warc.index_entry("a", *r)[6] for r in warc.read_records(record)] == [9]
+    with pytest.raises(ValueError, match="differs from its headers"):
+        [warc.index_entry("a", *r) for r in warc.read_records(record.replace(b"some page", b"same page"))]
