@@ -91,7 +91,9 @@ def license_scan(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("votes"), F.min("word").alias("first"), F.max("word").alias("last"))
 
     along = Window.partitionBy("_row", "template").orderBy("diagonal")
-    apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK) \
+    # A diagonal that covers its template is a span of its own, so copies in a row stay apart.
+    whole = F.col("votes") >= F.col("pairs")
+    apart = F.col("base") | whole | F.lag(whole).over(along) | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK) \
         | F.lag("diagonal").over(along).isNull()
     spans = diagonals.withColumn("_new", apart.cast("int")).withColumn(
         "_span", F.sum("_new").over(along)).groupBy("_row", "doc_id", "template", "label", "base", "pairs", "_span").agg(

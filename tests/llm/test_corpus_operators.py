@@ -345,3 +345,8 @@ def test_damaged_payloads_are_noticed(spark):
     assert [warc.index_entry("a", *r)[6] for r in warc.read_records(record)] == [9]
     with pytest.raises(ValueError, match="differs from its headers"):
         [warc.index_entry("a", *r) for r in warc.read_records(record.replace(b"some page", b"same page"))]
+
+
+def test_license_repeated_in_a_row(spark):
+    docs = spark.createDataFrame([(n, "mit license " * n) for n in range(1, 8)], "doc_id long, text string")
+    assert {r.labels for r in licenses.license_scan(docs).collect()} == {"mit"}
