@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from quotelake.llm import (
     language_id,
     licenses,
     line_templates,
+    packing,
     pseudo_likelihood,
     sharding,
     warc,
@@ -91,6 +94,18 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pseudo_likelihood.pseudo_likelihood(_documents(spark, tables_dir))
 
 
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document's tokens in sequences of 4096.
+
+    The tokenizer comes from ``tokenizer_dir``, by default the folder that the
+    environment variable TOKENIZER_DIR names.  Its token 1 ends documents.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        packed = packing.pack_documents(_documents(spark, tables_dir), file.read(), end_id=1)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 #: What ``exact_duplicates`` returns, as SQL over the same table.
 EXACT_DUPLICATES_SQL = """
 WITH normalised AS (
