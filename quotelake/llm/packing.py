@@ -12,6 +12,7 @@ pieces of its length.
 from __future__ import annotations
 
 import functools
+import string
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -27,9 +28,10 @@ from quotelake.llm.sharding import number_in_shards
 from quotelake.llm.staging import staged
 
 CAPACITY = 4096
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 LONGEST_KNOWN = 64
 ROWS = 256
+MARKS = tuple(".,;:!?")
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 PLACE = "sequence_id long, offset long"
@@ -38,21 +40,47 @@ PLACE = "sequence_id long, offset long"
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit bytes, each encoded when first met.
 
-    Holds up to ``KNOWN_WORDS`` words and then starts anew; very long words are
-    encoded each time.
+    After ``KNOWN_WORDS`` words a new table starts, which takes over those of the
+    last one that come up again: frequent words stay, rare ones go.  Very long
+    words are encoded each time.
+
+    ``plain`` tells whether the tokenizer lower-cases ASCII letters, leaves runs
+    of them whole and keeps marks apart.  Its model alone then encodes such runs,
+    which takes a quarter of the time.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.last: dict[str, bytes] = {}
+        normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = string.ascii_lowercase
+        self.plain = normalizer is not None and cut is not None and all(
+            normalizer.normalize_str(string.ascii_uppercase + mark) == letters + mark
+            and [part for part, _ in cut.pre_tokenize_str(letters + mark)] == [letters, mark] for mark in MARKS)
+
+    def encode(self, word: str) -> bytes:
+        if self.plain and word.isascii() and word.isalpha():
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower())]
+            return np.array(ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if self.plain and word[-1:] in MARKS and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        ids = self.last.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(word) <= LONGEST_KNOWN:
             if len(self) >= KNOWN_WORDS:
+                self.last = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def of(self, text: str) -> bytes:
+        """The token ids of a text."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
 
 @functools.lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> WordIds:
@@ -80,8 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
                 doc_ids, pieces, starts, ids = [], [], [], []
                 for doc_id, text in zip(
                         part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    words = (text or "").replace("\n", " ").split(" ")
-                    data = b"".join(map(known.__getitem__, words)) + end
+                    data = known.of(text or "") + end
                     for piece, start in enumerate(range(0, len(data), 4 * capacity)):
                         doc_ids.append(doc_id)
                         pieces.append(piece)
