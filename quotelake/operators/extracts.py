@@ -8,6 +8,9 @@ field) or a bare ``Close``, which belongs to the first symbol requested.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,20 +111,15 @@ def absent_requested_tickers(cells: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def read_vendor_bars(cells: DataFrame, batches: DataFrame, symbols: DataFrame, start, end) -> DataFrame:
-    """Long bars of a symbol set over ``start <= Date < end + 1 day``.
+def read_vendor_bars(
+    cells: DataFrame, batches: DataFrame, symbols: DataFrame, ranges: Sequence[tuple[dt.date, dt.date]],
+) -> DataFrame:
+    """Long bars of a symbol set over ``ranges`` of session dates, both ends included.
 
-    Batches without cells contribute nothing.
+    The ranges must not overlap; they reach the scan of the cells.  Batches
+    without cells contribute nothing.
     """
-    begin = F.to_timestamp_ntz(F.lit(start))
-    stop = F.to_timestamp_ntz(F.date_add(F.lit(end), 1))
-    window = cells.where((F.col("Date") >= begin) & (F.col("Date") < stop))
-    return extract_bars(window, batches).join(symbols.select("ticker"), "ticker", "left_semi")
-
-
-def combine_batches(frames: list[DataFrame]) -> DataFrame:
-    """Append frames by column name, null-filling absent columns and keeping duplicates."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    wanted = F.lit(False)
+    for first, last in ranges:
+        wanted = wanted | ((F.col("Date") >= F.lit(first)) & (F.col("Date") < F.lit(last + dt.timedelta(days=1))))
+    return extract_bars(cells.where(wanted), batches).join(symbols.select("ticker"), "ticker", "left_semi")

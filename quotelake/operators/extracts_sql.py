@@ -223,3 +223,25 @@ layer AS (
 ),
 {refined_ctes("layer")}
 SELECT * FROM refined WHERE dt IN (SELECT dt FROM replaced)"""
+
+# Refined days as the run of date $run leaves them, of the days that no later run touches.
+REFINED_BY_RUN_SQL = f"""WITH {_RUN_BARS},
+so_far AS (SELECT * FROM run_latest WHERE run_date <= $run),
+last_landed AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, "Date" ORDER BY run_date DESC) AS v FROM so_far)
+  WHERE v = 1
+),
+replaced AS (
+  SELECT DISTINCT t.dt AS touched, l.ticker, l."Date"
+  FROM so_far l JOIN (SELECT DISTINCT run_date, dt FROM so_far) t ON t.run_date = l.run_date
+),
+layer AS (
+  SELECT {_RAW_WITH_SEQ} FROM last_landed
+  UNION ALL
+  SELECT {_RAW_WITH_SEQ} FROM raw_quotes s
+  WHERE NOT EXISTS (SELECT 1 FROM replaced r WHERE r.touched = s.dt AND r.ticker = s.ticker
+                    AND CAST(r."Date" AS DATE) = CAST(s."Date" AS DATE))
+),
+{refined_ctes("layer")}
+SELECT * FROM refined
+WHERE dt IN (SELECT dt FROM run_latest GROUP BY dt HAVING max(run_date) = $run)"""

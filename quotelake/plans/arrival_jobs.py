@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import arrivals
-from quotelake.operators.refine import refine_range
-from quotelake.plans.common import conformed_quotes, land_refined, read_refined, report_failures, table
-from quotelake.schema import REFINED_NAMES
+from quotelake.plans.common import (
+    batches_of,
+    land_refined,
+    raw_layer,
+    read_refined,
+    refine_batches,
+    report_failures,
+    table,
+)
+from quotelake.plans.ingest_jobs import days_of
 
 log = logging.getLogger("quotelake.arrivals")
 
@@ -40,11 +47,11 @@ def arrival_triggered_refine_job(
     """
     events = table(spark, tables_dir, "arrival_events")
     requests = arrivals.distinct_requests(arrivals.classify(events))
-    days = requests.where(F.col("dt_valid")).select("dt").distinct().cache()
-    conformed = conformed_quotes(spark, tables_dir)
-    missing = days.join(conformed.select("dt").distinct(), "dt", "left_anti")
+    announced = days_of(requests.where(F.col("dt_valid")))
+    layer = raw_layer(spark, tables_dir)
+    batches = batches_of(layer, announced)
+    there = days_of(batches)
+    missing = spark.createDataFrame([(day,) for day in sorted(set(announced) - set(there))], "dt string")
     report_failures(log, missing, "announced days have no raw rows; their runs failed")
     report_failures(log, requests.where(~F.col("dt_valid")), "arrivals name no real date; their runs failed")
-    refined = refine_range(conformed, days=days)
-    location = land_refined(refined, location)
-    return read_refined(spark, location).join(days, "dt", "left_semi").select(*REFINED_NAMES)
+    return read_refined(spark, land_refined(refine_batches(layer, batches), location), there)

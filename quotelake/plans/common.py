@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.conform import conform_raw_quotes
-from quotelake.schema import REFINED_COLUMNS, REFINED_NAMES, REFINED_PARTITIONING
+from quotelake.operators.refine import (
+    check_lookback,
+    daily_aggregate,
+    day_anchors,
+    refine_quotes,
+    to_refined,
+    union_refined,
+)
+from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_COLUMNS, REFINED_NAMES, REFINED_PARTITIONING
 from quotelake.session import new_location
 from quotelake.sources.catalog import DEFAULT_TABLE, publish_table, published_layout
-from quotelake.sources.sinks import write_refined
+from quotelake.sources.history import RawLayer
+from quotelake.sources.sinks import path_exists, write_refined
 from quotelake.sources.tables import read_raw_quotes, read_table, table_path
 
+FEW_DAYS = 31
+
 
 def raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_quotes(spark, table_path(tables_dir, "raw_quotes"))
@@ -28,6 +40,35 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def raw_layer(spark: SparkSession, tables_dir: str, root: str | None = None) -> RawLayer:
+    """The stored raw layer: the landed table, and over it the days written to ``root``."""
+    return RawLayer(spark, table_path(tables_dir, "raw_quotes"), root)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once: written to the shared folder and read back."""
+    location = new_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def refine_batches(layer: RawLayer, batches: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Refine the days whose conformed rows are ``batches``, reading only their lookbacks from the layer."""
+    check_lookback(lookback_days)
+    anchors = day_anchors(batches, None, None)
+    first, last = anchors.agg(F.min("_anchor"), F.max("_anchor")).first()
+    if first is None:
+        return to_refined(batches.limit(0), "quotes")
+    history = conform_raw_quotes(layer.dated(first - dt.timedelta(days=lookback_days), last))
+    quotes = refine_quotes(history, anchors, lookback_days)
+    return union_refined(quotes, daily_aggregate(quotes))
+
+
+def batches_of(layer: RawLayer, days: Sequence[str]) -> DataFrame:
+    """Conformed rows filed under ``days``."""
+    return conform_raw_quotes(layer.filed(days)).where(F.col("dt").isin(list(days)))
+
+
 def land_refined(
     refined: DataFrame,
     location: str | None = None,
@@ -73,11 +114,14 @@ def read_refined(
 ) -> DataFrame:
     """Refined rows read back from storage, in the refined column order.
 
-    With ``days`` and a layout led by ``dt``, only those days' folders are
+    With a few ``days`` and a layout led by ``dt``, only those days' folders are
     listed, so reading a day back costs the same however long the history.
     """
-    if days is not None and partition_by and partition_by[0] == "dt":
+    folders = []
+    if days is not None and len(days) <= FEW_DAYS and partition_by and partition_by[0] == "dt":
         folders = [f"{location.rstrip('/')}/dt={d}" for d in days]
+        folders = [folder for folder in folders if path_exists(spark, folder)]
+    if folders:
         df = (spark.read.schema(stored_refined_schema(partition_by))
               .option("basePath", location).parquet(*folders))
     else:

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import extracts, ingest
-from quotelake.operators.conform import conform_raw_quotes
-from quotelake.operators.refine import refine_range
 from quotelake.operators.symbols import clean_symbols
-from quotelake.plans.common import land_refined, raw_quotes, read_refined, report_failures, table
+from quotelake.plans.common import (
+    batches_of,
+    land_refined,
+    raw_layer,
+    read_refined,
+    refine_batches,
+    report_failures,
+    staged,
+    stored_refined_schema,
+    table,
+)
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, RAW_COLUMNS, REFINED_NAMES
 from quotelake.session import new_location
-from quotelake.sources.sinks import path_exists, write_raw
-from quotelake.sources.tables import read_raw_quotes
+from quotelake.sources.history import RawLayer
+from quotelake.sources.sinks import path_exists
 
 log = logging.getLogger("quotelake.ingest")
 
@@ -48,9 +57,9 @@ def absent_requested_tickers_job(spark: SparkSession, tables_dir: str) -> DataFr
     return extracts.absent_requested_tickers(cells, batches)
 
 
-def report_absent(spark: SparkSession, tables_dir: str) -> str | None:
+def report_absent(cells: DataFrame, batches: DataFrame) -> str | None:
     """Report requested symbols that their batch has no data for; the others land all the same."""
-    return report_failures(log, absent_requested_tickers_job(spark, tables_dir), "requested symbols have no data")
+    return report_failures(log, extracts.absent_requested_tickers(cells, batches), "requested symbols have no data")
 
 
 def default_run_date(batches: DataFrame):
@@ -65,54 +74,50 @@ def check_universe(universe: DataFrame) -> int:
     return size
 
 
-def land_merged(stored: DataFrame, landed: DataFrame, raw_root: str) -> DataFrame:
-    """Upsert landed raw rows into the touched days of ``raw_root``.
-
-    The merged days are staged under the shared folder first, because the
-    merge reads the partitions it replaces; then only those ``dt``
-    partitions of ``raw_root`` are replaced.  Rerunning changes nothing.
-    """
-    spark = landed.sparkSession
-    merged = ingest.merge_into_raw_day(stored, landed)
-    staging = new_location(spark, "raw-staging")
-    merged.write.mode("overwrite").parquet(staging)
-    staged = read_raw_quotes(spark, staging)
-    write_raw(staged, raw_root)
-    return staged
-
-
-def stored_layer(spark: SparkSession, tables_dir: str, raw_root: str) -> DataFrame:
-    """The raw layer as ``raw_root`` has it, with the days it lacks from the landed table."""
-    seed = raw_quotes(spark, tables_dir)
-    if not path_exists(spark, raw_root):
-        return seed
-    own = read_raw_quotes(spark, raw_root)
-    columns = [*RAW_COLUMNS, "ingest_seq"]
-    older = seed.join(own.select("dt").distinct(), "dt", "left_anti")
-    return own.select(*columns).unionByName(older.select(*columns))
+def run_extracts(spark: SparkSession, tables_dir: str, run_date) -> tuple[DataFrame, DataFrame]:
+    """Cells and batches of one run; the batches' numbers bound the scan of the cells."""
+    cells, batches = _extract_inputs(spark, tables_dir)
+    own = batches.where(F.to_date("requested_at") == F.lit(run_date))
+    first, last = own.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    inside = F.col("ingest_seq").between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
+    return cells.where(inside), own
 
 
 def latest_landing(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """The run's raw rows, one per listed symbol, with their batch's ``ingest_seq``."""
-    cells, batches = _extract_inputs(spark, tables_dir)
+    run_date = run_date or default_run_date(table(spark, tables_dir, "extract_batches"))
+    cells, batches = run_extracts(spark, tables_dir, run_date)
     universe = clean_symbols(table(spark, tables_dir, "symbols"))
     check_universe(universe)
-    run_date = run_date or default_run_date(batches)
-    bars = ingest.latest_bars_for_run(cells, batches, universe, run_date)
-    landed = ingest.bars_to_raw(bars)
+    landed = staged(ingest.bars_to_raw(ingest.latest_bars_for_run(cells, batches, universe, run_date)), "landed")
     if landed.isEmpty():
         raise ingest.NoBars(f"the ingest run of {run_date} produced no bar")
+    report_absent(cells, batches)
     return landed
 
 
+def land_merged(layer: RawLayer, landed: DataFrame) -> DataFrame:
+    """Upsert landed raw rows into the days of ``layer`` that they touch; returns those days.
+
+    The merged days are staged under the shared folder first, because the
+    merge reads the partitions it replaces.  Rerunning changes nothing.
+    """
+    merged = staged(ingest.merge_into_raw_day(layer.filed(days_of(landed)), landed), "raw-staging")
+    layer.write(merged)
+    return merged
+
+
+def days_of(rows: DataFrame) -> list[str]:
+    """The calendar days that rows are filed under, in order."""
+    return sorted(row["dt"] for row in rows.where(F.col("dt").isNotNull()).select("dt").distinct().collect())
+
+
 def ingest_latest_bars_job(
     spark: SparkSession, tables_dir: str, run_date=None, raw_root: str | None = None,
 ) -> DataFrame:
     """Daily ingest: land each listed symbol's latest bar, merged into its raw day."""
-    landed = latest_landing(spark, tables_dir, run_date).cache()
-    raw_root = raw_root or new_location(spark, "raw")
-    land_merged(stored_layer(spark, tables_dir, raw_root), landed, raw_root)
-    report_absent(spark, tables_dir)
+    landed = latest_landing(spark, tables_dir, run_date)
+    land_merged(raw_layer(spark, tables_dir, raw_root or new_location(spark, "raw")), landed)
     summary = ingest.batch_summary(landed).first()
     log.info("landed %d rows, %d symbols, days %s", summary["row_count"],
              summary["distinct_tickers"], summary["days"])
@@ -122,7 +127,7 @@ def ingest_latest_bars_job(
 def merge_into_raw_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored raw days touched by the latest ingest run, after the upsert."""
     landed = latest_landing(spark, tables_dir)
-    return land_merged(raw_quotes(spark, tables_dir), landed, new_location(spark, "raw")) \
+    return land_merged(raw_layer(spark, tables_dir, new_location(spark, "raw")), landed) \
         .select(*RAW_COLUMNS, "ingest_seq")
 
 
@@ -162,30 +167,47 @@ def check_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refine_replaced_days(
-    stored: DataFrame, landed_layer: DataFrame, days: DataFrame,
-    lookback_days: int = DEFAULT_LOOKBACK_DAYS, location: str | None = None,
+    layer: RawLayer, days: Sequence[str], lookback_days: int = DEFAULT_LOOKBACK_DAYS, location: str | None = None,
 ) -> DataFrame:
-    """Refine ``days`` on the raw layer whose ``days`` partitions were replaced.
-
-    The layer is the stored rows of all other days plus the landed rows;
-    the refined partitions of each refined day are replaced and published.
-    """
-    # One row per calendar day.
-    touched = F.broadcast(days.select("dt").distinct())
-    layer = conform_raw_quotes(stored.join(touched, "dt", "left_anti")).unionByName(
-        conform_raw_quotes(landed_layer))
-    refined = refine_range(layer, lookback_days=lookback_days, days=days)
-    location = land_refined(refined, location)
-    return read_refined(stored.sparkSession, location).join(touched, "dt", "left_semi").select(*REFINED_NAMES)
+    """Refine the days that were just written to the layer; returns them as stored and published."""
+    location = land_refined(refine_batches(layer, batches_of(layer, days), lookback_days), location)
+    return read_refined(layer.spark, location, days)
 
 
 def daily_ingest_and_refine_job(
     spark: SparkSession, tables_dir: str, run_date=None, raw_root: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Land the latest bars into their raw days, then refine every touched day."""
     landed = latest_landing(spark, tables_dir, run_date)
+    layer = raw_layer(spark, tables_dir, raw_root or new_location(spark, "raw"))
+    land_merged(layer, landed)
+    return refine_replaced_days(layer, days_of(landed), location=location)
+
+
+def replay_daily_runs_job(
+    spark: SparkSession, tables_dir: str, raw_root: str | None = None, location: str | None = None,
+    run_dates: Sequence | None = None,
+) -> DataFrame:
+    """Run each day's ingest and refinement in order, every run on the layers that the last one left.
+
+    Takes the dates on which extracts were requested, or ``run_dates``.  A run
+    without bars fails: it is reported, changes nothing, and the next one goes
+    on.  Returns the whole refined table; run again over the same locations,
+    the last run leaves it as it is.
+    """
     raw_root = raw_root or new_location(spark, "raw")
-    stored = stored_layer(spark, tables_dir, raw_root)
-    merged = land_merged(stored, landed, raw_root)
-    stored = stored_layer(spark, tables_dir, raw_root)
-    return refine_replaced_days(stored, merged, merged.select("dt"))
+    location = location or new_location(spark, "refined")
+    if run_dates is None:
+        requested = table(spark, tables_dir, "extract_batches").select(F.to_date("requested_at").alias("run_date"))
+        run_dates = [row["run_date"] for row in requested.distinct().orderBy("run_date").collect()]
+    failed = []
+    for run_date in run_dates:
+        try:
+            daily_ingest_and_refine_job(spark, tables_dir, run_date, raw_root, location)
+        except ingest.NoBars as error:
+            failed.append((run_date, str(error)))
+    report_failures(log, spark.createDataFrame(failed, "run_date date, error string"), "daily runs failed")
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], stored_refined_schema()).select(*REFINED_NAMES)
+    return read_refined(spark, location)

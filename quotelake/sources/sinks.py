@@ -70,13 +70,29 @@ def conform_raw_for_write(df: DataFrame) -> DataFrame:
     return df.select(*known, *rest)
 
 
+def spans_location(root: str) -> str:
+    """Where the layer at ``root`` notes which sessions each ``dt`` holds."""
+    return f"{root.rstrip('/')}_spans"
+
+
+def note_spans(rows: DataFrame, root: str) -> None:
+    """Add the first and last session date of each ``dt`` in ``rows`` to the layer's notes."""
+    date = F.to_date("Date")
+    rows.groupBy("dt").agg(F.min(date).alias("first_date"), F.max(date).alias("last_date")) \
+        .coalesce(1).write.mode("append").parquet(spans_location(root))
+
+
 def write_raw(df: DataFrame, path: str) -> None:
     """Land raw rows: one partition per ``dt``, replacing only those days.
 
     Rows are sorted by ``dt, ticker, Date`` within each file and timestamps
-    are stored in microseconds.
+    are stored in microseconds.  The sessions of each day are noted first, so
+    ``df`` is computed twice: pass stored or cached rows.
     """
     out = conform_raw_for_write(df)
     spark = df.sparkSession
+    if path_exists(spark, path) and not path_exists(spark, spans_location(path)):
+        note_spans(spark.read.parquet(path), path)
+    note_spans(out, path)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     replace_partitions(out, path, ["dt"], sort_by=["ticker", "Date"])

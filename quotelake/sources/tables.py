@@ -37,18 +37,3 @@ def read_raw_quotes(spark: SparkSession, path: str) -> DataFrame:
     """Scan the raw layer (one file, a folder or a ``dt=`` partitioned root)."""
     return spark.read.schema(raw_read_schema(spark, path)).parquet(path)
 
-
-def read_raw_history(
-    spark: SparkSession, root: str, dt_from: str | None = None, dt_to: str | None = None
-) -> DataFrame:
-    """The raw layer under ``root`` (partitioned by ``dt``), optionally bounded.
-
-    The bounds are on the bare partition column, so the scan lists and reads
-    only the folders inside them.
-    """
-    df = read_raw_quotes(spark, root)
-    if dt_from is not None:
-        df = df.where(df["dt"] >= dt_from)
-    if dt_to is not None:
-        df = df.where(df["dt"] <= dt_to)
-    return df

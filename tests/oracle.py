@@ -11,16 +11,16 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["symbols", "extract_batches", "extract_cells", "raw_quotes",
-          "arrival_events", "raw_objects", "raw_landings", "backfill_runs"]
+          "arrival_events", "raw_objects", "raw_landings", "raw_file_versions", "backfill_runs"]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str, parameters: dict | None = None) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.execute(sql, parameters).fetchdf()
 
 
 def _norm(v):
@@ -77,3 +77,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False) ->
         b = sorted(b, key=_key)
     for i, (x, y) in enumerate(zip(a, b)):
         assert all(_close(p, q) for p, q in zip(x, y)), f"row {i}: {x} != {y}"
+
+
+def duck_many(tables_dir: str, sql: str, parameters: list[dict]) -> pd.DataFrame:
+    """The rows of ``sql`` for each set of named parameters, together."""
+    return pd.concat([duck(tables_dir, sql, own) for own in parameters], ignore_index=True)

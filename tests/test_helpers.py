@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import nanos_to_micros
 from quotelake.operators.conform import cast_measures, order_columns, rows_filed_between
-from quotelake.operators.extracts import combine_batches, read_vendor_bars
+from quotelake.operators.extracts import read_vendor_bars
 from quotelake.sources.sinks import write_raw
-from quotelake.sources.tables import read_raw_history
+from quotelake.sources.tables import read_raw_quotes
 
 
 def test_nanos_to_micros_truncates_toward_zero(spark):
@@ -25,13 +25,6 @@ def test_order_and_cast(spark):
     assert row.closing_price == 1.5 and row.volume is None
 
 
-def test_combine_batches_fills_missing_columns(spark):
-    a = spark.createDataFrame([(1, 2.0)], "k long, close double")
-    b = spark.createDataFrame([(1, 5.0)], "k long, open double")
-    out = combine_batches([a, b])
-    assert out.count() == 2 and set(out.columns) == {"k", "close", "open"}
-
-
 def test_read_vendor_bars_limits_symbols_and_dates(spark):
     batches = spark.createDataFrame([(1, dt.datetime(2026, 3, 11), "5d", ["A.SA", "B.SA"])],
                                     "ingest_seq bigint, requested_at timestamp_ntz, period string, tickers array<string>")
@@ -40,19 +33,18 @@ def test_read_vendor_bars_limits_symbols_and_dates(spark):
          (1, dt.datetime(2026, 3, 9), "Close__B.SA", 3.0)],
         "ingest_seq bigint, Date timestamp_ntz, field string, value double")
     symbols = spark.createDataFrame([("A.SA",)], "ticker string")
-    got = read_vendor_bars(cells, batches, symbols, dt.date(2026, 3, 9), dt.date(2026, 3, 9)).collect()
+    got = read_vendor_bars(cells, batches, symbols, [(dt.date(2026, 3, 9), dt.date(2026, 3, 9))]).collect()
     assert [(r.ticker, r.close) for r in got] == [("A.SA", 1.0)]
 
 
-def test_raw_round_trip_and_pruned_history(spark, tmp_path):
+def test_raw_round_trip(spark, tmp_path):
     rows = [(dt.datetime(2026, 3, d), "A.SA", 1.0 * d, 10, f"2026-03-{d:02d}", 2026, 3, d, d) for d in (9, 10, 11)]
     raw = spark.createDataFrame(rows, "Date timestamp_ntz, ticker string, Close double, Volume bigint, "
                                       "dt string, year int, month int, day int, ingest_seq bigint")
     root = str(tmp_path / "raw")
     write_raw(raw, root)
     write_raw(raw.where("day = 10"), root)
-    stored = read_raw_history(spark, root)
+    stored = read_raw_quotes(spark, root)
     assert stored.count() == 3 and dict(stored.dtypes)["Volume"] == "double"
     assert dict(stored.dtypes)["dt"] == "string"
-    assert read_raw_history(spark, root, "2026-03-10", "2026-03-11").count() == 2
     assert rows_filed_between(stored, "2026-03-10", "2026-03-10").count() == 1
