@@ -11,15 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quotelake.functions.dates import day_key
 from quotelake.operators import arrivals
-from quotelake.operators.conform import conform_raw_quotes
-from quotelake.operators.refine import refine_range
-from quotelake.plans.common import land_refined, read_refined
+from quotelake.operators.rewrites import changed_days, latest_days
+from quotelake.plans.common import batches_of, land_refined, read_refined, refine_batches, staged
+from quotelake.plans.ingest_jobs import days_of
+from quotelake.plans.rewrite_jobs import read_and_report
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 from quotelake.session import new_location
-from quotelake.sources.tables import raw_read_schema
+from quotelake.sources.history import RawLayer, day_spans
+from quotelake.sources.sinks import note_spans, path_exists, write_raw
+from quotelake.sources.tables import raw_read_schema, read_raw_quotes
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -76,23 +79,18 @@ def stream_classify_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFr
     return read_batches(spark, f"{root}/out", CLASSIFIED_SCHEMA)
 
 
-def affected_days(history: DataFrame, arrived: DataFrame, lookback_days: int) -> DataFrame:
-    """Days whose refinement the arrived rows can change.
+def affected_days(anchors: DataFrame, arrived: DataFrame, lookback_days: int) -> DataFrame:
+    """Days whose refinement the arrived rows (dt, trade_date) can change.
 
     Their own ``dt`` values, and every day whose lookback window
-    ``[M_D - L, M_D]`` holds an arrived row's trade date.
+    ``[M_D - L, M_D]`` holds an arrived row's trade date.  ``anchors`` has each
+    day's ``M_D`` as ``_anchor``.
     """
-    own = arrived.select("dt").distinct()
-    lo, hi = arrived.agg(F.min("trade_date"), F.max("trade_date")).first()
-    if lo is None:
-        return own
-    anchors = history.groupBy("dt").agg(F.max("trade_date").alias("_anchor")).where(
-        (F.col("_anchor") >= F.lit(lo)) & (F.date_sub("_anchor", lookback_days) <= F.lit(hi)))
     dates = arrived.select("trade_date").distinct()
     lookbacks = anchors.select("dt", F.explode(F.sequence(
         F.date_sub("_anchor", lookback_days), F.col("_anchor"))).alias("trade_date"))
     reached = lookbacks.join(dates, "trade_date", "left_semi").select("dt")
-    return own.unionByName(reached).distinct()
+    return arrived.select("dt").unionByName(reached).distinct()
 
 
 def refine_stream(
@@ -101,25 +99,26 @@ def refine_stream(
 ):
     """Start (until drained) a stream keeping the refined table current as raw rows land.
 
-    Each micro-batch is first kept in the stream's landed history (one
-    folder per batch id), then every affected day is refined on the whole
-    landed history and its refined partitions replaced.
+    Each micro-batch is first kept in the stream's landed history, by batch id
+    and day.  Then every affected day is refined and its refined partitions
+    replaced, from the folders of these days and their lookbacks alone.
     """
     schema = raw_read_schema(spark, _static_path(folder, files))
     rows = stream_source(spark, folder, files, schema, max_files_per_trigger)
     landed_root = f"{state_root}/landed"
-    landed_schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    layer = RawLayer(spark, landed_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(landed_root, batch_id))
-        history = conform_raw_quotes(
-            spark.read.schema(landed_schema).parquet(landed_root).drop("batch"))
-        arrived = conform_raw_quotes(
-            spark.read.schema(schema).parquet(_batch_folder(landed_root, batch_id)))
-        days = affected_days(history, arrived, lookback_days).cache()
-        refined = refine_range(history, lookback_days=lookback_days, days=days)
+        filed = batch.withColumn("dt", F.coalesce("dt", day_key(F.to_date("Date"))))
+        own = _batch_folder(landed_root, batch_id)
+        filed.hint("rebalance", "dt").write.partitionBy("dt").mode("overwrite").parquet(own)
+        arrived = read_raw_quotes(spark, own).select("dt", "Date")
+        note_spans(arrived, landed_root)
+        anchors = day_spans(spark, landed_root).select("dt", F.col("last_date").alias("_anchor"))
+        days = days_of(affected_days(
+            anchors, arrived.select("dt", F.to_date("Date").alias("trade_date")), lookback_days))
+        refined = refine_batches(layer, batches_of(layer, days), lookback_days)
         land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
-        days.unpersist()
 
     return (
         rows.writeStream.foreachBatch(write)
@@ -138,40 +137,49 @@ def refine_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING)
 
 
-def refine_on_notifications(
-    spark: SparkSession, events_folder: str, events_files: str, raw_path: str,
-    refined_root: str, checkpoint: str, lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+def refine_on_rewrites(
+    spark: SparkSession, folder: str, files: str, refined_root: str, state_root: str,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS, max_files_per_trigger: int | None = None,
 ):
-    """Start a stream refining each raw day a notification announces.
+    """Start (until drained) a stream refining each raw day whose file was written with other rows.
 
-    Notifications are sent for every write, in-place rewrites included,
-    which a stream over new file names never sees; here each announcement
-    re-reads the raw layer and replaces the day's refined partitions.
+    Reads every write of a raw-day file, rewrites in place included, which a
+    stream over new file names never sees.  The last readable write of a day
+    replaces it in the stream's raw layer; days whose rows stay the same are
+    not refined again.  Which days a micro-batch changed is noted before they
+    are replaced, so a batch that is run again refines them too.
     """
-    schema = spark.read.parquet(_static_path(events_folder, events_files)).schema
-    events = stream_source(spark, events_folder, events_files, schema)
-    raw_schema = raw_read_schema(spark, raw_path)
+    schema = spark.read.parquet(_static_path(folder, files)).schema
+    writes = stream_source(spark, folder, files, schema, max_files_per_trigger)
+    layer = RawLayer(spark, f"{state_root}/raw")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        requests = arrivals.distinct_requests(arrivals.classify(batch))
-        days = requests.where(F.col("dt_valid")).select("dt").distinct().cache()
-        history = conform_raw_quotes(spark.read.schema(raw_schema).parquet(raw_path))
-        refined = refine_range(history, lookback_days=lookback_days, days=days)
+        incoming = staged(latest_days(read_and_report(batch)), "rewritten")
+        noted = f"{state_root}/changed/{batch_id}"
+        if not path_exists(spark, f"{noted}/_SUCCESS"):
+            found = incoming.select("dt").distinct()
+            if path_exists(spark, layer.seed):
+                found = changed_days(incoming, read_raw_quotes(spark, layer.seed).where(
+                    F.col("dt").isin(days_of(incoming))))
+            found.write.mode("overwrite").parquet(noted)
+        days = days_of(spark.read.schema("dt string").parquet(noted))
+        if not days:
+            return
+        write_raw(incoming.where(F.col("dt").isin(days)), layer.seed)
+        refined = refine_batches(layer, batches_of(layer, days), lookback_days)
         land_refined(refined, refined_root, REFINED_PARTITIONING, publish_as=None)
-        days.unpersist()
 
     return (
-        events.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
+        writes.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{state_root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
 def refine_on_file_rewrites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refined days as notification-driven re-refinement leaves them."""
+    """Refined days as the writes of their raw files leave them."""
     root = new_location(spark, "rewrite-stream")
-    raw = f"{tables_dir.rstrip('/')}/raw_quotes.parquet"
-    refine_on_notifications(spark, tables_dir, "arrival_events.parquet", raw,
-                            f"{root}/refined", f"{root}/checkpoint").awaitTermination()
+    refine_on_rewrites(
+        spark, tables_dir, "raw_file_versions.parquet", f"{root}/refined", f"{root}/state").awaitTermination()
     return read_refined(spark, f"{root}/refined", partition_by=REFINED_PARTITIONING)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotelake.operators import arrivals
-from quotelake.operators.refine import refine_range
+from quotelake.operators.refine import day_anchors, refine_range
 from quotelake.plans.common import conformed_quotes, read_refined
 from quotelake.schema import REFINED_PARTITIONING
 from quotelake.streaming import jobs
@@ -64,5 +64,5 @@ def test_late_row_refreshes_days_whose_lookback_reaches_it(spark):
         (dt.datetime(2026, 3, 3), "A.SA", 10.5, "2026-03-12", 4),
     ])
     arrived = history.where("ingest_seq = 4")
-    days = {r.dt for r in jobs.affected_days(history, arrived, 7).collect()}
+    days = {r.dt for r in jobs.affected_days(day_anchors(history, None, None), arrived, 7).collect()}
     assert days == {"2026-03-12", "2026-03-06"}
