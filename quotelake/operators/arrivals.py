@@ -29,8 +29,12 @@ def records(events: DataFrame, body: str = "body") -> DataFrame:
     A body that is not valid JSON gives one row with ``record_index`` -1 and
     a null record; valid JSON without a list of records gives none.
     """
+    # Valid JSON may repeat a key, which the parser refuses unless told otherwise.
+    events.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = events.withColumn("_b", F.from_json(F.col(body), _BODY_SCHEMA, _CORRUPT))
-    invalid = F.try_parse_json(body).isNull()
+    # The parser stops after the first value; as an only element of a list, nothing may follow it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    invalid = F.try_parse_json(body).isNull() | ~F.coalesce(alone, F.lit(False))
     bad = parsed.where(invalid).select(
         "*", F.lit(-1).alias("record_index"), F.lit(None).cast("string").alias("_r"))
     good = parsed.where(~invalid).select(

@@ -34,18 +34,17 @@ def parse_cells(cells: DataFrame, batches: DataFrame) -> DataFrame:
     NaN values become null.  Bare fields take the first requested symbol of
     their batch, found by a join on ``ingest_seq`` with the batch list.
     """
-    parts = F.split(F.col("field"), SEPARATOR, 2)
-    first, second = parts.getItem(0), parts.getItem(1)
+    # A symbol may hold the separator itself, so only a field's name at either end is cut off.
+    field = F.col("field")
+    first, last = F.substring_index(field, SEPARATOR, 1), F.substring_index(field, SEPARATOR, -1)
     fields = _field_list()
-    two = F.size(parts) == 2
-    measure = (
-        F.when(two & F.array_contains(fields, first), first)
-        .when(two & F.array_contains(fields, second), second)
-        .when(~two & F.array_contains(fields, F.col("field")), F.col("field"))
-    )
+    leads, ends = F.array_contains(fields, first), F.array_contains(fields, last)
+    named = field.contains(SEPARATOR)
+    measure = F.when(leads, first).when(ends, last)
+    rest = F.char_length(field) - len(SEPARATOR)
     owner = (
-        F.when(two & F.array_contains(fields, first), second)
-        .when(two & F.array_contains(fields, second), first)
+        F.when(named & leads, F.substring(field, F.char_length(first) + len(SEPARATOR) + 1, F.char_length(field)))
+        .when(named & ends, F.substring(field, F.lit(1), rest - F.char_length(last)))
     )
     parsed = cells.select(
         "ingest_seq", "Date",

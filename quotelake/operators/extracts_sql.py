@@ -12,16 +12,16 @@ _BARS = f"""
 cells AS (
   SELECT ingest_seq, "Date", field,
          CASE WHEN isnan(value) OR lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS value,
-         strpos(field, '__') AS p
+         strpos(field, '__') AS p, length(field) - strpos(reverse(field), '__') + 1 AS q
   FROM extract_cells
 ),
 named AS (
   SELECT ingest_seq, "Date", value,
     CASE WHEN p > 0 AND substr(field, 1, p - 1) IN {_FIELDS} THEN substr(field, 1, p - 1)
-         WHEN p > 0 AND substr(field, p + 2) IN {_FIELDS} THEN substr(field, p + 2)
+         WHEN p > 0 AND field[q + 1:] IN {_FIELDS} THEN field[q + 1:]
          WHEN p = 0 AND field IN {_FIELDS} THEN field END AS measure,
     CASE WHEN p > 0 AND substr(field, 1, p - 1) IN {_FIELDS} THEN substr(field, p + 2)
-         WHEN p > 0 AND substr(field, p + 2) IN {_FIELDS} THEN substr(field, 1, p - 1) END AS owner
+         WHEN p > 0 AND field[q + 1:] IN {_FIELDS} THEN field[:q - 2] END AS owner
   FROM cells
 ),
 owned AS (

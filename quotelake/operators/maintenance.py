@@ -26,7 +26,7 @@ from quotelake.operators.ordering import number_rows
 # value lets them run on executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DAILY_LAYOUT = r"^.*/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/quotes\.parquet$"
+DAILY_LAYOUT = r"^.*/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/quotes\.parquet\z"
 KEY_OF_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]+/(.*)$"
 BUCKET_OF_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/]+/"
 
@@ -57,6 +57,12 @@ def list_partition_files(objects: DataFrame, prefix: str = "raw", pattern: str =
     return listed.select("path", "key", checked.alias("dt"), "length", "modificationTime")
 
 
+def without_impossible_days(objects: DataFrame, pattern: str = DAILY_LAYOUT) -> DataFrame:
+    """Stored files but those in the daily layout whose day is no real date."""
+    impossible = F.try_to_date(F.regexp_extract("path", pattern, 1), "yyyy-MM-dd").isNull()
+    return objects.where(~(F.col("path").rlike(pattern) & impossible))
+
+
 class BadBounds(ValueError):
     """The lower date bound is after the upper one."""
 

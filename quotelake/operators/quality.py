@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,12 +30,15 @@ class CheckFailed(RuntimeError):
     """A refinement input check failed; nothing was written."""
 
 
-def refine_checks(raw: DataFrame, day: str, lookback_days: int) -> list[tuple[str, bool]]:
+def refine_checks(
+    raw: DataFrame, day: str, lookback_days: int, dated: Callable[[dt.date, dt.date], DataFrame] | None = None,
+) -> list[tuple[str, bool]]:
     """Outcome of every refinement input check for arrived day ``day``.
 
     The batch checks run in one aggregate over the day's rows; the work set
     is counted with a semi-join on the batch's tickers inside the lookback.
     Checks that cannot run because an earlier one failed are reported failed.
+    ``dated`` may read the raw rows of a range of sessions, to skip others.
     """
     names = {snake_case(c) for c in raw.columns}
     renamed = {"closing_price" if n == "close" else n for n in names}
@@ -42,7 +48,6 @@ def refine_checks(raw: DataFrame, day: str, lookback_days: int) -> list[tuple[st
     outcome["close_column"] = "closing_price" in renamed
     if not (outcome["required_columns"] and outcome["close_column"]):
         return [(c, outcome[c]) for c in CHECKS]
-    conformed = conform_raw_quotes(raw)
     batch = day_batch(conform_raw_quotes(rows_filed_between(raw, day, day)), day)
     stats = batch.agg(
         F.max("trade_date").alias("m"),
@@ -54,6 +59,8 @@ def refine_checks(raw: DataFrame, day: str, lookback_days: int) -> list[tuple[st
     outcome["dt_matches_trade_date"] = stats["mismatched"] == 0
     if stats["m"] is not None and stats["tickers"] > 0:
         as_of = F.lit(stats["m"])
+        history = dated(stats["m"] - dt.timedelta(days=lookback_days), stats["m"]) if dated else raw
+        conformed = conform_raw_quotes(history)
         work = lookback_slice(restrict_to_tickers(conformed, batch), as_of, lookback_days)
         counts = work.agg(
             F.count(F.lit(1)).alias("rows"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import arrivals
 from quotelake.plans.common import (
     batches_of,
+    days_of,
     land_refined,
     raw_layer,
     read_refined,
@@ -17,7 +18,6 @@ from quotelake.plans.common import (
     report_failures,
     table,
 )
-from quotelake.plans.ingest_jobs import days_of
 
 log = logging.getLogger("quotelake.arrivals")
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import backfill, extracts, ingest
 from quotelake.operators.symbols import clean_symbols
-from quotelake.plans.common import raw_layer, report_failures, staged, table
-from quotelake.plans.ingest_jobs import days_of, refine_replaced_days
+from quotelake.plans.common import days_of, raw_layer, report_failures, staged, table
+from quotelake.plans.ingest_jobs import refine_replaced_days
 from quotelake.schema import RAW_COLUMNS
 from quotelake.session import new_location
 from quotelake.sources.history import RawLayer

@@ -13,6 +13,7 @@ from quotelake.operators import extracts, ingest
 from quotelake.operators.symbols import clean_symbols
 from quotelake.plans.common import (
     batches_of,
+    days_of,
     land_refined,
     raw_layer,
     read_refined,
@@ -107,11 +108,6 @@ def land_merged(layer: RawLayer, landed: DataFrame) -> DataFrame:
     return merged
 
 
-def days_of(rows: DataFrame) -> list[str]:
-    """The calendar days that rows are filed under, in order."""
-    return sorted(row["dt"] for row in rows.where(F.col("dt").isNotNull()).select("dt").distinct().collect())
-
-
 def ingest_latest_bars_job(
     spark: SparkSession, tables_dir: str, run_date=None, raw_root: str | None = None,
 ) -> DataFrame:

@@ -33,8 +33,12 @@ def _audited(
     spark: SparkSession, tables_dir: str, dt_from=None, dt_to=None, max_files: int = 0,
 ) -> DataFrame:
     objects = _objects(spark, tables_dir)
-    selected = m.select_partitions(m.list_partition_files(objects), dt_from, dt_to, max_files)
-    files = objects.select("path", "content").join(selected.select("path", "dt"), "path")
+    return audit_listed(objects, m.select_partitions(m.list_partition_files(objects), dt_from, dt_to, max_files))
+
+
+def audit_listed(objects: DataFrame, selected: DataFrame) -> DataFrame:
+    """The audit of the ``selected`` files of a manifest, with their days."""
+    files = objects.select("path", "content").join(selected.select("path"), "path", "left_semi")
     return m.audit_files(files).join(selected.select("path", "dt"), "path")
 
 

@@ -21,13 +21,23 @@ from quotelake.operators.refine import (
     lookback_slice,
     processing_date,
     refine_as_arrived,
-    refine_day,
     refine_range,
 )
 from quotelake.operators.compact import compact_raw_quotes
 from quotelake.session import new_location
-from quotelake.sources.sinks import write_raw
-from quotelake.plans.common import conformed_quotes, land_refined, raw_quotes, read_refined
+from quotelake.sources.sinks import path_exists, write_raw
+from quotelake.sources.tables import read_raw_quotes
+from quotelake.plans.common import (
+    batches_of,
+    conformed_quotes,
+    days_of,
+    land_refined,
+    raw_layer,
+    raw_quotes,
+    read_refined,
+    refine_batches,
+    staged,
+)
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 
 
@@ -97,13 +107,10 @@ def refine_day_job(
 
     Returns the day's refined rows as stored.
     """
-    raw = raw_quotes(spark, tables_dir)
-    conformed = conform_raw_quotes(raw)
-    day = _day_or_default(conformed, day)
-    quality.enforce_checks(quality.refine_checks(raw, day, lookback_days))
-    batches = conform_raw_quotes(rows_filed_between(raw, day, day))
-    refined = refine_day(conformed, day, lookback_days, batches=batches)
-    location = land_refined(refined, location)
+    layer = raw_layer(spark, tables_dir)
+    day = _day_or_default(conform_raw_quotes(layer.rows()), day)
+    quality.enforce_checks(quality.refine_checks(layer.rows(), day, lookback_days, layer.dated))
+    location = land_refined(refine_batches(layer, batches_of(layer, [day]), lookback_days), location)
     return read_refined(spark, location, [day])
 
 
@@ -147,8 +154,9 @@ def refresh_after_late_day_job(
     end = spark.range(1).select(
         day_key(F.date_add(F.to_date(F.lit(day)), lookback_days))
     ).first()[0]
-    batches = conform_raw_quotes(rows_filed_between(raw, day, end))
-    refined = refine_range(conform_raw_quotes(raw), day, end, lookback_days, batches=batches)
+    layer = raw_layer(spark, tables_dir)
+    batches = conform_raw_quotes(layer.filed_between(day, end)).where(F.col("dt").between(day, end))
+    refined = refine_batches(layer, batches, lookback_days)
     location = land_refined(refined, location, REFINED_PARTITIONING, publish_as=None)
     return read_refined(spark, location, partition_by=REFINED_PARTITIONING)
 
@@ -225,9 +233,19 @@ def refine_as_arrived_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_raw_quotes_job(
     spark: SparkSession, tables_dir: str, raw_root: str | None = None,
 ) -> DataFrame:
-    """One row per symbol and session date, the last delivered; rewritten by day."""
-    compacted = compact_raw_quotes(raw_quotes(spark, tables_dir)).cache()
-    write_raw(compacted.drop("trade_date"), raw_root or new_location(spark, "raw-compacted"))
+    """One row per symbol and session date, the last delivered; rewritten by day.
+
+    A day of ``raw_root`` whose rows all lost to later copies is left empty.
+    """
+    raw = raw_quotes(spark, tables_dir)
+    compacted = staged(compact_raw_quotes(raw), "compacted")
+    root = raw_root or new_location(spark, "raw-compacted")
+    write_raw(compacted.drop("trade_date"), root)
+    for day in sorted(set(days_of(raw)) - set(days_of(compacted))) if raw_root else ():
+        folder = f"{root.rstrip('/')}/dt={day}"
+        if path_exists(spark, folder):
+            nothing = read_raw_quotes(spark, root).drop("dt").limit(0)
+            spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(folder)
     return compacted
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import refine, reports
+from quotelake.operators.maintenance import list_partition_files, without_impossible_days
 from quotelake.plans.arrival_jobs import distinct_refine_requests_job
 from quotelake.plans.common import conformed_quotes, raw_quotes, table
 from quotelake.plans.ingest_jobs import clean_symbols_job, dedupe_bars_keep_last_job
-from quotelake.plans.maintenance_jobs import audit_timestamps_job
+from quotelake.plans.maintenance_jobs import audit_listed
 
 
 def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def reconcile_raw_with_vendor_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def daily_operations_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, notifications and files of every raw day."""
+    """Rows, notifications and files of every raw day; files of impossible days don't count."""
+    objects = without_impossible_days(table(spark, tables_dir, "raw_objects"))
     return reports.daily_operations(
         conformed_quotes(spark, tables_dir), distinct_refine_requests_job(spark, tables_dir),
-        audit_timestamps_job(spark, tables_dir))
+        audit_listed(objects, list_partition_files(objects)))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import serve
 from quotelake.operators.refine import refine_range
-from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
-from quotelake.plans.common import conformed_quotes, raw_quotes
+from quotelake.operators.conform import conform_raw_quotes
+from quotelake.plans.common import batches_of, conformed_quotes, days_of, raw_layer, refine_batches
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS
+from quotelake.sources.history import RawLayer, day_spans
 
 
 def latest_refined_day(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> str | None:
@@ -35,15 +36,33 @@ def latest_refined_day(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBA
     return None if found is None else found.isoformat()
 
 
+def latest_served_day(layer: RawLayer, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> str | None:
+    """``latest_refined_day`` of a layer, from its newest folders where its writes noted their sessions.
+
+    No day can give a later date than its last session or its own name, so days
+    are tried from the latest of these on until no other can be later.
+    """
+    spans = day_spans(layer.spark, layer.seed)
+    if spans is None:
+        return latest_refined_day(conform_raw_quotes(layer.rows()), lookback_days)
+    # Days without a stored key, then one row per calendar day.
+    limits = {day: day for day in days_of(conform_raw_quotes(layer.filed([])))}
+    limit = F.greatest("last_date", F.try_to_date("dt")).cast("string").alias("limit")
+    for row in spans.where(F.col("dt").isNotNull()).select("dt", limit).collect():
+        limits[row["dt"]] = max(row["limit"], limits.get(row["dt"], ""))
+    best = None
+    for day, last in sorted(limits.items(), key=lambda item: item[1], reverse=True):
+        if best is not None and best >= last:
+            break
+        found = latest_refined_day(batches_of(layer, [day]), lookback_days)
+        best = max(filter(None, (best, found)), default=None)
+    return best
+
+
 def _day_refined(spark: SparkSession, tables_dir: str, dt: str | None):
-    raw = raw_quotes(spark, tables_dir)
-    conformed = conform_raw_quotes(raw)
-    if dt is None:
-        dt = latest_refined_day(conformed)
-    if dt is None:
-        return refine_range(conformed).limit(0), ""
-    batches = conform_raw_quotes(rows_filed_between(raw, dt, dt))
-    return refine_range(conformed, dt, dt, batches=batches), dt
+    layer = raw_layer(spark, tables_dir)
+    dt = dt or latest_served_day(layer)
+    return refine_batches(layer, batches_of(layer, [dt] if dt else [])), dt or ""
 
 
 def top_returns_job(spark: SparkSession, tables_dir: str, dt: str | None = None, k: int = 10) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import day_key
 from quotelake.operators import arrivals
 from quotelake.operators.rewrites import changed_days, latest_days
-from quotelake.plans.common import batches_of, land_refined, read_refined, refine_batches, staged
-from quotelake.plans.ingest_jobs import days_of
+from quotelake.plans.common import batches_of, days_of, land_refined, read_refined, refine_batches, staged
 from quotelake.plans.rewrite_jobs import read_and_report
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 from quotelake.session import new_location

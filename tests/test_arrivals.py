@@ -54,3 +54,11 @@ def test_outcomes_and_requests(spark):
     assert len(requests) == 1
     assert (requests[0].dt, requests[0].dt_valid, requests[0].deliveries, requests[0].first_event_id) == \
         ("2026-03-08", True, 2, 1)
+
+
+def test_repeated_json_keys_are_valid(spark):
+    """Made-up bodies: one that repeats a key, one with a brace too many."""
+    body = json.dumps({"Records": [_record("raw/dt=2026-03-08/quotes.parquet")]})
+    events = spark.createDataFrame([(1, body[:-1] + ', "x": 1, "x": 2}'), (2, body + "}")], "event_id bigint, body string")
+    assert {(r.event_id, r.record_index, r.status) for r in arrivals.classify(events).collect()} == {
+        (1, 0, "accepted"), (2, -1, "failed")}

@@ -109,3 +109,12 @@ def test_merge_keeps_other_symbols_of_the_day(spark):
     ], cols)
     merged = {(r.ticker, r.Close) for r in merge_into_raw_day(stored, landed).collect()}
     assert merged == {("AAAA3.SA", 16.5), ("BBBB4.SA", 50.0), (None, 1.0), ("FFFF3.SA", 7.0)}
+
+
+def test_symbols_may_hold_the_separator(spark):
+    """Made-up symbols with two underscores keep them, whichever end the field is at."""
+    cells = spark.createDataFrame(
+        [(1, D1, field, 1.0) for field in ("A__B3.SA__Close", "Open__A__B3.SA", "C___Close", "A__B3.SA")],
+        "ingest_seq bigint, Date timestamp_ntz, field string, value double")
+    bars = {r.ticker: (r.open, r.close) for r in extracts.extract_bars(cells, _batches(spark)).collect()}
+    assert bars == {"A__B3.SA": (1.0, 1.0), "C_": (None, 1.0)}

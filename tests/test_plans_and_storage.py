@@ -66,6 +66,18 @@ def test_publish_adds_days_and_columns(spark, sf0001):
         spark.conf.unset("spark.sql.parquet.mergeSchema")
 
 
+def test_publishing_elsewhere_moves_the_table(spark, sf0001):
+    """The table then shows the new place only, and the files of the old one stay."""
+    refined = refine_range(conformed_quotes(spark, sf0001), "2025-12-29", "2025-12-31").cache()
+    name, root = "default.quotelake_test_moved", tempfile.mkdtemp(prefix="moved-")
+    for place, days in (("a", ["2025-12-29", "2025-12-30"]), ("b", ["2025-12-30", "2025-12-31"])):
+        own = refined.where(F.col("dt").isin(days))
+        land_refined(own, f"{root}/{place}", publish_as=name)
+        assert spark.table(name).select(refined.columns).exceptAll(own).count() == 0
+        assert spark.table(name).count() == own.count() > 0
+    assert read_stored_refined(spark, f"{root}/a").count() > 0
+
+
 def test_day_batch_filter_reaches_the_scan(spark, sf0001):
     from quotelake.operators.conform import conform_raw_quotes, rows_filed_between
     from quotelake.operators.refine import day_anchors

@@ -9,6 +9,8 @@ from quotelake.operators.conform import conform_raw_quotes
 from quotelake.operators.refine import refine_range
 from quotelake.plans import ingest_jobs
 from quotelake.plans.common import batches_of, raw_layer, read_refined, refine_batches
+from quotelake.plans.refine_jobs import compact_raw_quotes_job
+from quotelake.plans.serve_jobs import latest_refined_day, latest_served_day
 from quotelake.sources.history import RawLayer
 from quotelake.sources.sinks import write_raw
 from tests.oracle import assert_same_rows, duck_many
@@ -80,6 +82,29 @@ def test_bounded_refinement_reads_few_folders(spark, tmp_path):
     assert found.count() == want.count() and found.exceptAll(want).count() == 0
 
 
+def test_default_day_comes_from_the_newest_folders(spark, tmp_path):
+    """The newest made-up folders hold nothing that is refined, and one row has no stored day."""
+    rows = [bar(day, "AAAA3.SA", 1.0, day) for day in range(2, 16)]
+    rows += [bar(16, None, 1.0, 20), bar(1, "AAAA3.SA", 1.0, 21, filed=17), bar(17, None, 1.0, 22)]
+    write_raw(spark.createDataFrame(rows, RAW), str(tmp_path / "raw_quotes.parquet"))
+    layer = raw_layer(spark, str(tmp_path))
+    assert latest_served_day(layer) == latest_refined_day(conform_raw_quotes(layer.rows())) == "2026-03-15"
+    unfiled = bar(19, "BBBB4.SA", 1.0, 30)
+    write_raw(spark.createDataFrame([(*unfiled[:8], None, *unfiled[9:])], RAW), layer.seed)
+    assert latest_served_day(layer) == latest_refined_day(conform_raw_quotes(layer.rows())) == "2026-03-19"
+
+
+def test_compaction_empties_days_that_lost_all_rows(spark, tmp_path):
+    """A made-up bar of the 9th, filed on the 12th, loses to a later copy."""
+    root = str(tmp_path / "raw")
+    rows = [bar(9, "AAAA3.SA", 1.0, 1, filed=12), bar(9, "AAAA3.SA", 2.0, 2), bar(10, "AAAA3.SA", 3.0, 3)]
+    spark.createDataFrame(rows, RAW).write.parquet(str(tmp_path / "raw_quotes.parquet"))
+    write_raw(spark.createDataFrame(rows, RAW), root)
+    assert compact_raw_quotes_job(spark, str(tmp_path), root).count() == 2
+    assert {(row.dt, row.Close) for row in RawLayer(spark, root).rows().collect()} == {
+        ("2026-03-09", 2.0), ("2026-03-10", 3.0)}
+
+
 def test_replaced_days_hide_the_seed(spark, tmp_path):
     seed, root = str(tmp_path / "raw_quotes.parquet"), str(tmp_path / "raw")
     spark.createDataFrame([bar(9, "AAAA3.SA", 1.0, 1), bar(10, "AAAA3.SA", 2.0, 2)], RAW).write.parquet(seed)

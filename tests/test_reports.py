@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quotelake.plans import arrival_jobs, maintenance_jobs, report_jobs
 from quotelake.plans.common import conformed_quotes
 
@@ -19,3 +21,14 @@ def test_daily_operations_count_each_source(spark, sf0001):
             rows[day], notified[day], stored[day], unreadable[day])
         expected = {(True, False): "never_triggered", (False, True): "nothing_to_refine", (False, False): "file_only"}
         assert r.status == expected.get((r.raw_rows > 0, r.notifications > 0), "ok")
+
+
+def test_files_of_impossible_days_do_not_stop_the_report(spark, sf0001, tmp_path):
+    """The same tables with a made-up file of 30 February."""
+    for name in ("raw_quotes", "arrival_events"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    objects = spark.read.parquet(f"{sf0001}/raw_objects.parquet")
+    bad = objects.limit(1).withColumn("path", F.lit("s3a://bucket/raw/dt=2025-02-30/quotes.parquet"))
+    objects.unionByName(bad).write.parquet(str(tmp_path / "raw_objects.parquet"))
+    got, want = (report_jobs.daily_operations_report_job(spark, str(folder)) for folder in (tmp_path, sf0001))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
