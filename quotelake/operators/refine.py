@@ -31,8 +31,8 @@ from quotelake.schema import (
 )
 
 # Widest window bucket, in calendar days, and the rows a bucket aims at: a
-# symbol with more rows per day than fit gets narrower buckets (down to a
-# day), so a heavily refreshed symbol is spread over many tasks.
+# symbol with more rows per day than fit gets narrower buckets, down to a range
+# of arrivals within a day, so a heavily refreshed symbol is spread over many tasks.
 BUCKET_DAYS = 32
 ROWS_PER_BUCKET = 1_000_000
 
@@ -84,19 +84,40 @@ def day_anchors(conformed: DataFrame, start: str | None, end: str | None) -> Dat
 
 
 def bucket_widths(history: DataFrame, bucket_days: int, rows_per_bucket: int) -> DataFrame:
-    """Per ticker: calendar days per window bucket.
+    """Per ticker: calendar days per window bucket, and days to be cut further.
 
     A symbol with few rows per day gets ``bucket_days``-wide buckets; a
     symbol refreshed many times a day gets narrower ones, down to one day,
-    so that a bucket holds about ``rows_per_bucket`` rows.  One row per
-    ticker.
+    so that a bucket holds about ``rows_per_bucket`` rows.  ``_cuts`` maps each
+    day with more rows than that to its first and last ``ingest_seq`` and the
+    number of ranges to cut it into; it is null for nearly all symbols.
+    One row per ticker.
     """
     ud = F.unix_date("trade_date")
     stats = history.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("_n"), (F.max(ud) - F.min(ud) + 1).alias("_days"))
+    # At most one ticker per rows_per_bucket rows.
+    large = F.broadcast(stats.where(F.col("_n") > rows_per_bucket).select("ticker"))
+    parts = F.ceil(F.count(F.lit(1)) / rows_per_bucket)
+    cuts = (
+        history.join(large, "ticker", "left_semi").groupBy("ticker", "trade_date").agg(
+            F.struct(F.min("ingest_seq").alias("low"), F.max("ingest_seq").alias("high"), parts.alias("parts"))
+            .alias("_cut"))
+        .where(F.col("_cut.parts") > 1)
+        .groupBy("ticker").agg(F.map_from_entries(F.collect_list(F.struct("trade_date", "_cut"))).alias("_cuts"))
+    )
     per_day = F.col("_n") / F.col("_days")
     width = F.greatest(F.lit(1), F.least(F.lit(bucket_days), F.floor(F.lit(rows_per_bucket) / per_day)))
-    return stats.select("ticker", width.cast("int").alias("_width"))
+    return stats.join(F.broadcast(cuts), "ticker", "left").select(
+        "ticker", F.when(F.col("_cuts").isNull(), width).otherwise(1).cast("int").alias("_width"), "_cuts")
+
+
+def bucket_of() -> Column:
+    """A row's window bucket from its ticker's ``_width`` and ``_cuts``; later rows never have lower ones."""
+    cut = F.col("_cuts")[F.col("trade_date")]
+    place = F.floor((F.col("ingest_seq") - cut["low"]) * cut["parts"] / (cut["high"] - cut["low"] + 1))
+    days = F.floor(F.unix_date("trade_date") / F.col("_width")).cast("long")
+    return days * F.lit(1 << 32) + F.coalesce(place, F.lit(0))
 
 
 def indicator_columns(preceding: list[Column]) -> list[Column]:
@@ -138,8 +159,7 @@ def with_indicators(
         raise ValueError("bucket_days and rows_per_bucket must be positive")
     keep = MA_ROWS - 1
     widths = bucket_widths(history, bucket_days, rows_per_bucket)
-    rows = history.join(widths, "ticker").withColumn(
-        "_bucket", F.floor(F.unix_date("trade_date") / F.col("_width"))).drop("_width")
+    rows = history.join(widths, "ticker").withColumn("_bucket", bucket_of()).drop("_width", "_cuts")
 
     last_first = Window.partitionBy("ticker", "_bucket").orderBy(F.desc("trade_date"), F.desc("ingest_seq"))
     tails = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import backfill, extracts, ingest
 from quotelake.operators.symbols import clean_symbols
-from quotelake.plans.common import days_of, raw_layer, report_failures, staged, table
+from quotelake.plans.common import days_of, raw_layer, report_failures, table
 from quotelake.plans.ingest_jobs import refine_replaced_days
 from quotelake.schema import RAW_COLUMNS
 from quotelake.session import new_location
@@ -57,9 +57,11 @@ def land_backfill(layer: RawLayer, rows: DataFrame) -> list[str]:
     Days without bars are not touched; rows are sorted by ``dt, ticker,
     Date`` within the files.
     """
-    bars = staged(rows.drop("run_id").dropDuplicates(["ticker", "Date"]), "backfilled")
+    bars = rows.drop("run_id").dropDuplicates(["ticker", "Date"]).cache()
     layer.write(bars)
-    return days_of(bars)
+    days = days_of(bars)
+    bars.unpersist()
+    return days
 
 
 def backfill_range_job(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:

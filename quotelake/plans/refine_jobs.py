@@ -36,7 +36,6 @@ from quotelake.plans.common import (
     raw_quotes,
     read_refined,
     refine_batches,
-    staged,
 )
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 
@@ -238,7 +237,7 @@ def compact_raw_quotes_job(
     A day of ``raw_root`` whose rows all lost to later copies is left empty.
     """
     raw = raw_quotes(spark, tables_dir)
-    compacted = staged(compact_raw_quotes(raw), "compacted")
+    compacted = compact_raw_quotes(raw).cache()
     root = raw_root or new_location(spark, "raw-compacted")
     write_raw(compacted.drop("trade_date"), root)
     for day in sorted(set(days_of(raw)) - set(days_of(compacted))) if raw_root else ():

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.conform import MissingColumn, conform_raw_quotes
-from quotelake.operators.refine import RefineError, refine_day, refine_range
+from quotelake.operators.refine import RefineError, bucket_of, bucket_widths, refine_day, refine_range
 from quotelake.plans.common import conformed_quotes
 
 DAYS = ["2026-03-02", "2026-03-03", "2026-03-04", "2026-03-05", "2026-03-06",
@@ -114,3 +114,16 @@ def test_preview_rows_come_from_the_refined_table(spark, sf0001):
     whole = refine_range(conformed_quotes(spark, sf0001))
     assert preview.count() == min(20, whole.count())
     assert preview.exceptAll(whole).count() == 0
+
+
+def test_one_large_symbol_day_is_spread(spark):
+    """A made-up symbol with 3,000 bars on one of its days: many window buckets, the same rows."""
+    rows = [(dt.datetime(2026, 3, day), "A.SA", float(n % 97) if n % 5 else None, f"2026-03-{day:02d}", 5000 * day + n)
+            for day in range(2, 12) for n in range(3000 if day == 6 else 3)]
+    conformed = conform_raw_quotes(spark.createDataFrame(
+        rows, "Date timestamp_ntz, ticker string, Close double, dt string, ingest_seq bigint"))
+    widths = bucket_widths(conformed, 32, 100)
+    sizes = conformed.join(widths, "ticker").groupBy(bucket_of().alias("b")).count().collect()
+    assert len(sizes) == 9 + 30 and max(row["count"] for row in sizes) == 100
+    cut, whole = (refine_range(conformed, rows_per_bucket=n) for n in (100, 10_000))
+    assert cut.count() == whole.count() and cut.exceptAll(whole).isEmpty()
