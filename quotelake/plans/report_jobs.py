@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import refine, reports
+from quotelake.operators import history, refine, reports
 from quotelake.operators.maintenance import list_partition_files, without_impossible_days
 from quotelake.plans.arrival_jobs import distinct_refine_requests_job
 from quotelake.plans.common import conformed_quotes, raw_quotes, table
@@ -40,3 +40,18 @@ def daily_operations_report_job(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.daily_operations(
         conformed_quotes(spark, tables_dir), distinct_refine_requests_job(spark, tables_dir),
         audit_listed(objects, list_partition_files(objects)))
+
+
+def adjusted_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole price history, adjusted for splits and dividends."""
+    return history.adjusted_prices(raw_quotes(spark, tables_dir))
+
+
+def bar_revision_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each bar with the span in which it was current."""
+    return history.bar_revisions(raw_quotes(spark, tables_dir), table(spark, tables_dir, "raw_landings"))
+
+
+def symbol_risk_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return, volatility, deepest loss and beta of each symbol."""
+    return history.symbol_risk(adjusted_price_history_job(spark, tables_dir))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quotelake.operators import arrivals_sql, extracts_sql, maintenance_sql, refine_sql, reports_sql
+from quotelake.operators import arrivals_sql, extracts_sql, history_sql, maintenance_sql, refine_sql, reports_sql
 from quotelake.operators.refine import refine_range
 from quotelake.plans import (
     arrival_jobs,
@@ -54,6 +54,9 @@ CASES = [
     ("longer_bars", report_jobs.weekly_monthly_bars_job, reports_sql.WEEKLY_MONTHLY_BARS_SQL),
     ("stale_days", report_jobs.stale_refined_days_job, reports_sql.STALE_DAYS_SQL),
     ("reconcile", report_jobs.reconcile_raw_with_vendor_job, reports_sql.RECONCILE_WITH_VENDOR_SQL),
+    ("adjusted_prices", report_jobs.adjusted_price_history_job, history_sql.ADJUSTED_PRICE_HISTORY_SQL),
+    ("bar_revisions", report_jobs.bar_revision_history_job, history_sql.BAR_REVISION_HISTORY_SQL),
+    ("symbol_risk", report_jobs.symbol_risk_report_job, history_sql.SYMBOL_RISK_REPORT_SQL),
     ("select_files", maintenance_jobs.select_partitions_job, maintenance_sql.SELECT_PARTITIONS_SQL),
 ]
 
