@@ -10,12 +10,15 @@ edit distance.  Short items have no budget and count only as whole words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.staging import staged
+
 ERROR_RATE = 0.05
 LEAST_CHARS = 25
 #: Characters of benchmark items searched for in one pass over the documents.
@@ -144,7 +147,7 @@ def benchmark_matches(
     for block in range(blocks):
         rows = dealt.filter(F.col("_block") == block).collect()
         wanted = sorted(
-            (row["item_id"], text) for row in rows if (text := normalised(row["text"])))
+            ((row["item_id"], text) for row in rows if (text := normalised(row["text"]))), key=itemgetter(1))
 
         def search(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(wanted, error_rate, least_chars)
@@ -161,5 +164,8 @@ def benchmark_matches(
                     names=["doc_id", "item_id", "distance", "start", "length"])
 
         part = docs.mapInArrow(search, MATCH)
+        if blocks > 1:
+            # Written before the next block comes to the driver.
+            part = staged(part, "matches")
         found = part if found is None else found.unionByName(part)
     return found

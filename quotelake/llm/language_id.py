@@ -25,8 +25,14 @@ SAMPLE = 1500
 PASSES = 3
 RATE, SMOOTH, L1, L2 = 0.5, 1.0, 2e-4, 1e-3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and some numbers that are no digits.
+LETTERLIKE = re.compile(r"[^\W\d_]")
 PIECE = 1 << 18
+GAP = "\n" * (max(ORDERS) - 1)
+
+
+def has_letter(text: str | None) -> bool:
+    return bool(text) and any(found[0].isalpha() for found in LETTERLIKE.finditer(text))
 
 
 @dataclass(frozen=True)
@@ -41,27 +47,31 @@ class LanguageModel:
 def ngram_features(texts: list[str]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """Hashed n-grams of lower-cased texts: (texts, features, where each text's features start).
 
-    A text of more than ``PIECE`` characters comes in several pieces, and
-    n-grams across their borders are left out.
+    A text of more than ``PIECE`` characters comes in several pieces.  Each
+    reaches into the next as far as its last n-grams do, so none is lost or
+    counted twice.
     """
     own, parts, held = [], [], 0
-    pieces = ((k, text[at: at + PIECE]) for k, text in enumerate(texts) for at in range(0, len(text), PIECE))
-    for k, part in pieces:
-        own.append(k)
-        parts.append(part.lower())
-        held += len(part)
-        if held >= PIECE:
-            yield _features(own, parts)
-            own, parts, held = [], [], 0
+    for k, text in enumerate(texts):
+        text = text.lower()
+        for at in range(0, len(text), PIECE):
+            own.append(k)
+            parts.append(text[at: at + PIECE + len(GAP)])
+            held += len(parts[-1])
+            if held >= PIECE:
+                yield _features(own, parts)
+                own, parts, held = [], [], 0
     if own:
         yield _features(own, parts)
 
 
 def _features(own: list[int], parts: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """All orders of n-grams side by side at each character; line breaks part the texts."""
-    gap = "\n" * (max(ORDERS) - 1)
-    codes = np.frombuffer((gap.join(parts) + gap).encode("utf-32-le", "replace"), np.uint32)
-    starts = np.concatenate([[0], np.cumsum([len(p) + len(gap) for p in parts])])[:-1]
+    """All orders of n-grams side by side at each character; line breaks part the texts.
+
+    Only those are kept that begin at one of a part's first ``PIECE`` characters;
+    later ones are in the next part, too.
+    """
+    codes = np.frombuffer((GAP.join(parts) + GAP).encode("utf-32-le", "replace"), np.uint32)
     total, grams = np.zeros(len(codes), np.uint32), []
     for order in ORDERS:
         ahead = np.zeros_like(codes)
@@ -69,7 +79,11 @@ def _features(own: list[int], parts: list[str]) -> tuple[list[int], np.ndarray,
         total = (total + ahead + np.uint32(order)) * np.uint32(0x9E3779B1)
         total = total ^ (total >> np.uint32(15))
         grams.append((total * np.uint32(0x85EBCA77)) >> np.uint32(16))
-    return own, np.stack(grams, axis=1), starts
+    grams = np.stack(grams, axis=1)
+    sizes = np.array([len(part) + len(GAP) for part in parts])
+    kept = np.minimum(sizes - len(GAP), PIECE)
+    at = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return own, grams[at < np.repeat(kept, sizes)], np.cumsum(kept) - kept
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +173,12 @@ def train_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageM
     found = np.array(list(frequencies))
     idf[found] = np.log((1 + texts) / (1 + np.array(list(frequencies.values())))) + 1
 
+    # Of large languages only the rows with the lowest hashes are ranked, twice as many as needed and some more.
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_all"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    few = place * F.col("_all") <= 2 * sample + 100
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("_n", F.row_number().over(drawn)).filter(
+    chosen = labelled.select("doc_id", "lang").join(counts, "lang").where(few).withColumn("_n", F.row_number().over(drawn)).filter(
         F.col("_n") <= sample).select("doc_id").distinct()
 
     def fit(table: pa.Table) -> pa.Table:
@@ -209,7 +227,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            lettered = [k for k, text in enumerate(texts) if model.languages and text and LETTER.search(text)]
+            lettered = [k for k, text in enumerate(texts) if model.languages and has_letter(text)]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if lettered:
                 shares = language_scores([texts[k] for k in lettered], model)

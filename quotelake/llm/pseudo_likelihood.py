@@ -12,9 +12,9 @@ so a prediction costs two small softmaxes.  A word that shares its token has the
 token's probability times the word's share of the token's places in the corpus,
 so the probabilities of all words add up to 1.
 
-Training goes over every document.  Each task trains a copy of the network on
-masked places of its own texts, and the copies are averaged by their number of
-places; this is repeated for some rounds.
+Training goes over every word place of every document.  The places are dealt to
+rounds.  In each, every task trains a copy of the network on its own texts'
+places, and the copies are averaged by their number of places.
 """
 
 from __future__ import annotations
@@ -36,9 +36,8 @@ LEAST_GROUPS = 32
 RARE = 64
 AROUND = (-2, -1, 1, 2)
 WIDTH = 24
-MASKED = 0.15
 ROUNDS = 2
-BATCH = 2048
+BATCH = 8192
 RATE = 0.05
 CHUNK = 1 << 15
 
@@ -256,8 +255,8 @@ def train_network(texts: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) ->
             squares = [np.full_like(part, 1e-6) for part in own.parts()]
             for number, batch in enumerate(batches):
                 tokens, starts = _tokens(batch.column("tokens"))
-                rng = np.random.default_rng([round_, number, len(tokens)])
-                chosen = np.flatnonzero(rng.random(len(tokens)) < MASKED / rounds)
+                rng = np.random.default_rng([number, len(tokens)])
+                chosen = np.flatnonzero(rng.integers(0, rounds, len(tokens)) == round_)
                 rng.shuffle(chosen)
                 for at in range(0, len(chosen), BATCH):
                     masked = chosen[at: at + BATCH]

@@ -71,9 +71,11 @@ def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS) -
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-def with_shard(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS) -> DataFrame:
-    """Whole rows of ``docs`` with their ``shard``; no row moves."""
-    return docs.withColumn("shard", rendezvous_shard(F.col("doc_id"), weights))
+def with_shard(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS, name: str = "shard") -> DataFrame:
+    """Whole rows of ``docs`` with their shard in a new column ``name``; no row moves."""
+    if name.lower() in map(str.lower, docs.columns):
+        raise ValueError(f"the documents have a column {name} already; pass another name")
+    return docs.withColumn(name, rendezvous_shard(F.col("doc_id"), weights))
 
 
 def write_shards(docs: DataFrame, location: str, weights: Sequence[float] = (1.0,) * SHARDS) -> None:

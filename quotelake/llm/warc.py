@@ -61,8 +61,9 @@ def warc_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     first = pages.groupBy("_digest").agg(F.min("page_id").alias("_first"))
     repeats = pages.select("page_id", "_digest", "_bytes").join(first, "_digest").filter(
         (F.col("page_id") != F.col("_first")) & (F.col("_bytes") >= least_bytes)
-    ).select(F.col("page_id").alias("_repeat"), "_first").distinct()
-    pages = pages.join(repeats, F.col("page_id") == F.col("_repeat"), "left")
+    ).select(F.col("page_id").alias("_repeat"), F.col("_digest").alias("_same"), "_first").distinct()
+    pages = pages.join(
+        repeats, (F.col("page_id") == F.col("_repeat")) & (F.col("_digest") == F.col("_same")), "left")
 
     again = F.col("_first").isNotNull()
     http = F.concat(
@@ -114,7 +115,7 @@ def index_entry(archive: str, offset: int, length: int, headers: dict[str, str],
 
     The payload of a response is measured and hashed; an error is raised if its headers say otherwise.
     """
-    page = re.compile(r"<urn:page:(\d+)>")
+    page = re.compile(r"<urn:page:(-?\d+)>")
     head = bytes(block[:1024]).partition(b"\r\n\r\n")[0]
     size, digest = int(head.decode().rpartition("Content-Length: ")[2]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
     if headers["WARC-Type"] == "response":

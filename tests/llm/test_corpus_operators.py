@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows among them."""
 
+import base64
 import hashlib
 import random
 import re
@@ -350,3 +351,52 @@ def test_damaged_payloads_are_noticed(spark):
 def test_license_repeated_in_a_row(spark):
     docs = spark.createDataFrame([(n, "mit license " * n) for n in range(1, 8)], "doc_id long, text string")
     assert {r.labels for r in licenses.license_scan(docs).collect()} == {"mit"}
+
+
+def test_numbers_are_no_letters():
+    assert [language_id.has_letter(text) for text in (None, "", "½ ² Ⅷ ① 12_", "½ é", "漢")] == [
+        False, False, False, True, True]
+
+
+def test_long_texts_lose_no_ngrams(monkeypatch):
+    """A made-up text in pieces of 7 characters has the features that it has as a whole."""
+    texts = ["İstanbul and some more words, twice over", "short", "seven!!", "eightish", "nine char"]
+
+    def features():
+        held = {k: [] for k in range(len(texts))}
+        for own, grams, starts in language_id.ngram_features(texts):
+            for k, low, high in zip(own, starts, [*starts[1:], len(grams)], strict=True):
+                held[k] += grams[low:high].tolist()
+        return held
+
+    whole = features()
+    monkeypatch.setattr(language_id, "PIECE", 7)
+    assert features() == whole
+
+
+def test_repeated_page_ids_keep_their_payloads(spark):
+    """Made-up pages: one id with two payloads, and a negative id."""
+    pages = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b"), (-3, "c")], "page_id long, html string") \
+        .selectExpr("*", "'http://a.example/' url", "timestamp_seconds(1) captured_at")
+    found = warc.archive_pages(pages, new_location(spark, "warc")).collect()
+    digests = {hashlib.sha1(text.encode()).hexdigest(): text for text in "abc"}
+    assert sorted((r.page_id, digests[base64.b32decode(r.payload_digest).hex()], r.record_type, r.refers_to)
+                  for r in found) == [(-3, "c", "response", None), (1, "a", "response", None), (1, "b", "response", None),
+                                      (2, "a", "revisit", 1), (2, "b", "revisit", 1)]
+
+
+@pytest.mark.parametrize("block_chars", [4_000_000, 30])
+def test_benchmark_items_without_ids(spark, block_chars):
+    """Made-up items, two of them without an id."""
+    items = ["the harbour clock strikes seven", "a lantern swings above the quay", "nine gulls follow the last boat"]
+    docs = spark.createDataFrame([(k, f"So {text} again.") for k, text in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(zip([None, None, 3], items)), "item_id long, text string")
+    found = decontaminate.benchmark_matches(docs, benchmark, block_chars=block_chars).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, None), (1, None), (2, 3)]
+
+
+def test_shards_keep_other_columns(spark):
+    docs = spark.createDataFrame([(1, "mine")], "doc_id long, shard string")
+    with pytest.raises(ValueError):
+        sharding.with_shard(docs)
+    assert sharding.with_shard(docs, name="part").first().shard == "mine"
