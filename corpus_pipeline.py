@@ -29,9 +29,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group; of rows that repeat an id, one."""
     first = ngram_jaccard_join(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,8 +46,14 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's shard; all readings of a document share it."""
-    return with_shard(docs)
+    """Add each document's shard; all readings of a document share it.
+
+    The column is ``shard``, with underscores in front where documents have one already.
+    """
+    name = "shard"
+    while name in docs.columns:
+        name = f"_{name}"
+    return with_shard(docs, name=name)
 
 
 STAGES = [
