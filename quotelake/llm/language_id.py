@@ -174,11 +174,12 @@ def train_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageM
     idf[found] = np.log((1 + texts) / (1 + np.array(list(frequencies.values())))) + 1
 
     # Of large languages only the rows with the lowest hashes are ranked, twice as many as needed and some more.
+    # The counts have a row per language, of which the model holds all weights.
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_all"))
     place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     few = place * F.col("_all") <= 2 * sample + 100
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").join(counts, "lang").where(few).withColumn("_n", F.row_number().over(drawn)).filter(
+    chosen = labelled.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(few).withColumn("_n", F.row_number().over(drawn)).filter(
         F.col("_n") <= sample).select("doc_id").distinct()
 
     def fit(table: pa.Table) -> pa.Table:
