@@ -1,7 +1,8 @@
 """Find license phrases in documents by diagonal voting.
 
-Every pair of neighbouring words of every document is joined, by hash, to its
-positions in the license templates.  A hit votes for a diagonal: the place in
+Templates are short phrases and whole license texts.  Every run of two words of
+every document is joined, by hash, to its positions in the phrases, and every
+run of four words to its positions in the texts.  A hit votes for a diagonal: the place in
 the document minus the place in the template.  A template that stands in a
 document gathers its votes on one diagonal, or on neighbouring ones where words
 were added or left out; such diagonals are merged, and the span is verified by
@@ -10,9 +11,14 @@ the share of the template that it covers.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.llm.license_texts import LICENSE_TEXTS
+
 #: Phrases that count only where all of their words stand in a row.
 BASE_PHRASES = {
     "cc by": "cc-by",
@@ -33,14 +39,16 @@ TEMPLATES = {
     "this work is dedicated to the public domain": "public-domain",
 }
 LEAST_SHARE = 0.75
-#: Words that may be added or left out between two parts of a span.
+#: Words that may be added or left out between two parts of a span; for long templates, a share of their length.
 SLACK = 2
+SLACK_SHARE = 1 / 16
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text in lower case."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    """The words of a text, with A-Z in lower case."""
+    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
 def word_pairs(words: Column) -> Column:
@@ -48,20 +56,30 @@ def word_pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
 
 
-def template_positions(spark: SparkSession) -> DataFrame:
-    """(pair, label, base, template, at, pairs): where each word pair stands in each template."""
-    rows = [(k, phrase, label, label_set is BASE_PHRASES)
-            for label_set in (BASE_PHRASES, TEMPLATES)
-            for k, (phrase, label) in enumerate(label_set.items(), 100 * (label_set is TEMPLATES))]
-    templates = spark.createDataFrame(rows, "template int, phrase string, label string, base boolean").withColumn(
-        "words", words_of(F.col("phrase")))
-    return templates.withColumn("pairs", F.size("words") - 1).select(
-        "template", "label", "base", "pairs", F.posexplode(word_pairs(F.col("words"))).alias("at", "pair")
-    ).filter("at < pairs")
+def word_fours(pairs: Column) -> Column:
+    """A hash for each word and the next three, from the hashes of word pairs."""
+    return F.zip_with(pairs, F.slice(pairs, 3, F.greatest(F.size(pairs), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+
+
+def template_positions(spark: SparkSession, texts: Mapping[str, str]) -> DataFrame:
+    """(run, label, base, template, at, runs): where each run of words stands in each template."""
+    kinds = [(BASE_PHRASES, True, 2), (TEMPLATES, False, 2), (texts, False, 4)]
+    rows = [(phrase, label, base, width) for known, base, width in kinds for phrase, label in known.items()]
+    templates = spark.createDataFrame(
+        [(k, *row) for k, row in enumerate(rows)],
+        "template int, phrase string, label string, base boolean, width int")
+    runs = templates.withColumn("words", words_of(F.col("phrase"))).withColumn("pairs", word_pairs(F.col("words")))
+    return runs.withColumn("runs", F.size("words") - F.col("width") + 1).select(
+        "template", "label", "base", "runs",
+        F.posexplode(F.when(F.col("width") == 2, F.col("pairs")).otherwise(word_fours(F.col("pairs")))).alias("at", "run")
+    ).filter("at < runs")
+
 
+def license_scan(docs: DataFrame, texts: Mapping[str, str] = LICENSE_TEXTS) -> DataFrame:
+    """License phrases and license texts in every document (doc_id, text).
 
-def license_scan(docs: DataFrame) -> DataFrame:
-    """License phrases in every document (doc_id, text).
+    ``texts`` has a label for each license text to look for, which needs four
+    words at least.  A text is found if the document has most of its wording in order.
 
     Returns a row per input row: ``doc_id``; ``n_words``; ``n_base``, how often
     a base phrase stands in the text; ``first_word`` and ``last_word``, where
@@ -77,31 +95,37 @@ def license_scan(docs: DataFrame) -> DataFrame:
     # The end of the text is a place like any other, so each document has a hit there.
     ends = spark.range(1).select(
         F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("base"),
-        F.lit(1).alias("pairs"), F.lit(0).alias("at"), end.alias("pair"))
-    places = template_positions(spark).unionByName(ends)
+        F.lit(1).alias("runs"), F.lit(0).alias("at"), end.alias("run"))
+    places = template_positions(spark, texts).unionByName(ends)
 
+    # Pairs stand first, then runs of four words, as many, and the end last.
+    runs = F.concat("_pairs", word_fours(F.col("_pairs")), F.array(end))
+    n = F.col("_n")
     hits = (
         docs.select("doc_id", words_of(F.col("text")).alias("_words"))
         .withColumn("_row", F.monotonically_increasing_id())
-        .select("_row", "doc_id", F.posexplode(F.concat(word_pairs(F.col("_words")), F.array(end))).alias("word", "pair"))
-        .join(F.broadcast(places), "pair")
+        .select("_row", "doc_id", word_pairs(F.col("_words")).alias("_pairs"))
+        .select("_row", "doc_id", F.size("_pairs").alias("_n"), F.posexplode(runs).alias("_at", "run"))
+        .join(F.broadcast(places), "run")
+        .withColumn("word", F.col("_at") - F.when(F.col("_at") < n, 0).otherwise(n))
         .repartition("_row")
     )
-    diagonals = hits.groupBy("_row", "doc_id", "template", "label", "base", "pairs", (F.col("word") - F.col("at")).alias("diagonal")).agg(
+    diagonals = hits.groupBy("_row", "doc_id", "template", "label", "base", "runs", (F.col("word") - F.col("at")).alias("diagonal")).agg(
         F.count(F.lit(1)).alias("votes"), F.min("word").alias("first"), F.max("word").alias("last"))
 
+    slack = F.greatest(F.lit(SLACK), F.floor(F.col("runs") * SLACK_SHARE))
     along = Window.partitionBy("_row", "template").orderBy("diagonal")
     # A diagonal that covers its template is a span of its own, so copies in a row stay apart.
-    whole = F.col("votes") >= F.col("pairs")
-    apart = F.col("base") | whole | F.lag(whole).over(along) | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK) \
+    whole = F.col("votes") >= F.col("runs")
+    apart = F.col("base") | whole | F.lag(whole).over(along) | (F.col("diagonal") - F.lag("diagonal").over(along) > slack) \
         | F.lag("diagonal").over(along).isNull()
     spans = diagonals.withColumn("_new", apart.cast("int")).withColumn(
-        "_span", F.sum("_new").over(along)).groupBy("_row", "doc_id", "template", "label", "base", "pairs", "_span").agg(
+        "_span", F.sum("_new").over(along)).groupBy("_row", "doc_id", "template", "label", "base", "runs", "_span").agg(
         F.min("diagonal").alias("start"), F.sum("votes").alias("votes"),
         (F.max("last") - F.min("first") + 1).alias("length"))
-    share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
-    close = F.col("length") <= F.col("pairs") + SLACK * 2
-    holds = F.when(F.col("base"), F.col("votes") == F.col("pairs")).otherwise((share >= LEAST_SHARE) & close)
+    share = F.least(F.col("votes") / F.col("runs"), F.lit(1.0))
+    close = F.col("length") <= F.col("runs") + slack * 2
+    holds = F.when(F.col("base"), F.col("votes") == F.col("runs")).otherwise((share >= LEAST_SHARE) & close)
     real = holds & (F.col("template") >= 0)
     base = real & F.col("base")
 
