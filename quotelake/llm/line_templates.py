@@ -40,18 +40,19 @@ def masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), FIELD).otherwise(token))
 
 
-def _recurring(rows: DataFrame, key: list[str], least_docs: int) -> DataFrame:
+def _recurring(rows: DataFrame, key: list[str], least_docs: int, least_long_docs: int) -> DataFrame:
     """Keys that enough texts have, and how many do; a text counts once, however often it has the key.
 
-    Keys of long lines need ``LEAST_LONG_DOCS`` texts, others ``least_docs``.
+    Keys of long lines need ``least_long_docs`` texts, others ``least_docs``.
     """
-    least = F.when(F.col("_long"), min(LEAST_LONG_DOCS, least_docs)).otherwise(least_docs)
+    least = F.when(F.col("_long"), least_long_docs).otherwise(least_docs)
     return rows.select("_row", "_long", *key).distinct().groupBy("_long", *key).agg(
         F.count(F.lit(1)).alias("_docs")).filter(F.col("_docs") >= least).drop("_long")
 
 
 def drop_template_lines(
-    docs: DataFrame, least_docs: int = LEAST_DOCS, leading: int = LEADING, least_constant: float = LEAST_CONSTANT
+    docs: DataFrame, least_docs: int = LEAST_DOCS, leading: int = LEADING, least_constant: float = LEAST_CONSTANT,
+    long: int = LONG, least_long_docs: int = LEAST_LONG_DOCS,
 ) -> DataFrame:
     """``docs`` (doc_id, text) without the lines of templates that recur across documents.
 
@@ -59,7 +60,7 @@ def drop_template_lines(
     ``text``, the lines that stay.
 
     A template recurs if at least ``least_docs`` different texts have it, or
-    ``LEAST_LONG_DOCS`` where it has over ``LONG`` tokens; so copies of a whole
+    ``least_long_docs`` where it has over ``long`` tokens; so copies of a whole
     document don't cost it its lines.  Only templates with a share of
     ``least_constant`` constant tokens count.  One of these must come after the
     ``leading`` tokens, unless only fields with digits do: sentences that just
@@ -71,9 +72,9 @@ def drop_template_lines(
     lines = docs.withColumn("_copy", F.monotonically_increasing_id()).select(
         "_row", "_copy", F.posexplode(F.split("text", "\n")).alias("_line", "_content"))
     parsed = lines.withColumn("_tokens", tokens_of(F.col("_content"))).filter(F.size("_tokens") > 0).select(
-        "_row", "_copy", "_line", "_content", (F.size("_tokens") > LONG).alias("_long"),
+        "_row", "_copy", "_line", "_content", (F.size("_tokens") > long).alias("_long"),
         F.xxhash64(F.size("_tokens"), masked(F.slice("_tokens", 1, leading))).alias("_leaf"))
-    candidates = staged(parsed.join(_recurring(parsed, ["_leaf"], least_docs).withColumnRenamed("_docs", "_leaf_docs"), "_leaf"), "lines")
+    candidates = staged(parsed.join(_recurring(parsed, ["_leaf"], least_docs, least_long_docs).withColumnRenamed("_docs", "_leaf_docs"), "_leaf"), "lines")
 
     # A leaf's texts share its leading tokens, so these are constants already; only later ones are counted.
     def constant(token: Column) -> Column:
@@ -90,7 +91,7 @@ def drop_template_lines(
         *line, "_leaf_docs", F.xxhash64("_leaf", "_token.at", "_token.token").alias("_key"))
     # How many of the shares each token reaches; it is constant under these.
     reached = sum((F.col("_docs") >= share * F.col("_leaf_docs")).cast("int") for share in SHARES)
-    constants = tokens.join(_recurring(tokens, ["_key"], least_docs), "_key").select(
+    constants = tokens.join(_recurring(tokens, ["_key"], least_docs, least_long_docs), "_key").select(
         *line, "_key", reached.alias("_reached")).repartition("_row", "_copy", "_line")
     under = [F.col("_reached") > k for k in range(len(SHARES))]
     found = constants.groupBy(*line).agg(
@@ -104,7 +105,7 @@ def drop_template_lines(
         "_row", "_line", "_leaf", "_long", F.lit(0).cast("long").alias("_template"))
     templates = found.unionByName(fields_only)
     templates = staged(templates, "templates")
-    dropped = templates.join(_recurring(templates, ["_leaf", "_template"], least_docs), ["_leaf", "_template"])
+    dropped = templates.join(_recurring(templates, ["_leaf", "_template"], least_docs, least_long_docs), ["_leaf", "_template"])
     by_row = dropped.groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))
 
     every = F.split("text", "\n")
