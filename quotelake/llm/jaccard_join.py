@@ -35,6 +35,8 @@ BANDS, ROWS = 30, 5
 TOLERANCE = 1e-6
 STEP = 30
 BLOCK = 512
+#: Characters of text that a block holds, about; one text alone may have more.
+BLOCK_CHARS = 8 << 20
 CELL_ROWS = 4096
 
 _RNG = np.random.default_rng(1)
@@ -111,15 +113,23 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             })
 
 
-def in_cells(rows: DataFrame, group: Column, size: Column, member: Column) -> DataFrame:
+def blocks_of(size: Column, chars: Column | None = None) -> Column:
+    """Into how many blocks a group of ``size`` rows, with ``chars`` characters together, is cut."""
+    blocks = F.ceil(size / F.lit(BLOCK))
+    if chars is not None:
+        blocks = F.least(size, F.greatest(blocks, F.ceil(chars / F.lit(BLOCK_CHARS))))
+    return blocks.cast("int")
+
+
+def in_cells(rows: DataFrame, group: Column, size: Column, member: Column, chars: Column | None = None) -> DataFrame:
     """Deal rows of groups to cells of bounded size so that each pair of a group meets in one cell.
 
-    A group of up to ``BLOCK`` rows is one cell.  A larger one is cut into
+    A group of up to ``BLOCK`` rows and ``BLOCK_CHARS`` characters is one cell.  A larger one is cut into
     blocks; each pair of blocks, and each block alone, is a cell.  Adds
     ``cell``, ``slot`` (the row's block) and ``cross`` (only pairs from
     different blocks count).
     """
-    blocks = F.ceil(size / F.lit(BLOCK)).cast("int")
+    blocks = blocks_of(size, chars)
     dealt = rows.withColumns({
         "_group": group, "_blocks": blocks, "slot": F.pmod(F.xxhash64(member), blocks).cast("int")})
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
@@ -256,11 +266,13 @@ def ngram_jaccard_join(
     ).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "rep")
 
     banded = unique.select("rep", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = staged(banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "bands")
     met = staged(banded.join(shared, "band"), "buckets")
     cells = in_cells(
         met.join(unique.select("rep", "signature"), "rep"), F.col("band"), F.col("size"), F.col("rep"))
-    packs = 1 + met.count() // CELL_ROWS
+    # Each row goes to as many cells as its bucket has blocks.
+    dealt = shared.agg(F.sum(F.col("size") * blocks_of(F.col("size")))).first()[0] or 0
+    packs = 1 + dealt // CELL_ROWS
     likely = (
         cells.select(F.pmod("cell", F.lit(packs)).alias("pack"), "cell", "slot", "cross", "rep", "signature")
         .groupBy("pack")
@@ -274,11 +286,13 @@ def ngram_jaccard_join(
         part_of.select(F.col("node").alias("rep"), F.col("root").alias("part"))
         .unionByName(part_of.select(F.col("root").alias("rep"), F.col("root").alias("part")).distinct()),
         "members")
-    sizes = members.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    lengths = known.groupBy(F.col("doc_id").alias("rep")).agg(F.max(F.length("text")).alias("chars"))
+    sizes = members.join(lengths, "rep").groupBy("part").agg(F.count(F.lit(1)).alias("size"), F.sum("chars").alias("chars"))
     texts = known.withColumnRenamed("doc_id", "rep").join(members, "rep").dropDuplicates(["rep"])
     copies = classes.groupBy("rep").agg(F.max("copies").alias("copies"))
     verified = staged(
-        in_cells(texts.join(sizes, "part").join(copies, "rep"), F.col("part"), F.col("size"), F.col("rep"))
+        in_cells(texts.join(sizes, "part").join(copies, "rep"), F.col("part"), F.col("size"), F.col("rep"),
+                 F.col("chars"))
         .groupBy("cell")
         .applyInArrow(lambda table: _verify(table, width, threshold), "rep long, root long, links long"),
         "verified")
