@@ -67,6 +67,10 @@ def time_of(share: Column, schedule: Sequence[float]) -> Column:
     return time
 
 
+def words_in(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -88,9 +92,15 @@ def mix_sources(
     have size 0 and are never read.  Repeated rows stand next to each other in
     the stream.
     """
-    sized = staged(docs.select(
-        "doc_id", "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    return _mixed(docs.select("doc_id", "source", words_in(F.col("text")).alias("size")), weights, schedules, most)
+
+
+def _mixed(
+    sizes: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
+    most: int = MOST_COPIES,
+) -> DataFrame:
+    """``mix_sources`` for documents whose sizes are known (doc_id, source, size)."""
+    sized = staged(sizes, "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.avg("size").alias("mean"))
     targets = source_targets(sources, weights, most).select(
         F.col("source").alias("_name"), F.col("size").alias("source_size"), "target", "mean", "rank")
@@ -148,12 +158,25 @@ def _with_times(rows: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFr
 
 
 def in_training_order(docs: DataFrame, **mix) -> DataFrame:
-    """Whole rows of ``docs`` (unique doc_id), once for each reading, range-sorted by training position."""
-    readings = mix_sources(docs, **mix).select(
-        F.col("doc_id").alias("_read_id"), F.explode("positions").alias("_position"))
+    """Whole rows of ``docs``, once for each reading, range-sorted by training position.
+
+    Rows that repeat a doc_id are one document, of which the row whose text and
+    source have the smallest hash is read.  Rows without a doc_id are left out.
+    """
+    known = docs.filter("doc_id is not null")
+    order = F.xxhash64("text", "source")
+
+    def one_of(*columns: Column) -> DataFrame:
+        return known.groupBy("doc_id").agg(F.min_by(F.struct(*columns), order).alias("one"))
+
+    sizes = one_of(F.col("source"), words_in(F.col("text")).alias("size")).select("doc_id", "one.source", "one.size")
+    readings = _mixed(sizes, **mix).select(
+        F.col("doc_id").alias("read_id"), F.explode("positions").alias("position"))
+    # Only these three names stand beside the struct, so columns of documents can't clash with them.
+    rows = one_of(*(known[name] for name in docs.columns))
     return (
-        docs.join(readings, F.col("doc_id") == F.col("_read_id"))
-        .repartitionByRange("_position")
-        .sortWithinPartitions("_position", "doc_id")
-        .select(*[docs[name] for name in docs.columns])
+        rows.join(readings, F.col("doc_id") == F.col("read_id"))
+        .repartitionByRange("position")
+        .sortWithinPartitions("position", "doc_id")
+        .select("one.*")
     )
