@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from quotelake.llm import (
@@ -14,6 +15,7 @@ from quotelake.llm import (
     exact_dedup,
     jaccard_join,
     language_id,
+    license_texts,
     licenses,
     line_templates,
     pseudo_likelihood,
@@ -400,3 +402,75 @@ def test_shards_keep_other_columns(spark):
     with pytest.raises(ValueError):
         sharding.with_shard(docs)
     assert sharding.with_shard(docs, name="part").first().shard == "mine"
+
+
+def test_license_texts_with_changes(spark):
+    """A license text with some of its words changed, left out and added, inside made-up prose."""
+    rng = random.Random(12)
+    words = license_texts.MIT.split()
+    words[20] = words[90] = "work"
+    del words[50:52]
+    words[120:120] = ["named", "above"]
+    around = [" ".join(prose(rng, 4000)) for _ in range(2)]
+    texts = [f"{around[0]} {' '.join(words)} {around[1]}", " ".join(words[:60]), around[0],
+             "The conditions of the copyright notice in this software are subject to the use of any kind. " * 40,
+             license_texts.ISC + license_texts.BSD]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    without = {r.doc_id: r.labels for r in licenses.license_scan(docs, texts={}).collect()}
+    found = {r.doc_id: set(filter(None, r.labels.split(","))) for r in licenses.license_scan(docs).collect()}
+    assert "mit" in found[0] and found[2] == found[3] == set()
+    assert {"isc", "bsd"} <= found[4] and "isc" not in without[4]
+
+
+def test_license_base_phrases_match_brute_force(spark):
+    """Made-up texts of the phrases' own words, with odd separators and letters."""
+    rng = random.Random(13)
+    bits = ["cc", "by", "CC-BY", "general", "Public", "license", "all", "rights", "RESERVED", "É", "İ", "x"]
+    texts = ["".join(rng.choice(bits) + rng.choice([" ", "\n", "-", ", "]) for _ in range(rng.randrange(60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licenses.license_scan(docs).collect():
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id]))
+        at = {(k, label) for phrase, label in licenses.BASE_PHRASES.items() for k in range(len(words))
+              if words[k:k + len(phrase.split())] == phrase.split()}
+        places = sorted(k for k, _ in at)
+        assert tuple(row)[1:6] == (len(words), len(at), *((places[0], places[-1]) if at else (None, None)),
+                                   ",".join(sorted({label for _, label in at})))
+
+
+def test_long_lines_have_a_length_of_choice(spark):
+    docs = spark.createDataFrame([(k, f"one line of six plain words\n{letters(k)}") for k in range(3)], "doc_id long, text string")
+    assert {r.n_dropped for r in line_templates.drop_template_lines(docs).collect()} == {0}
+    assert {r.n_dropped for r in line_templates.drop_template_lines(docs, long=5, least_long_docs=3).collect()} == {1}
+
+
+def test_small_blocks_keep_all_links(docs, monkeypatch):
+    expected = sorted(map(tuple, jaccard_join.ngram_jaccard_join(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "BLOCK", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK_CHARS", 500)
+    assert sorted(map(tuple, jaccard_join.ngram_jaccard_join(docs).collect())) == expected
+
+
+def test_repeated_rows_are_read_as_one_document(spark):
+    rows = [(k, f"{letters(k)} and more", "s", "mine") for k in range(30)]
+    schema = "doc_id long, text string, source string, position string"
+    once, twice = (sorted(map(tuple, curriculum.in_training_order(spark.createDataFrame(own, schema)).collect()))
+                   for own in (rows, [*rows, *rows[:10], (None, "no id", "s", "mine")]))
+    assert once == twice and set(once) == set(rows)
+
+
+def test_network_matches_plain_sums():
+    """Log-probabilities of a random network, place by place, and a full distribution over all tokens."""
+    rng = np.random.default_rng(4)
+    net = pseudo_likelihood.new_network(rng.integers(1, 99, 16).astype(float))
+    tokens, starts = rng.integers(0, 16, 40), np.array([0, 0, 1, 3, 40])
+
+    def log_p(place, token, low, high):
+        around = [tokens[place + step] if low <= place + step < high else 16 for step in pseudo_likelihood.AROUND]
+        h = np.tanh(sum(net.context[k][word] for k, word in enumerate(around)))
+        g, m = divmod(token, 4)
+        group, member = h @ net.group + net.group_bias, h @ net.member[g] + net.member_bias[g]
+        return group[g] - np.log(np.exp(group).sum()) + member[m] - np.log(np.exp(member).sum())
+
+    expected = [sum(log_p(k, tokens[k], low, high) for k in range(low, high)) for low, high in zip(starts, starts[1:])]
+    assert pseudo_likelihood.score_tokens(net, tokens, starts) == pytest.approx(expected, rel=1e-4)
+    assert sum(np.exp(log_p(5, token, 3, 40)) for token in range(16)) == pytest.approx(1, rel=1e-4)
