@@ -88,75 +88,91 @@ def from_flat(flat: np.ndarray, groups: int) -> Network:
     return Network(*parts)
 
 
-def neighbours(tokens: np.ndarray, starts: np.ndarray, places: np.ndarray, nothing: int) -> np.ndarray:
-    """The tokens around each place; beyond its text's ends stands ``nothing``."""
-    text = np.searchsorted(starts, places, side="right") - 1
-    low, high = starts[text], starts[text + 1]
-    out = np.empty((len(AROUND), len(places)), dtype=np.int64)
-    for k, step in enumerate(AROUND):
-        at = places + step
-        inside = (at >= low) & (at < high)
-        out[k] = np.where(inside, tokens[np.where(inside, at, 0)], nothing)
-    return out
-
+def spaced(tokens: np.ndarray, starts: np.ndarray, nothing: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with ``nothing`` between texts, as far as a window reaches, and each token's place among them."""
+    gap = max(AROUND)
+    places = np.arange(len(tokens)) + np.repeat(gap * np.arange(1, len(starts)), np.diff(starts))
+    out = np.full(len(tokens) + gap * len(starts), nothing, dtype=np.int32)
+    out[places] = tokens
+    return out, places
+
+
+def hidden(net: Network, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A column for each place, from the tokens around it."""
+    total = net.context[0][padded[places + AROUND[0]]]
+    for k in range(1, len(AROUND)):
+        total += net.context[k][padded[places + AROUND[k]]]
+    return np.ascontiguousarray(np.tanh(total, out=total).T)
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """The probabilities in each column, in place."""
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=0)
+    return logits
 
-def hidden(net: Network, around: np.ndarray) -> np.ndarray:
-    total = net.context[0][around[0]]
-    for k in range(1, len(AROUND)):
-        total += net.context[k][around[k]]
-    return np.tanh(total, out=total)
 
-
-def by_group(targets: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each word group with the places whose word is in it."""
-    groups = targets // count
+def _sorted_by_group(groups: np.ndarray, count: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings the places of each word group together, and where each group then stands."""
     order = np.argsort(groups.astype(np.int16), kind="stable")
     bounds = np.searchsorted(groups[order], np.arange(count + 1))
-    for g in range(count):
-        if bounds[g] < bounds[g + 1]:
-            yield g, order[bounds[g]: bounds[g + 1]]
-
-
-def log_probabilities(net: Network, around: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The log-probability of each target word, given the words around it."""
-    h = hidden(net, around)
-    out = _log_softmax(h @ net.group + net.group_bias)[np.arange(len(targets)), targets // net.groups]
-    for g, rows in by_group(targets, net.groups):
-        inner = _log_softmax(h[rows] @ net.member[g] + net.member_bias[g])
-        out[rows] += inner[np.arange(len(rows)), targets[rows] % net.groups]
+    return order, [(g, slice(bounds[g], bounds[g + 1])) for g in range(count) if bounds[g] < bounds[g + 1]]
+
+
+def log_probabilities(net: Network, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The log-probability of the token at each place, given the tokens around it."""
+    group, member = np.divmod(padded[places], net.groups)
+    order, parts = _sorted_by_group(group, net.groups)
+    group, member, each = group[order], member[order], np.arange(len(places))
+    h = hidden(net, padded, places[order])
+    chosen = _chosen_log(net.group.T @ h + net.group_bias[:, None], group, each)
+    for g, own in parts:
+        chosen[own] += _chosen_log(
+            net.member[g].T @ h[:, own] + net.member_bias[g][:, None], member[own], each[: own.stop - own.start])
+    out = np.empty_like(chosen)
+    out[order] = chosen
     return out
 
 
-def train_step(net: Network, squares: list[np.ndarray], around: np.ndarray, targets: np.ndarray) -> None:
+def _chosen_log(logits: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The log-probability of one row in each column."""
+    logits -= logits.max(axis=0)
+    chosen = logits[rows, columns]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def train_step(net: Network, squares: list[np.ndarray], padded: np.ndarray, places: np.ndarray) -> None:
     """One AdaGrad step on a batch of masked places."""
-    n = len(targets)
-    h = hidden(net, around)
-    error = np.exp(_log_softmax(h @ net.group + net.group_bias))
-    error[np.arange(n), targets // net.groups] -= 1
-    back = error @ net.group.T
-    gradients = [None, h.T @ error, np.zeros_like(net.member), error.sum(axis=0), np.zeros_like(net.member_bias)]
-    for g, rows in by_group(targets, net.groups):
-        inner = np.exp(_log_softmax(h[rows] @ net.member[g] + net.member_bias[g]))
-        inner[np.arange(len(rows)), targets[rows] % net.groups] -= 1
-        back[rows] += inner @ net.member[g].T
-        gradients[2][g], gradients[4][g] = h[rows].T @ inner, inner.sum(axis=0)
-    back *= 1 - h * h
-    for part, square, gradient in zip(net.parts()[1:], squares[1:], gradients[1:], strict=True):
+    n = len(places)
+    group, member = np.divmod(padded[places], net.groups)
+    order, parts = _sorted_by_group(group, net.groups)
+    places, group, member, each = places[order], group[order], member[order], np.arange(n)
+    h = hidden(net, padded, places)
+    error = _softmax(net.group.T @ h + net.group_bias[:, None])
+    error[group, each] -= 1
+    back = net.group @ error
+    gradients = [h @ error.T, np.zeros_like(net.member), error.sum(axis=1), np.zeros_like(net.member_bias)]
+    for g, own in parts:
+        inner = _softmax(net.member[g].T @ h[:, own] + net.member_bias[g][:, None])
+        inner[member[own], each[: own.stop - own.start]] -= 1
+        back[:, own] += net.member[g] @ inner
+        gradients[1][g], gradients[3][g] = h[:, own] @ inner.T, inner.sum(axis=1)
+    for part, square, gradient in zip(net.parts()[1:], squares[1:], gradients, strict=True):
         gradient /= n
         square += gradient * gradient
         part -= RATE * gradient / (np.sqrt(square) + 1e-4)
-    back /= n
-    for k in range(len(AROUND)):
-        order = np.argsort(around[k].astype(np.min_scalar_type(net.groups ** 2)), kind="stable")
-        words, first = np.unique(around[k][order], return_index=True)
-        gradient = np.add.reduceat(back[order], first, axis=0)
-        squares[0][k][words] += gradient * gradient
-        net.context[k][words] -= RATE * gradient / (np.sqrt(squares[0][k][words]) + 1e-4)
+    back *= (1 - h * h) / np.float32(n)
+    back = np.ascontiguousarray(back.T)
+    for k, step in enumerate(AROUND):
+        around = padded[places + step]
+        order = np.argsort(around.astype(np.min_scalar_type(net.groups ** 2)), kind="stable")
+        around = around[order]
+        first = np.flatnonzero(np.diff(around, prepend=-1))
+        gradient, words = np.add.reduceat(back[order], first, axis=0), around[first]
+        square = squares[0][k][words] + gradient * gradient
+        squares[0][k][words] = square
+        net.context[k][words] -= RATE * gradient / (np.sqrt(square) + 1e-4)
 
 
 @dataclass
@@ -258,9 +274,9 @@ def train_network(texts: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) ->
                 rng = np.random.default_rng([number, len(tokens)])
                 chosen = np.flatnonzero(rng.integers(0, rounds, len(tokens)) == round_)
                 rng.shuffle(chosen)
+                padded, at_places = spaced(tokens, starts, len(counts))
                 for at in range(0, len(chosen), BATCH):
-                    masked = chosen[at: at + BATCH]
-                    train_step(own, squares, neighbours(tokens, starts, masked, len(counts)), tokens[masked])
+                    train_step(own, squares, padded, at_places[chosen[at: at + BATCH]])
                 places += len(chosen)
             if places:
                 flat = own.flat() * np.float32(places)
@@ -280,9 +296,10 @@ def train_network(texts: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) ->
 def score_tokens(net: Network, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The summed conditional log-probability of each text."""
     total = np.zeros(len(tokens) + 1)
+    padded, places = spaced(tokens, starts, net.groups ** 2)
     for at in range(0, len(tokens), CHUNK):
-        places = np.arange(at, min(at + CHUNK, len(tokens)))
-        total[places + 1] = log_probabilities(net, neighbours(tokens, starts, places, net.groups ** 2), tokens[places])
+        own = places[at: at + CHUNK]
+        total[at + 1: at + 1 + len(own)] = log_probabilities(net, padded, own)
     total = np.cumsum(total)
     return total[starts[1:]] - total[starts[:-1]]
 
