@@ -21,6 +21,13 @@ def path_exists(spark, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def is_folder(spark, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.exists(jvm_path) and file_system.getFileStatus(jvm_path).isDirectory()
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,

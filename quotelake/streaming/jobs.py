@@ -20,7 +20,7 @@ from quotelake.plans.rewrite_jobs import read_and_report
 from quotelake.schema import DEFAULT_LOOKBACK_DAYS, REFINED_PARTITIONING
 from quotelake.session import new_location
 from quotelake.sources.history import RawLayer, day_spans
-from quotelake.sources.sinks import note_spans, path_exists, write_raw
+from quotelake.sources.sinks import is_folder, note_spans, path_exists, write_raw
 from quotelake.sources.tables import raw_read_schema, read_raw_quotes
 
 
@@ -29,11 +29,16 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 
 def stream_source(spark: SparkSession, folder: str, files: str, schema, max_files_per_trigger=None):
-    """A Parquet file stream over ``folder``, restricted to file names matching ``files``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
+    """A Parquet file stream over ``folder``, restricted to file names matching ``files``.
+
+    ``files`` may also name one table in ``folder`` that is stored as a folder of files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_folder(spark, _static_path(folder, files)):
+        return reader.parquet(_static_path(folder, files))
+    return reader.option("pathGlobFilter", files).parquet(folder)
 
 
 def _static_path(folder: str, files: str) -> str:

@@ -66,3 +66,12 @@ def test_late_row_refreshes_days_whose_lookback_reaches_it(spark):
     arrived = history.where("ingest_seq = 4")
     days = {r.dt for r in jobs.affected_days(day_anchors(history, None, None), arrived, 7).collect()}
     assert days == {"2026-03-12", "2026-03-06"}
+
+
+def test_rewrites_are_read_from_a_table_stored_as_a_folder(spark, sf0001):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{sf0001}/raw_file_versions.parquet").repartition(3).write.parquet(
+        f"{tables}/raw_file_versions.parquet")
+    got, expected = (jobs.refine_on_file_rewrites_job(spark, folder) for folder in (tables, sf0001))
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
