@@ -1,12 +1,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotelake.operators import arrivals
 from quotelake.operators.refine import day_anchors, refine_range
 from quotelake.plans.common import conformed_quotes, read_refined
+from quotelake.plans.refine_jobs import refine_range_job
 from quotelake.schema import REFINED_PARTITIONING
 from quotelake.streaming import jobs
 
@@ -68,6 +70,17 @@ def test_late_row_refreshes_days_whose_lookback_reaches_it(spark):
     assert days == {"2026-03-12", "2026-03-06"}
 
 
+@pytest.mark.parametrize("table, job, batch_job", [
+    ("raw_quotes", jobs.refine_stream_job, refine_range_job),
+])
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, table, job, batch_job):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{tables}/{table}.parquet")
+    got, expected = job(spark, tables), batch_job(spark, tables)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+
+
 def test_rewrites_are_read_from_a_table_stored_as_a_folder(spark, sf0001):
     tables = tempfile.mkdtemp(prefix="tables-")
     spark.read.parquet(f"{sf0001}/raw_file_versions.parquet").repartition(3).write.parquet(
