@@ -7,6 +7,7 @@ from pyspark.sql.window import Window
 
 from quotelake.operators import arrivals
 from quotelake.operators.refine import day_anchors, refine_range
+from quotelake.plans.arrival_jobs import classify_arrivals_job
 from quotelake.plans.common import conformed_quotes, read_refined
 from quotelake.plans.refine_jobs import refine_range_job
 from quotelake.schema import REFINED_PARTITIONING
@@ -71,6 +72,7 @@ def test_late_row_refreshes_days_whose_lookback_reaches_it(spark):
 
 
 @pytest.mark.parametrize("table, job, batch_job", [
+    ("arrival_events", jobs.stream_classify_arrivals_job, classify_arrivals_job),
     ("raw_quotes", jobs.refine_stream_job, refine_range_job),
 ])
 def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, table, job, batch_job):
