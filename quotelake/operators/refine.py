@@ -84,14 +84,13 @@ def day_anchors(conformed: DataFrame, start: str | None, end: str | None) -> Dat
 
 
 def bucket_widths(history: DataFrame, bucket_days: int, rows_per_bucket: int) -> DataFrame:
-    """Per ticker: calendar days per window bucket, and days to be cut further.
+    """Tickers whose window buckets are narrower than ``bucket_days``: their width, and days to be cut further.
 
-    A symbol with few rows per day gets ``bucket_days``-wide buckets; a
-    symbol refreshed many times a day gets narrower ones, down to one day,
+    A symbol refreshed many times a day gets narrower buckets, down to one day,
     so that a bucket holds about ``rows_per_bucket`` rows.  ``_cuts`` maps each
     day with more rows than that to its first and last ``ingest_seq`` and the
-    number of ranges to cut it into; it is null for nearly all symbols.
-    One row per ticker.
+    number of ranges to cut it into.  All other tickers have no row here, so
+    there is at most one per ``rows_per_bucket / bucket_days`` rows of history.
     """
     ud = F.unix_date("trade_date")
     stats = history.groupBy("ticker").agg(
@@ -109,14 +108,15 @@ def bucket_widths(history: DataFrame, bucket_days: int, rows_per_bucket: int) ->
     per_day = F.col("_n") / F.col("_days")
     width = F.greatest(F.lit(1), F.least(F.lit(bucket_days), F.floor(F.lit(rows_per_bucket) / per_day)))
     return stats.join(F.broadcast(cuts), "ticker", "left").select(
-        "ticker", F.when(F.col("_cuts").isNull(), width).otherwise(1).cast("int").alias("_width"), "_cuts")
+        "ticker", F.when(F.col("_cuts").isNull(), width).otherwise(1).cast("int").alias("_width"), "_cuts"
+    ).where(F.col("_width") < bucket_days)
 
 
-def bucket_of() -> Column:
+def bucket_of(bucket_days: int = BUCKET_DAYS) -> Column:
     """A row's window bucket from its ticker's ``_width`` and ``_cuts``; later rows never have lower ones."""
     cut = F.col("_cuts")[F.col("trade_date")]
     place = F.floor((F.col("ingest_seq") - cut["low"]) * cut["parts"] / (cut["high"] - cut["low"] + 1))
-    days = F.floor(F.unix_date("trade_date") / F.col("_width")).cast("long")
+    days = F.floor(F.unix_date("trade_date") / F.coalesce("_width", F.lit(bucket_days))).cast("long")
     return days * F.lit(1 << 32) + F.coalesce(place, F.lit(0))
 
 
@@ -158,8 +158,10 @@ def with_indicators(
     if bucket_days <= 0 or rows_per_bucket <= 0:
         raise ValueError("bucket_days and rows_per_bucket must be positive")
     keep = MA_ROWS - 1
-    widths = bucket_widths(history, bucket_days, rows_per_bucket)
-    rows = history.join(widths, "ticker").withColumn("_bucket", bucket_of()).drop("_width", "_cuts")
+    # Broadcast, so that rows are never dealt out by ticker alone: the windows would
+    # keep that layout, with all rows of a symbol in one task.
+    widths = F.broadcast(bucket_widths(history, bucket_days, rows_per_bucket))
+    rows = history.join(widths, "ticker", "left").withColumn("_bucket", bucket_of(bucket_days)).drop("_width", "_cuts")
 
     last_first = Window.partitionBy("ticker", "_bucket").orderBy(F.desc("trade_date"), F.desc("ingest_seq"))
     tails = (

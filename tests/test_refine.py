@@ -127,3 +127,10 @@ def test_one_large_symbol_day_is_spread(spark):
     assert len(sizes) == 9 + 30 and max(row["count"] for row in sizes) == 100
     cut, whole = (refine_range(conformed, rows_per_bucket=n) for n in (100, 10_000))
     assert cut.count() == whole.count() and cut.exceptAll(whole).isEmpty()
+
+
+def test_symbols_are_never_dealt_out_whole(golden):
+    """Rows reach the windows by ticker and bucket, so that one large symbol is spread over many tasks."""
+    plan = refine_range(golden)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Exchange hashpartitioning(ticker" in line and "_bucket" in line]
+    assert windows and "SortMergeJoin" not in plan
