@@ -329,6 +329,18 @@ def rows_in_lookbacks(conformed: DataFrame, lookback_days: int) -> DataFrame:
     return conformed.where(F.col("ticker").isNotNull()).join(F.broadcast(dates), "trade_date")
 
 
+def rows_seen_by_runs(conformed: DataFrame, lookback_days: int) -> DataFrame:
+    """Each row once per run (``_run``) that sees it; whole only in the run of its own day.
+
+    In other runs it only lends its close, so its other columns are null there and cost little to shuffle.
+    """
+    seen = rows_in_lookbacks(conformed, lookback_days).where(F.col("ingest_seq") <= F.col("_seen"))
+    lent = ["ticker", "trade_date", "ingest_seq", "closing_price"]
+    own = F.col("dt") == F.col("_run")
+    return seen.select("_run", *lent, *[
+        F.when(own, F.col(name)).alias(name) for name in CONFORMED_NAMES if name not in lent])
+
+
 def refine_as_arrived(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """The refined table as one run per day leaves it when no day is ever refreshed.
 
@@ -338,10 +350,10 @@ def refine_as_arrived(conformed: DataFrame, lookback_days: int = DEFAULT_LOOKBAC
     are spread over as many windows as there are days.
     """
     check_lookback(lookback_days)
-    seen = rows_in_lookbacks(conformed, lookback_days).where(F.col("ingest_seq") <= F.col("_seen"))
+    seen = rows_seen_by_runs(conformed, lookback_days)
     run = Window.partitionBy("ticker", "_run").orderBy("trade_date", "ingest_seq")
     closes = [F.lag("closing_price", k).over(run).alias(f"_c{k}") for k in range(1, MA_ROWS)]
-    own = seen.select("*", *closes).where(F.col("dt") == F.col("_run"))
+    own = seen.select("*", *closes).where(F.col("dt").isNotNull())
     quotes = own.select(*CONFORMED_NAMES, *indicator_columns([F.col(f"_c{k}") for k in range(1, MA_ROWS)]))
     return union_refined(quotes, daily_aggregate(quotes))
 

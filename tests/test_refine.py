@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.conform import MissingColumn, conform_raw_quotes
-from quotelake.operators.refine import RefineError, bucket_of, bucket_widths, refine_day, refine_range
+from quotelake.operators.refine import (
+    RefineError,
+    bucket_of,
+    bucket_widths,
+    refine_day,
+    refine_range,
+    rows_seen_by_runs,
+)
 from quotelake.plans.common import conformed_quotes
 
 DAYS = ["2026-03-02", "2026-03-03", "2026-03-04", "2026-03-05", "2026-03-06",
@@ -134,3 +141,12 @@ def test_symbols_are_never_dealt_out_whole(golden):
     plan = refine_range(golden)._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Exchange hashpartitioning(ticker" in line and "_bucket" in line]
     assert windows and "SortMergeJoin" not in plan
+
+
+def test_rows_lend_only_their_close_to_other_days(golden):
+    rows = rows_seen_by_runs(golden, 7)
+    own = rows.where("dt = _run")
+    assert own.count() == golden.count() and own.where("volume IS NULL").isEmpty()
+    lent = rows.where("dt IS NULL")
+    assert lent.where("closing_price IS NOT NULL").count() > 0
+    assert lent.where("volume IS NOT NULL OR year IS NOT NULL").isEmpty()
