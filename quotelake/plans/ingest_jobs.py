@@ -175,8 +175,13 @@ def daily_ingest_and_refine_job(
     location: str | None = None,
 ) -> DataFrame:
     """Land the latest bars into their raw days, then refine every touched day."""
-    landed = latest_landing(spark, tables_dir, run_date)
     layer = raw_layer(spark, tables_dir, raw_root or new_location(spark, "raw"))
+    return ingest_and_refine(layer, tables_dir, run_date, location)
+
+
+def ingest_and_refine(layer: RawLayer, tables_dir: str, run_date=None, location: str | None = None) -> DataFrame:
+    """One daily run over ``layer``: see ``daily_ingest_and_refine_job``."""
+    landed = latest_landing(layer.spark, tables_dir, run_date)
     land_merged(layer, landed)
     return refine_replaced_days(layer, days_of(landed), location=location)
 
@@ -197,10 +202,15 @@ def replay_daily_runs_job(
     if run_dates is None:
         requested = table(spark, tables_dir, "extract_batches").select(F.to_date("requested_at").alias("run_date"))
         run_dates = [row["run_date"] for row in requested.distinct().orderBy("run_date").collect()]
+    sessions = table(spark, tables_dir, "extract_cells").select(F.to_date("Date").alias("day")).distinct()
+    # Runs land bars of these sessions only: one row per calendar day.
+    days = [row["day"] for row in sessions.where(F.col("day").isNotNull()).collect()]
+    layer = raw_layer(spark, tables_dir, raw_root).copied_around(
+        days, DEFAULT_LOOKBACK_DAYS, new_location(spark, "replayed"))
     failed = []
     for run_date in run_dates:
         try:
-            daily_ingest_and_refine_job(spark, tables_dir, run_date, raw_root, location)
+            ingest_and_refine(layer, tables_dir, run_date, location)
         except ingest.NoBars as error:
             failed.append((run_date, str(error)))
     report_failures(log, spark.createDataFrame(failed, "run_date date, error string"), "daily runs failed")

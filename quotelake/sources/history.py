@@ -90,6 +90,25 @@ class RawLayer:
     def filed_between(self, start: str | None, end: str | None) -> DataFrame:
         return self._read(lambda raw, _: rows_filed_between(raw, start, end))
 
+    def copied_around(self, days: Sequence[dt.date], lookback_days: int, location: str) -> RawLayer:
+        """This layer with its seed reduced to what merging into ``days`` and refining them can read.
+
+        These are the rows filed under the days, and those with a session from the first
+        lookback to the days' last session.  They are copied to ``location``, so that many
+        runs over the same days scan the whole seed only once.
+        """
+        stored = read_raw_quotes(self.spark, self.seed)
+        if not days or "Date" not in stored.columns or isinstance(stored.schema["Date"].dataType, T.StringType):
+            return self
+        own = F.col("dt").isin([day.isoformat() for day in days])
+        # Rows may be filed under a day before their session.
+        latest = self._read(lambda raw, _: raw.where(own)).agg(F.max(F.to_date("Date"))).first()[0]
+        first = min(days) - dt.timedelta(days=lookback_days)
+        last = max(filter(None, (*days, latest)))
+        near = (F.col("Date") >= F.lit(first)) & (F.col("Date") < F.lit(last + dt.timedelta(days=1)))
+        stored.where(own | near).write.parquet(location)
+        return RawLayer(self.spark, location, self.root)
+
     def write(self, rows: DataFrame) -> None:
         """Replace in ``root`` the days that ``rows`` hold."""
         if self.root is None:

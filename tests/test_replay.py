@@ -113,3 +113,29 @@ def test_replaced_days_hide_the_seed(spark, tmp_path):
     layer.write(spark.createDataFrame([bar(10, "BBBB4.SA", 3.0, 3)], RAW))
     assert {(row.ticker, row.dt) for row in layer.rows().collect()} == {
         ("AAAA3.SA", "2026-03-09"), ("BBBB4.SA", "2026-03-10")}
+
+
+def test_copied_layer_refines_days_alike(spark, tmp_path):
+    """Made-up rows: sessions filed early, late and without a day; most of the history is not copied."""
+    rows = [bar(day, "AAAA3.SA", float(day), day) for day in range(1, 29)]
+    rows += [bar(13, "BBBB4.SA", 3.0, 40, filed=10), bar(5, "BBBB4.SA", 4.0, 41, filed=11), bar(9, "BBBB4.SA", 5.0, 42)]
+    rows[-1] = (*rows[-1][:8], None, *rows[-1][9:])
+    seed, days = str(tmp_path / "seed"), [dt.date(2026, 3, day) for day in (9, 10, 11)]
+    spark.createDataFrame(rows, RAW).write.parquet(seed)
+    layer = RawLayer(spark, seed)
+    copied = layer.copied_around(days, 7, str(tmp_path / "copy"))
+    # Sessions 2 to 13: the 13th is filed under the 10th.
+    assert copied.rows().count() == 15
+    keys = [day.isoformat() for day in days]
+    want, got = (refine_batches(one, batches_of(one, keys)) for one in (layer, copied))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_replay_scans_the_whole_history_once(spark, three_runs, monkeypatch):
+    tables, raw, refined = three_runs
+    seeds = []
+    merge = ingest_jobs.land_merged
+    monkeypatch.setattr(ingest_jobs, "land_merged", lambda layer, rows: seeds.append(layer.seed) or merge(layer, rows))
+    ingest_jobs.replay_daily_runs_job(spark, tables, raw, refined)
+    assert len(seeds) == 2 and len(set(seeds)) == 1
+    assert f"{tables}/raw_quotes.parquet" not in seeds
